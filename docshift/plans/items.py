@@ -274,3 +274,132 @@ def item_depth_bounds(test_items: DataFrame, cutoff: str) -> DataFrame:
         "depth", F.col("first").alias("first_start"), F.col("last").alias("last_start"),
         F.col("rows").alias("items"), F.lit(deepest).cast("int").alias("max_depth"),
     )
+
+
+# Reference SQL (DuckDB, source collections as views) for the tables above.
+def java_hash_sql(col: str) -> str:
+    """DuckDB expression of the 32-bit UTF-16 string hash of ``col``."""
+    cp = f"unicode(substr({col}, i, 1))"
+    units = (
+        f"flatten(list_transform(range(1, length({col}) + 1), lambda i: CASE WHEN {cp} < 65536 THEN [{cp}] "
+        f"ELSE [55296 + (({cp} - 65536) >> 10), 56320 + (({cp} - 65536) & 1023)] END))"
+    )
+    h = f"list_reduce(list_prepend(CAST(0 AS BIGINT), CAST({units} AS BIGINT[])), lambda acc, u: (acc * 31 + u) % 4294967296)"
+    return (
+        f"CAST(CASE WHEN {col} IS NULL THEN NULL WHEN length({col}) = 0 THEN 0 "
+        f"WHEN {h} >= 2147483648 THEN {h} - 4294967296 ELSE {h} END AS INTEGER)"
+    )
+
+
+def _item_sql() -> dict[str, str]:
+    from docshift.plans.launches import MIGRATED_LAUNCHES_SQL
+    from docshift.plans.projects import PROJECT_TABLES_SQL
+
+    base = f"""
+    WITH l AS ({MIGRATED_LAUNCHES_SQL}),
+    main AS (SELECT t.*, l.id AS launch_id FROM test_items t JOIN l ON l.uuid = t.launchRef
+             WHERE t.start_time >= TIMESTAMPTZ '2019-03-30 00:00:00+00' AND t.uniqueId IS NOT NULL),
+    r0 AS (SELECT m._id AS main_uuid, unnest(m.retries) AS r FROM main m),
+    rr AS (SELECT * FROM r0 WHERE r.uniqueId IS NOT NULL),
+    ids AS (SELECT uuid, row_number() OVER (ORDER BY uuid) AS item_id
+            FROM (SELECT _id AS uuid FROM main UNION ALL SELECT r._id FROM rr) x),
+    anc AS (SELECT m._id AS uuid, unnest(m.path) AS a, generate_subscripts(m.path, 1) AS pos FROM main m),
+    pre AS (SELECT anc.uuid, string_agg(coalesce(CAST(ids.item_id AS VARCHAR), 'null'), '.' ORDER BY pos) AS prefix
+            FROM anc LEFT JOIN ids ON ids.uuid = anc.a GROUP BY anc.uuid),
+    items AS (
+      SELECT i.item_id, m._id AS uuid, m.name, m.type, m.start_time, m.itemDescription AS description,
+             m.last_modified, m.uniqueId AS unique_id, m.has_childs AS has_children,
+             coalesce(len(m.retries) > 0, false) AS has_retries, par.item_id AS parent_id, m.launch_id,
+             {java_hash_sql('m.uniqueId')} AS test_case_id, CAST(NULL AS BIGINT) AS retry_of,
+             CASE WHEN pre.prefix IS NULL THEN CAST(i.item_id AS VARCHAR)
+                  ELSE pre.prefix || '.' || CAST(i.item_id AS VARCHAR) END AS path,
+             m.status, m.end_time, m.parameters, m.tags, m.issue, len(m.path) AS depth
+      FROM main m JOIN ids i ON i.uuid = m._id
+      LEFT JOIN ids par ON par.uuid = m.parent LEFT JOIN pre ON pre.uuid = m._id),
+    retries AS (
+      SELECT i.item_id, rr.r._id AS uuid, rr.r.name AS name, rr.r.type AS type, rr.r.start_time AS start_time,
+             rr.r.itemDescription AS description, rr.r.last_modified AS last_modified,
+             rr.r.uniqueId AS unique_id, rr.r.has_childs AS has_children, CAST(NULL AS BOOLEAN) AS has_retries,
+             mi.parent_id, CAST(NULL AS BIGINT) AS launch_id, CAST(NULL AS INTEGER) AS test_case_id,
+             mi.item_id AS retry_of, mi.path || '.' || CAST(i.item_id AS VARCHAR) AS path,
+             rr.r.status AS status, rr.r.end_time AS end_time, rr.r.parameters AS parameters, rr.r.tags AS tags
+      FROM rr JOIN ids i ON i.uuid = rr.r._id JOIN items mi ON mi.uuid = rr.main_uuid),
+    all_items AS (
+      SELECT item_id, start_time, status, end_time, parameters, tags FROM items
+      UNION ALL SELECT item_id, start_time, status, end_time, parameters, tags FROM retries)
+    """
+    cols = ("item_id, uuid, name, type, start_time, description, last_modified, unique_id, has_children, "
+            "has_retries, parent_id, launch_id, test_case_id, retry_of, path")
+    types = f"""
+    SELECT locator, min(id) AS id FROM (
+      SELECT * FROM (VALUES ('ti001', 1), ('ab001', 2), ('pb001', 3), ('nd001', 4), ('si001', 5)) v(locator, id)
+      UNION ALL SELECT locator, id FROM ({PROJECT_TABLES_SQL['issue_types']}) c) x GROUP BY locator
+    """
+    issues = f"""
+    SELECT i.item_id AS issue_id, ty.id AS issue_type, i.issue.issueDescription AS issue_description,
+           i.issue.autoAnalyzed AS auto_analyzed, i.issue.ignoreAnalyzer AS ignore_analyzer, i.issue, i.uuid, i.depth
+    FROM items i LEFT JOIN ({types}) ty ON ty.locator = lower(i.issue.issueType)
+    WHERE i.issue IS NOT NULL
+    """
+    return {
+        "base": base,
+        "items": base + f"SELECT {cols} FROM items",
+        "retries": base + f"SELECT {cols} FROM retries",
+        "results": base + """SELECT item_id AS result_id, status, end_time,
+               (epoch_ms(end_time) - epoch_ms(start_time)) / 1000.0 AS duration FROM all_items""",
+        "parameters": base + """SELECT p.key AS key, coalesce(p.val, '') AS value, item_id
+               FROM (SELECT item_id, unnest(parameters) AS p FROM all_items) x""",
+        "issues_full": base + issues,
+        "issues": base + f"""SELECT issue_id, issue_type, issue_description, auto_analyzed, ignore_analyzer
+               FROM ({issues}) s""",
+        "item_tags": base + """SELECT unnest(tags) AS value, CAST(NULL AS BIGINT) AS launch_id, item_id FROM all_items""",
+    }
+
+
+ITEM_TABLES_SQL = _item_sql()
+
+
+def _ticket_sql() -> dict[str, str]:
+    from docshift.plans.projects import MIGRATED_PROJECTS_SQL
+
+    issues = ITEM_TABLES_SQL["issues_full"][len(ITEM_TABLES_SQL["base"]):]
+    mentions = ITEM_TABLES_SQL["base"] + f"""
+    , iss AS ({issues}),
+    trk AS (SELECT _id AS tracker, url AS bts_url, project AS bts_project FROM trackers
+            WHERE externalSystemType IN ('JIRA', 'RALLY')
+              AND projectRef IN (SELECT name FROM ({MIGRATED_PROJECTS_SQL}) p)),
+    m0 AS (SELECT issue_id, issue_type, uuid, depth, unnest(issue.externalSystemIssues) AS t,
+                  generate_subscripts(issue.externalSystemIssues, 1) AS pos FROM iss),
+    m AS (SELECT m0.*, trk.bts_url, trk.bts_project FROM m0 JOIN trk ON trk.tracker = m0.t.externalSystemId
+          WHERE m0.issue_type IS NOT NULL AND m0.t.url IS NOT NULL
+          UNION ALL
+          SELECT m0.*, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM m0
+          WHERE m0.issue_type IS NULL AND m0.t.url IS NOT NULL),
+    f AS (SELECT * FROM (SELECT m.*, row_number() OVER (PARTITION BY t.url ORDER BY depth, uuid, pos) AS rn FROM m) x
+          WHERE rn = 1),
+    tk AS (SELECT row_number() OVER (ORDER BY t.url) AS id, t.ticketId AS ticket_id, t.submitter AS submitter,
+                  epoch_ms(t.submitDate) AS submit_date, bts_url, bts_project, t.url AS url FROM f)
+    """
+    return {
+        "tickets": mentions + "SELECT id, ticket_id, submitter, submit_date, bts_url, bts_project, url FROM tk",
+        "issue_tickets": mentions + "SELECT m.issue_id, tk.id AS ticket_id FROM m JOIN tk ON tk.url = m.t.url",
+    }
+
+
+TICKET_TABLES_SQL = _ticket_sql()
+
+
+TEST_CASE_IDS_SQL = f"""
+SELECT unique_id, {java_hash_sql('unique_id')} AS test_case_id FROM (
+  SELECT DISTINCT unique_id FROM (
+    SELECT uniqueId AS unique_id FROM test_items
+    UNION ALL SELECT unnest(retries).uniqueId FROM test_items) a
+  WHERE unique_id IS NOT NULL) d
+"""
+
+ITEM_DEPTH_BOUNDS_SQL = """
+SELECT CAST(len(path) AS INTEGER) AS depth, min(start_time) AS first_start, max(start_time) AS last_start,
+       count(*) AS items, (SELECT CAST(max(len(path)) AS INTEGER) FROM test_items) AS max_depth
+FROM test_items WHERE start_time >= TIMESTAMPTZ '2019-03-30 00:00:00+00'
+GROUP BY 1
+"""

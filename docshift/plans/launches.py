@@ -67,3 +67,36 @@ def resume_launch_load(computed: DataFrame, loaded: DataFrame) -> DataFrame:
     """
     missing = append_new_rows(computed, loaded, ["uuid"])
     return loaded.select(*LAUNCH_COLUMNS).unionByName(missing.select(*LAUNCH_COLUMNS))
+
+
+# Reference SQL (DuckDB, source collections as views) for the tables above.
+def _launch_sql() -> dict[str, str]:
+    from docshift.plans.projects import MIGRATED_PROJECTS_SQL
+    from docshift.plans.users import MIGRATED_USERS_SQL
+
+    launches = f"""
+    SELECT row_number() OVER (ORDER BY l._id) AS id, l._id AS uuid, p.id AS project_id, u.id AS user_id,
+           l.name, l.description, l.start_time, l.end_time, l.number, l.last_modified, l.mode, l.status,
+           l.approximateDuration AS approximate_duration
+    FROM launches l
+    JOIN ({MIGRATED_PROJECTS_SQL}) p ON p.name = l.projectRef
+    LEFT JOIN ({MIGRATED_USERS_SQL}) u ON u.login = l.userRef
+    WHERE l.start_time >= TIMESTAMPTZ '2019-03-30 00:00:00+00'
+    """
+    numbers = f"""
+    WITH c AS (SELECT _id, unnest(map_entries(projects)) AS e FROM launch_counters
+               WHERE _id IN (SELECT name FROM ({launches}) l))
+    SELECT p.id AS project_id, c._id AS launch_name, c.e.value AS number
+    FROM c JOIN ({MIGRATED_PROJECTS_SQL}) p ON p.name = c.e.key
+    """
+    slices = """
+    WITH k AS (SELECT _id, epoch_ms(start_time) AS ms FROM launches
+               WHERE start_time >= TIMESTAMPTZ '2019-03-30 00:00:00+00'),
+    b AS (SELECT min(ms) AS lo, (max(ms) - min(ms)) // 12 + 1 AS w FROM k)
+    SELECT k._id AS uuid, CAST((k.ms - b.lo) // b.w AS INTEGER) AS slice FROM k, b
+    """
+    return {"launches": launches, "numbers": numbers, "slices": slices}
+
+
+LAUNCH_TABLES_SQL = _launch_sql()
+MIGRATED_LAUNCHES_SQL = LAUNCH_TABLES_SQL["launches"]

@@ -159,3 +159,55 @@ class LogTables:
         return self.attachments.select("blob_id", "path", "thumbnail_path", "content_type").join(
             content, "blob_id"
         )
+
+
+# Reference SQL (DuckDB, source collections as views) for the tables above.
+def _log_sql() -> dict[str, str]:
+    from docshift.plans.items import ITEM_TABLES_SQL
+    from docshift.plans.projects import MIGRATED_PROJECTS_SQL
+
+    base = ITEM_TABLES_SQL["base"] + f"""
+    , p AS ({MIGRATED_PROJECTS_SQL}),
+    lg AS (SELECT DISTINCT * FROM item_logs WHERE logTime >= TIMESTAMPTZ '2019-03-30 00:00:00+00'),
+    tgt AS (SELECT uuid, item_id, launch_id FROM items
+            UNION ALL SELECT uuid, item_id, CAST(NULL AS BIGINT) FROM retries),
+    lk AS (SELECT lg.*, tgt.item_id, tgt.launch_id FROM lg JOIN tgt ON tgt.uuid = lg.testItemRef),
+    bl AS (SELECT b._id AS blob_id, b.contentType AS content_type, b.filename AS file_name,
+                  b.uploadDate AS upload_date, p.id AS project_id
+           FROM blob_files b LEFT JOIN p ON p.name = b.metadata.project
+           WHERE b.uploadDate >= TIMESTAMPTZ '2019-03-30 00:00:00+00'),
+    kept AS (SELECT lk.*, bl.* FROM lk LEFT JOIN bl ON bl.blob_id = lk.binary_content.id
+             WHERE bl.blob_id IS NULL OR bl.project_id IS NOT NULL),
+    att AS (SELECT row_number() OVER (ORDER BY _id) AS att_id, _id AS log_uuid, blob_id, project_id, content_type,
+                   file_name, upload_date, md5(_id) AS h,
+                   coalesce(NOT starts_with(file_name, '/') AND NOT starts_with(file_name, '\\')
+                            AND NOT list_contains(string_split_regex(file_name, '[/\\\\]'), '..'), false) AS safe
+            FROM kept WHERE project_id IS NOT NULL),
+    plan AS (SELECT log_uuid, blob_id, content_type, safe,
+                    CAST(project_id AS VARCHAR) || '/' || CAST(dayofyear(upload_date AT TIME ZONE 'UTC') AS VARCHAR)
+                    || '/' || h[1:2] || '/' || h[3:4] || '/' || h[5:6] || '/' || h[7:32] || '/'
+                    || CASE WHEN safe THEN file_name ELSE blob_id END AS path FROM att),
+    manifest AS (SELECT log_uuid, blob_id, path,
+                        CASE WHEN contains(content_type, 'image')
+                             THEN regexp_replace(path, '([^/]+)$', 'thumbnail-\\1') END AS thumbnail_path
+                 FROM plan WHERE safe),
+    paths AS (SELECT path FROM manifest UNION ALL SELECT thumbnail_path FROM manifest WHERE thumbnail_path IS NOT NULL)
+    """
+    return {
+        "logs": base + """
+        SELECT k._id AS uuid, k.logTime AS log_time, k.logMsg AS log_message, k.item_id, k.last_modified,
+               coalesce(k.level.log_level, 30000) AS log_level, att.att_id AS attachment_id
+        FROM kept k LEFT JOIN att ON att.log_uuid = k._id""",
+        "manifest": base + "SELECT log_uuid, blob_id, path, thumbnail_path FROM manifest",
+        "buckets": base + """
+        SELECT path, CASE WHEN contains(path, '/') THEN 'prj-' || split_part(path, '/', 1) ELSE 'rp-bucket' END AS bucket,
+               CASE WHEN contains(path, '/') THEN substr(path, strpos(path, '/') + 1) ELSE path END AS key
+        FROM paths""",
+        "file_ids": base + """
+        SELECT path, '/data/storage/' || path AS stored,
+               replace(replace(rtrim(to_base64(encode('/data/storage/' || path)), '='), '+', '-'), '/', '_') AS file_id
+        FROM paths""",
+    }
+
+
+LOG_TABLES_SQL = _log_sql()

@@ -147,3 +147,108 @@ def notification_rules(projects: DataFrame, project_ids: DataFrame) -> dict[str,
             F.col("id").alias("sender_case_id"), F.explode("c.tags").alias("value")
         ),
     }
+
+
+# Reference SQL (DuckDB, source collections as views) for the tables above.
+MIGRATED_PROJECTS_SQL = """
+SELECT row_number() OVER (ORDER BY _id) AS id, _id AS name, configuration.entryType AS project_type,
+       customer AS organization, creationDate AS creation_date,
+       '{"metadata":{"migrated_from":"document_export"}}' AS metadata
+FROM projects
+WHERE len(users) > 0
+"""
+
+PROJECT_MEMBERS_SQL = """
+WITH p AS ({projects}), u AS ({users}),
+e AS (SELECT _id AS pname, unnest(users) AS m, generate_subscripts(users, 1) AS pos FROM projects)
+SELECT p.id AS project_id, u.id AS user_id, arg_min(e.m.projectRole, e.pos) AS project_role
+FROM e JOIN p ON p.name = e.pname JOIN u ON u.login = e.m.login
+GROUP BY 1, 2
+"""
+
+_GROUPS_SQL = """
+CASE grp WHEN 'TO_INVESTIGATE' THEN 1 WHEN 'AUTOMATION_BUG' THEN 2 WHEN 'PRODUCT_BUG' THEN 3
+         WHEN 'NO_DEFECT' THEN 4 WHEN 'SYSTEM_ISSUE' THEN 5 END
+"""
+
+_BUILTIN_SQL = """
+CASE lower(t.locator) WHEN 'ti001' THEN 1 WHEN 'ab001' THEN 2 WHEN 'pb001' THEN 3
+                      WHEN 'nd001' THEN 4 WHEN 'si001' THEN 5 END
+"""
+
+ISSUE_TYPE_ELEMENTS_SQL = """
+WITH p AS ({projects}),
+g AS (SELECT pr._id AS pname, p.id AS project_id,
+             unnest(map_keys(pr.configuration.subTypes)) AS grp,
+             unnest(map_values(pr.configuration.subTypes)) AS types
+      FROM projects pr JOIN p ON p.name = pr._id),
+g2 AS (SELECT *, {groups} AS gid FROM g),
+e AS (SELECT pname, project_id, gid, unnest(types) AS t, generate_subscripts(types, 1) AS pos
+      FROM g2 WHERE gid IS NOT NULL),
+e2 AS (SELECT *, {builtin} AS builtin FROM e)
+SELECT e2.*, CASE WHEN builtin IS NULL
+                  THEN 5 + row_number() OVER (PARTITION BY builtin IS NULL ORDER BY pname, gid, pos) END AS new_id
+FROM e2
+"""
+
+CUSTOM_ISSUE_TYPES_SQL = """
+SELECT new_id AS id, gid AS issue_group_id, t.locator AS locator, t.longName AS issue_name,
+       t.shortName AS abbreviation, t.hexColor AS hex_color
+FROM ({elements}) x WHERE builtin IS NULL
+"""
+
+ISSUE_TYPE_LINKS_SQL = """
+SELECT project_id, coalesce(builtin, new_id) AS issue_type_id FROM ({elements}) x
+"""
+
+PROJECT_ATTRIBUTES_SQL = """
+WITH p AS ({projects})
+SELECT a.attribute_id, a.value, p.id AS project_id
+FROM projects pr JOIN p ON p.name = pr._id,
+LATERAL (VALUES
+  (1, coalesce(pr.configuration.interruptJobTime, '1 day')),
+  (2, '3 months'),
+  (3, coalesce(pr.configuration.keepLogs, '3 months')),
+  (4, coalesce(pr.configuration.keepScreenshots, '2 weeks')),
+  (5, '1'), (6, '1'), (7, '95'), (8, '4'), (9, 'false'),
+  (10, coalesce(CAST(pr.configuration.analyzerConfig.isAutoAnalyzerEnabled AS VARCHAR), 'false')),
+  (11, coalesce(pr.configuration.analyzerConfig.analyzerMode, 'LAUNCH_NAME')),
+  (12, coalesce(CAST(pr.configuration.emailConfig.emailEnabled AS VARCHAR), 'false')),
+  (13, pr.configuration.emailConfig."from"),
+  (14, 'false')) a(attribute_id, value)
+"""
+
+SENDER_CASES_BASE_SQL = """
+WITH p AS ({projects}),
+c AS (SELECT pr._id AS pname, p.id AS project_id,
+             unnest(pr.configuration.emailConfig.emailCases) AS c,
+             generate_subscripts(pr.configuration.emailConfig.emailCases, 1) AS pos
+      FROM projects pr JOIN p ON p.name = pr._id)
+SELECT row_number() OVER (ORDER BY pname, pos) AS id, c, project_id FROM c
+"""
+
+
+def _fill(sql: str, **parts: str) -> str:
+    for k, v in parts.items():
+        sql = sql.replace("{" + k + "}", v)
+    return sql
+
+
+def _projects_sql() -> dict[str, str]:
+    from docshift.plans.users import MIGRATED_USERS_SQL
+
+    elements = _fill(ISSUE_TYPE_ELEMENTS_SQL, projects=MIGRATED_PROJECTS_SQL, groups=_GROUPS_SQL, builtin=_BUILTIN_SQL)
+    cases = _fill(SENDER_CASES_BASE_SQL, projects=MIGRATED_PROJECTS_SQL)
+    return {
+        "members": _fill(PROJECT_MEMBERS_SQL, projects=MIGRATED_PROJECTS_SQL, users=MIGRATED_USERS_SQL),
+        "issue_types": _fill(CUSTOM_ISSUE_TYPES_SQL, elements=elements),
+        "links": _fill(ISSUE_TYPE_LINKS_SQL, elements=elements),
+        "attributes": _fill(PROJECT_ATTRIBUTES_SQL, projects=MIGRATED_PROJECTS_SQL),
+        "sender_cases": f"SELECT id, c.sendCase AS send_case, project_id FROM ({cases}) s",
+        "recipients": f"SELECT id AS sender_case_id, unnest(c.recipients) AS recipient FROM ({cases}) s",
+        "launch_names": f"SELECT id AS sender_case_id, unnest(c.launchNames) AS launch_name FROM ({cases}) s",
+        "tag_rules": f"SELECT id AS sender_case_id, unnest(c.tags) AS value FROM ({cases}) s",
+    }
+
+
+PROJECT_TABLES_SQL = _projects_sql()

@@ -240,3 +240,88 @@ class ShareableTables:
         )
         tabs = explode_values(resolved, ["project_id", "user_id"], "filters", "filter_uuid")
         return tabs.join(self.filter_ids, "filter_uuid").select("project_id", "user_id", "filter_id")
+
+
+# Reference SQL (DuckDB, source collections as views) for the tables above.
+def _shareable_sql() -> dict[str, str]:
+    from docshift.plans.projects import MIGRATED_PROJECTS_SQL, PROJECT_TABLES_SQL
+    from docshift.plans.users import MIGRATED_USERS_SQL
+
+    def recode_sql(col: str, mapping: dict[str, str], keep: bool) -> str:
+        whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+        return f"CASE {col} {whens} ELSE {col if keep else 'NULL'} END"
+
+    base = f"""
+    WITH p AS ({MIGRATED_PROJECTS_SQL}), u AS ({MIGRATED_USERS_SQL}), pm AS ({PROJECT_TABLES_SQL['members']}),
+    cand AS (
+      SELECT 'filter' AS kind, 0 AS ko, _id AS source_id, projectName AS pname, acl.ownerUserId AS owner,
+             coalesce(len(acl.entries) > 0, false) AS shared FROM saved_filters
+      UNION ALL
+      SELECT 'widget', 1, _id, projectName, acl.ownerUserId, coalesce(len(acl.entries) > 0, false) FROM widgets
+      UNION ALL
+      SELECT 'dashboard', 2, _id, projectName, acl.ownerUserId, coalesce(len(acl.entries) > 0, false) FROM dashboards),
+    ent AS (SELECT row_number() OVER (ORDER BY ko, source_id) AS id, kind, source_id, shared, owner,
+                   p.id AS project_id, u.id AS owner_id
+            FROM cand JOIN p ON p.name = cand.pname JOIN u ON u.login = cand.owner),
+    wt AS (SELECT e.id, w.name, {recode_sql('w.contentOptions.gadgetType', WIDGET_TYPES, False)} AS widget_type,
+                  e.owner, e.shared
+           FROM ent e JOIN widgets w ON w._id = e.source_id WHERE e.kind = 'widget')
+    """
+    return {
+        "entities": base + "SELECT id, kind, source_id, shared, owner, project_id FROM ent",
+        "acl": base + f"""
+        SELECT id AS acl_object_identity, 0 AS ace_order, owner_id AS sid, {MASK_FULL} AS mask,
+               true AS granting, false AS audit_success, false AS audit_failure FROM ent
+        UNION ALL
+        SELECT e.id, CAST(row_number() OVER (PARTITION BY e.id ORDER BY pm.user_id) AS INTEGER), pm.user_id,
+               CASE WHEN upper(pm.project_role) = '{MANAGER_ROLE}' OR upper(u.role) = '{ADMIN_ROLE}'
+                    THEN {MASK_FULL} ELSE {MASK_READ} END, true, false, false
+        FROM ent e JOIN pm ON pm.project_id = e.project_id JOIN u ON u.id = pm.user_id
+        WHERE e.shared AND pm.user_id <> e.owner_id""",
+        "identities": base + """
+        SELECT id, CASE kind WHEN 'filter' THEN 1 WHEN 'widget' THEN 2 ELSE 3 END AS object_id_class,
+               id AS object_id_identity, owner_id AS owner_sid, true AS entries_inheriting FROM ent""",
+        "filters": base + """
+        SELECT e.id, f.name, string_split(f."filter".target.className, '.')[-1] AS target, f.description
+        FROM ent e JOIN saved_filters f ON f._id = e.source_id WHERE e.kind = 'filter'""",
+        "conditions": base + f"""
+        SELECT filter_id, c.condition AS condition, c.value AS value,
+               {recode_sql('c.searchCriteria', FILTER_FIELDS, True)} AS search_criteria, c.negative AS negative
+        FROM (SELECT e.id AS filter_id, unnest(f."filter".filterConditions) AS c
+              FROM ent e JOIN saved_filters f ON f._id = e.source_id WHERE e.kind = 'filter') x""",
+        "sorts": base + f"""
+        SELECT filter_id, {recode_sql('o.sortingColumnName', FILTER_FIELDS, True)} AS field,
+               CASE WHEN o.isAsc THEN 'ASC' ELSE 'DESC' END AS direction
+        FROM (SELECT e.id AS filter_id, unnest(f.selectionOptions.orders) AS o
+              FROM ent e JOIN saved_filters f ON f._id = e.source_id WHERE e.kind = 'filter') x""",
+        "content_fields": base + f"""
+        SELECT id, CASE WHEN starts_with(f2, 'statistics') THEN lower(f2) ELSE f2 END AS field
+        FROM (SELECT id, {recode_sql('f', CONTENT_FIELDS, True)} AS f2 FROM (
+              SELECT e.id, unnest(w.contentOptions.contentFields) AS f
+              FROM ent e JOIN widgets w ON w._id = e.source_id WHERE e.kind = 'widget') x) y""",
+        "widget_filters": base + """
+        SELECT e.id AS widget_id, fe.id AS filter_id
+        FROM ent e JOIN widgets w ON w._id = e.source_id
+        JOIN ent fe ON fe.kind = 'filter' AND fe.source_id = w.applyingFilterId
+        WHERE e.kind = 'widget' AND regexp_full_match(w.applyingFilterId, '[0-9a-fA-F]{24}')""",
+        "dashboards": base + """
+        SELECT e.id, d.name, d.description, d.creationDate AS creation_date
+        FROM ent e JOIN dashboards d ON d._id = e.source_id WHERE e.kind = 'dashboard'""",
+        "dashboard_widgets": base + """
+        SELECT x.dashboard_id, we.id AS widget_id, wt.name AS widget_name, we.owner AS widget_owner,
+               we.shared AS share, wt.widget_type, x.w.widgetSize[1] AS widget_width,
+               x.w.widgetSize[2] AS widget_height, x.w.widgetPosition[1] AS widget_position_x,
+               x.w.widgetPosition[2] AS widget_position_y, true AS is_created_on
+        FROM (SELECT e.id AS dashboard_id, unnest(d.widgets) AS w
+              FROM ent e JOIN dashboards d ON d._id = e.source_id WHERE e.kind = 'dashboard') x
+        JOIN ent we ON we.kind = 'widget' AND we.source_id = x.w.widgetId
+        JOIN wt ON wt.id = we.id""",
+        "preferences": base + """
+        SELECT x.project_id, x.user_id, fe.id AS filter_id
+        FROM (SELECT p.id AS project_id, u.id AS user_id, unnest(pr.launchTabs.filters) AS f
+              FROM preferences pr JOIN p ON p.name = pr.projectRef JOIN u ON u.login = pr.userRef) x
+        JOIN ent fe ON fe.kind = 'filter' AND fe.source_id = x.f""",
+    }
+
+
+SHAREABLE_TABLES_SQL = _shareable_sql()

@@ -76,3 +76,30 @@ def avatar_paths(users: DataFrame, members: DataFrame, blobs: DataFrame) -> Data
             "content_type",
         )
     )
+
+
+# Reference SQL (DuckDB, source collections as views) for the tables above.
+USER_CUTOFF_SQL = "TIMESTAMPTZ '2019-03-30 00:00:00+00'"
+
+MIGRATED_USERS_SQL = """
+SELECT row_number() OVER (ORDER BY _id) AS id, _id AS login, password, email, role, type,
+       isExpired AS expired, coalesce(fullName, '') AS full_name,
+       '{"metadata":{"last_login":' || epoch_ms(metaInfo.lastLogin)
+         || coalesce(',"synchronizationDate":' || epoch_ms(metaInfo.synchronizationDate), '')
+         || '}}' AS metadata,
+       CAST(NULL AS VARCHAR) AS attachment, CAST(NULL AS VARCHAR) AS attachment_thumbnail
+FROM members
+WHERE metaInfo.lastLogin >= TIMESTAMPTZ '2019-03-30 00:00:00+00'
+"""
+
+ACL_SIDS_SQL = f"""
+SELECT id, true AS principal, login AS sid FROM ({MIGRATED_USERS_SQL}) u
+"""
+
+AVATAR_PATHS_SQL = f"""
+SELECT u.login, m.photoId AS blob_id, 'users/' || u.login AS path,
+       'users/thumbnail-' || u.login AS thumbnail_path, b.contentType AS content_type
+FROM ({MIGRATED_USERS_SQL}) u
+JOIN members m ON m._id = u.login
+JOIN blob_files b ON b._id = m.photoId
+"""
