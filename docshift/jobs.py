@@ -307,3 +307,27 @@ def avatar_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned photo and thumbnail paths of migrated users."""
     m = _run(spark, source_dir)
     return user_plans.avatar_paths(m.users, m.read("members"), m.blobs())
+
+
+# ---- audit ------------------------------------------------------------------
+
+
+def migration_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept and dropped per entity and reason across the run-data jobs."""
+    from docshift.plans.audit import migration_rejects as rejects
+
+    return rejects(_run(spark, source_dir))
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dropped launch, item, retry and log with its reason, without its contents."""
+    from docshift.plans.audit import orphan_rows as orphans
+
+    return orphans(_run(spark, source_dir))
+
+
+def check_enums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source values the target's enumerated columns would refuse (default member sets)."""
+    from docshift.plans.audit import check_enums as check
+
+    return check(_run(spark, source_dir))

@@ -14,16 +14,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_HOT = "__hot"
 HOT_ROWS_CONF = "spark.docshift.skew.hotKeyRows"
 MAX_HOT_KEYS_CONF = "spark.docshift.skew.maxHotKeys"
+SAMPLE_CONF = "spark.docshift.skew.sampleFraction"
+SALTS_CONF = "spark.docshift.skew.salts"
+DEFAULT_SALTS = 32
 DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 100_000
+DEFAULT_MAX_HOT_KEYS = 10_000
+DEFAULT_SAMPLE = 0.01
 
 
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
+def _conf(df: DataFrame, key: str, default: float) -> float:
+    return float(df.sparkSession.conf.get(key, str(default)))
 
 
 def _null_right(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -32,49 +36,77 @@ def _null_right(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return left.select("*", *extra)
 
 
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> list | None:
+    """Values of ``key`` holding more than ``hot_rows`` rows of ``df``, estimated from a sample.
+
+    Only the key column is read; counts are combined map-side.  Returns
+    None when more keys than the configured limit qualify (the caller then
+    leaves the skew to adaptive execution), so the list is always small.
+    The estimate only routes rows; it never changes a result.
+    """
+    hot_rows = hot_rows or int(_conf(df, HOT_ROWS_CONF, DEFAULT_HOT_ROWS))
+    max_hot = int(_conf(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS))
+    fraction = _conf(df, SAMPLE_CONF, DEFAULT_SAMPLE)
+    keys = df.select(key).filter(F.col(key).isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=17)
+    threshold = max(1, int(hot_rows * min(fraction, 1.0)))
+    found = keys.groupBy(key).count().filter(F.col("count") > threshold).select(key).limit(max_hot + 1).collect()
+    if len(found) > max_hot:
+        return None
+    return [r[0] for r in found]
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     hot_rows: int | None = None,
+    right_unique: bool = True,
 ) -> DataFrame:
-    """Equi-join ``left`` to ``right`` on ``on`` (``inner``, ``left``, ``left_semi``, ``left_anti``).
+    """Equi-join ``left`` to ``right`` on one key (``inner``, ``left``, ``left_semi``, ``left_anti``).
 
     * Rows of ``left`` with a NULL key never match; they bypass the shuffle so
       they cannot pile up in the partition that NULL hashes to.
-    * Keys with more than ``hot_rows`` rows in ``left`` are found with a
-      pre-aggregated count.  Their number is at most ``rows / hot_rows``;
-      when the matching ``right`` rows fit under the hot-key limit they are
-      broadcast and the hot rows join map-side, while the rest shuffles as
-      usual.  Otherwise the plain join stands and adaptive skew handling
-      splits the hot partitions.
+    * Keys holding more than ``hot_rows`` rows of ``left`` (see
+      :func:`hot_keys`) get their own route.  When ``right`` is unique on
+      the key, its rows for the hot keys are broadcast -- at most one row
+      per hot key, a proven bound -- and the hot rows join map-side.
+      Otherwise (a fan-out where both sides may be large) the hot rows are
+      salted into ``spark.docshift.skew.salts`` buckets and the matching
+      ``right`` rows are copied once per bucket, so no single task receives
+      a whole hot key.  All other rows shuffle as usual.
     """
     on = list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot_rows = hot_rows or _conf_int(left, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
-    max_hot = _conf_int(left, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-
-    has_key = None
-    for c in on:
-        cond = F.col(c).isNotNull()
-        has_key = cond if has_key is None else has_key & cond
-    keyed = left.filter(has_key)
-    unkeyed = left.filter(~has_key)
-
-    hot = keyed.groupBy(*on).count().filter(F.col("count") > hot_rows).select(*on)
-    hot_right = right.join(F.broadcast(hot), on, "left_semi")
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot or hot_right.count() > max_hot:
+    if len(on) != 1:
+        return left.join(right, on, how)
+    key = on[0]
+    keyed = left.filter(F.col(key).isNotNull())
+    unkeyed = left.filter(F.col(key).isNull())
+
+    hot = hot_keys(keyed, key, hot_rows)
+    if not hot:
         joined = keyed.join(right, on, how)
     else:
-        marked = keyed.join(F.broadcast(hot.withColumn(_HOT, F.lit(True))), on, "left")
-        hot_part = marked.filter(F.col(_HOT).isNotNull()).drop(_HOT)
-        cold_part = marked.filter(F.col(_HOT).isNull()).drop(_HOT)
-        joined = hot_part.join(F.broadcast(hot_right), on, how).unionByName(
-            cold_part.join(right, on, how)
-        )
+        is_hot = F.col(key).isin(hot)
+        cold = keyed.filter(~is_hot).join(right, on, how)
+        if right_unique:
+            hot_joined = keyed.filter(is_hot).join(F.broadcast(right.filter(is_hot)), on, how)
+        else:
+            salts = int(_conf(left, SALTS_CONF, DEFAULT_SALTS))
+            atomic = [f.name for f in left.schema.fields
+                      if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
+            salted_left = keyed.filter(is_hot).withColumn(
+                "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in atomic]), F.lit(salts))
+            )
+            salted_right = right.filter(is_hot).withColumn(
+                "__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+            )
+            hot_joined = salted_left.join(salted_right, [key, "__salt"], how).drop("__salt")
+        joined = hot_joined.unionByName(cold)
 
     if how == "left":
         rest = _null_right(unkeyed, right, on)

@@ -346,7 +346,7 @@ def _item_sql() -> dict[str, str]:
         "items": base + f"SELECT {cols} FROM items",
         "retries": base + f"SELECT {cols} FROM retries",
         "results": base + """SELECT item_id AS result_id, status, end_time,
-               (epoch_ms(end_time) - epoch_ms(start_time)) / 1000.0 AS duration FROM all_items""",
+               ((epoch_us(end_time) // 1000) - (epoch_us(start_time) // 1000)) / 1000.0 AS duration FROM all_items""",
         "parameters": base + """SELECT p.key AS key, coalesce(p.val, '') AS value, item_id
                FROM (SELECT item_id, unnest(parameters) AS p FROM all_items) x""",
         "issues_full": base + issues,

@@ -90,7 +90,7 @@ def _launch_sql() -> dict[str, str]:
     FROM c JOIN ({MIGRATED_PROJECTS_SQL}) p ON p.name = c.e.key
     """
     slices = """
-    WITH k AS (SELECT _id, epoch_ms(start_time) AS ms FROM launches
+    WITH k AS (SELECT _id, epoch_us(start_time) // 1000 AS ms FROM launches
                WHERE start_time >= TIMESTAMPTZ '2019-03-30 00:00:00+00'),
     b AS (SELECT min(ms) AS lo, (max(ms) - min(ms)) // 12 + 1 AS w FROM k)
     SELECT k._id AS uuid, CAST((k.ms - b.lo) // b.w AS INTEGER) AS slice FROM k, b

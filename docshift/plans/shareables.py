@@ -84,7 +84,7 @@ def expand_acl(entities: DataFrame, members: DataFrame, user_ids: DataFrame) ->
     shared = entities.filter("shared").select("id", "project_id", "owner_id").join(
         owner_rank, ["project_id", "owner_id"], "left"
     )
-    pairs = skew_join(shared, ranked, ["project_id"], "inner").filter(F.col("user_id") != F.col("owner_id"))
+    pairs = skew_join(shared, ranked, ["project_id"], "inner", right_unique=False).filter(F.col("user_id") != F.col("owner_id"))
     shift = F.when(F.col("owner_rank").isNotNull() & (F.col("owner_rank") < F.col("rank")), 1).otherwise(0)
     mask = classify(
         [((F.upper("project_role") == MANAGER_ROLE) | (F.upper("user_role") == ADMIN_ROLE), MASK_FULL)],

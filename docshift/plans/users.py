@@ -84,8 +84,8 @@ USER_CUTOFF_SQL = "TIMESTAMPTZ '2019-03-30 00:00:00+00'"
 MIGRATED_USERS_SQL = """
 SELECT row_number() OVER (ORDER BY _id) AS id, _id AS login, password, email, role, type,
        isExpired AS expired, coalesce(fullName, '') AS full_name,
-       '{"metadata":{"last_login":' || epoch_ms(metaInfo.lastLogin)
-         || coalesce(',"synchronizationDate":' || epoch_ms(metaInfo.synchronizationDate), '')
+       '{"metadata":{"last_login":' || (epoch_us(metaInfo.lastLogin) // 1000)
+         || coalesce(',"synchronizationDate":' || (epoch_us(metaInfo.synchronizationDate) // 1000), '')
          || '}}' AS metadata,
        CAST(NULL AS VARCHAR) AS attachment, CAST(NULL AS VARCHAR) AS attachment_thumbnail
 FROM members

@@ -165,3 +165,20 @@ AVATAR_THUMBNAIL = (40, 50)
 # Object-store bucket for paths without a project folder, and the project bucket prefix.
 DEFAULT_BUCKET = "rp-bucket"
 PROJECT_BUCKET_PREFIX = "prj-"
+
+# Members of the target's enumerated columns, used as the default allowed
+# sets when checking source values before a load.
+LAUNCH_MODES = ["DEFAULT", "DEBUG"]
+RUN_STATUSES = [
+    "IN_PROGRESS", "PASSED", "FAILED", "STOPPED", "SKIPPED", "INTERRUPTED", "RESETED", "CANCELLED",
+    "INFO", "WARN",
+]
+ITEM_TYPES = [
+    "SUITE", "STORY", "TEST", "SCENARIO", "STEP", "BEFORE_CLASS", "BEFORE_GROUPS", "BEFORE_METHOD",
+    "BEFORE_SUITE", "BEFORE_TEST", "AFTER_CLASS", "AFTER_GROUPS", "AFTER_METHOD", "AFTER_SUITE",
+    "AFTER_TEST",
+]
+PROJECT_ROLES = ["OPERATOR", "CUSTOMER", "MEMBER", "PROJECT_MANAGER"]
+FILTER_CONDITIONS = [
+    "eq", "ne", "cnt", "!cnt", "ex", "!ex", "in", "!in", "has", "!has", "gt", "gte", "lt", "lte", "btw",
+]
