@@ -331,3 +331,97 @@ def check_enums(spark: SparkSession, source_dir: str) -> DataFrame:
     from docshift.plans.audit import check_enums as check
 
     return check(_run(spark, source_dir))
+
+
+# ---- restartable loads, streams and files -----------------------------------
+
+
+def migrate_items_by_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``test_item`` loaded one tree level per round into a fresh target folder."""
+    from docshift.plans.context import work_dir
+    from docshift.plans.loads import load_items_by_depth
+
+    return load_items_by_depth(spark, _run(spark, source_dir).items, work_dir(spark, "items-by-depth"))
+
+
+def incremental_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``log`` built by a restartable stream over the log documents (run twice; the rerun adds nothing)."""
+    import os
+
+    from docshift.plans.context import work_dir
+    from docshift.sources.collections import collection_path
+    from docshift.streaming.logs import incremental_logs as stream_logs
+
+    m = _run(spark, source_dir)
+    source = collection_path(source_dir, "item_logs")
+    if os.path.isfile(source):
+        source = os.path.dirname(source) + "/item_logs*.parquet"
+    return stream_logs(m, source, work_dir(spark, "log-stream"))
+
+
+def _store_root(spark: SparkSession) -> str:
+    from docshift.plans.context import work_dir
+
+    return spark.conf.get("spark.docshift.storeRoot", None) or work_dir(spark, "store")
+
+
+def log_attachments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``attachment``: copies each retained file (and image thumbnails) into the store, then lists them."""
+    from docshift.plans.files import FILE_SYSTEM, attachment_copies
+    from docshift.sources.blobs import default_resizer
+
+    m = _run(spark, source_dir)
+    root = _store_root(spark)
+    copied, thumbs = attachment_copies(m.logs, root, default_resizer())
+    return m.logs.attachment_table(copied, thumbs, FILE_SYSTEM, root)
+
+
+def relocate_blobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy status of every planned attachment and avatar file: ``(kind, path, stored, bytes, md5, error)``."""
+    from docshift.plans.files import attachment_copies, avatar_copies
+
+    m = _run(spark, source_dir)
+    root = _store_root(spark)
+    files, _ = attachment_copies(m.logs, root, None)
+    avatars = user_plans.avatar_paths(m.users, m.read("members"), m.blobs())
+    photos, _ = avatar_copies(avatars, m.blobs(with_content=True), root, None)
+    return files.select(F.lit("attachment").alias("kind"), "*").unionByName(
+        photos.select(F.lit("avatar").alias("kind"), "*")
+    )
+
+
+def thumbnail_blobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thumbnail status of image attachments and avatars; an undecodable image gives a NULL ``stored``."""
+    from docshift.plans.files import attachment_copies, avatar_copies
+    from docshift.sources.blobs import default_resizer
+
+    m = _run(spark, source_dir)
+    root = _store_root(spark)
+    resize = default_resizer()
+    _, thumbs = attachment_copies(m.logs, root, resize)
+    avatars = user_plans.avatar_paths(m.users, m.read("members"), m.blobs())
+    _, avatar_thumbs = avatar_copies(avatars, m.blobs(with_content=True), root, resize)
+    return thumbs.select(F.lit("attachment").alias("kind"), "*").unionByName(
+        avatar_thumbs.select(F.lit("avatar").alias("kind"), "*")
+    )
+
+
+def migrate_avatars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``users`` after copying photos: file ids set and the photo's content type in the metadata."""
+    from docshift.plans.files import FILE_SYSTEM, avatar_copies, users_with_avatars
+    from docshift.sources.blobs import default_resizer
+
+    m = _run(spark, source_dir)
+    root = _store_root(spark)
+    members = m.read("members")
+    avatars = user_plans.avatar_paths(m.users, members, m.blobs())
+    copied, thumbs = avatar_copies(avatars, m.blobs(with_content=True), root, default_resizer())
+    return users_with_avatars(m.users, members, avatars, copied, thumbs, FILE_SYSTEM, root)
+
+
+def full_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every job in dependency order into a fresh target folder; returns ``(table, rows)``."""
+    from docshift.plans.context import work_dir
+    from docshift.plans.migration import run_migration
+
+    return run_migration(_run(spark, source_dir), work_dir(spark, "target"), _store_root(spark))

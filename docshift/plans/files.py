@@ -77,3 +77,71 @@ def manifest_paths(manifest: DataFrame) -> DataFrame:
     return manifest.select("path").unionByName(
         manifest.filter(F.col("thumbnail_path").isNotNull()).select(F.col("thumbnail_path").alias("path"))
     )
+
+
+def attachment_copies(logs, root: str, resize=None) -> tuple[DataFrame, DataFrame]:
+    """Copy attachment files and store thumbnails of images under ``root``.
+
+    Returns the two status tables ``(path, stored, bytes, md5, error)``:
+    files, then thumbnails.  Both are written to the checkpoint folder so
+    the copies run exactly once per call.
+    """
+    from docshift.seeds import ATTACHMENT_THUMBNAIL
+    from docshift.session import materialize
+    from docshift.sources.blobs import copy_blobs, thumbnail_blobs
+
+    manifest = logs.copy_manifest()
+    copied = materialize(copy_blobs(manifest.select("path", "content"), root), "copied")
+    images = manifest.filter(F.col("thumbnail_path").isNotNull()).select(
+        F.col("thumbnail_path").alias("path"), "content"
+    )
+    thumbs = materialize(thumbnail_blobs(images, root, ATTACHMENT_THUMBNAIL, resize), "thumbnails")
+    return copied, thumbs
+
+
+def avatar_copies(avatars: DataFrame, blobs_with_content: DataFrame, root: str, resize=None) -> tuple[DataFrame, DataFrame]:
+    """Copy avatar photos to ``users/<login>`` and store their thumbnails; returns both status tables."""
+    from docshift.seeds import AVATAR_THUMBNAIL
+    from docshift.session import materialize
+    from docshift.sources.blobs import copy_blobs, thumbnail_blobs
+
+    content = blobs_with_content.select(F.col("_id").alias("blob_id"), "content")
+    manifest = avatars.join(content, "blob_id")
+    copied = materialize(copy_blobs(manifest.select("path", "content"), root), "avatars")
+    thumbs = materialize(
+        thumbnail_blobs(manifest.select(F.col("thumbnail_path").alias("path"), "content"), root,
+                        AVATAR_THUMBNAIL, resize),
+        "avatar_thumbnails",
+    )
+    return copied, thumbs
+
+
+def users_with_avatars(users: DataFrame, members: DataFrame, avatars: DataFrame, copied: DataFrame,
+                       thumbs: DataFrame, store_kind: str = FILE_SYSTEM,
+                       public_root: str = DEFAULT_PUBLIC_ROOT) -> DataFrame:
+    """Users with ``attachment`` / ``attachment_thumbnail`` file ids and the photo's content type.
+
+    A user without a stored photo keeps NULL ids and unchanged metadata; a
+    thumbnail id is set only when the thumbnail was stored; the metadata of
+    a user with a photo gains ``attachmentContentType``.
+    """
+    from docshift.plans.users import USER_COLUMNS, user_metadata
+
+    stored_ok = copied.filter(F.col("stored").isNotNull()).select("path", F.lit(True).alias("photo_ok"))
+    thumb_ok = thumbs.filter(F.col("stored").isNotNull()).select(
+        F.col("path").alias("thumbnail_path"), F.lit(True).alias("thumb_ok")
+    )
+    photos = avatars.join(stored_ok, "path").join(thumb_ok, "thumbnail_path", "left").select(
+        "login", "path", "thumbnail_path", "content_type", "thumb_ok"
+    )
+    meta = members.select(F.col("_id").alias("login"), "metaInfo")
+    joined = users.join(photos, "login", "left").join(meta, "login", "left")
+    has_photo = F.col("path").isNotNull()
+    return joined.select(
+        "id", "login", "password", "email", "role", "type", "expired", "full_name",
+        F.when(has_photo, user_metadata(F.col("metaInfo"), F.col("content_type")))
+        .otherwise(F.col("metadata")).alias("metadata"),
+        F.when(has_photo, url_safe_base64(stored_path(F.col("path"), store_kind, public_root))).alias("attachment"),
+        F.when(F.col("thumb_ok"), url_safe_base64(stored_path(F.col("thumbnail_path"), store_kind, public_root)))
+        .alias("attachment_thumbnail"),
+    ).select(*USER_COLUMNS)

@@ -123,20 +123,16 @@ class ItemTables:
             .otherwise(F.concat_ws(".", "prefix", F.col("item_id").cast("string"))).alias("path"),
         )
 
-    @property
-    def items(self) -> DataFrame:
-        """Main item rows of the ``test_item`` table."""
+    def _items(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return self.main.join(self._tree(), "uuid").select(
             "item_id", "uuid", "name", "type", "start_time", "description", "last_modified", "unique_id",
             "has_children", "has_retries", "parent_id", "launch_id",
             java_string_hash("unique_id").alias("test_case_id"),
-            F.lit(None).cast("bigint").alias("retry_of"), "path",
+            F.lit(None).cast("bigint").alias("retry_of"), "path", *extra,
         )
 
-    @property
-    def retries(self) -> DataFrame:
-        """Retry rows of the ``test_item`` table: linked to their main item, under its parent."""
-        owner = self.items.select(
+    def _retries(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        owner = self._items().select(
             F.col("uuid").alias("main_uuid"), F.col("item_id").alias("retry_of"),
             "parent_id", F.col("path").alias("main_path"),
         )
@@ -144,13 +140,28 @@ class ItemTables:
             "item_id", "uuid", "name", "type", "start_time", "description", "last_modified", "unique_id",
             "has_children", "has_retries", "parent_id", "launch_id",
             F.lit(None).cast("int").alias("test_case_id"), "retry_of",
-            F.concat_ws(".", "main_path", F.col("item_id").cast("string")).alias("path"),
+            F.concat_ws(".", "main_path", F.col("item_id").cast("string")).alias("path"), *extra,
         )
 
+    @property
+    def items(self) -> DataFrame:
+        """Main item rows of the ``test_item`` table."""
+        return self._items()
+
+    @property
+    def retries(self) -> DataFrame:
+        """Retry rows of the ``test_item`` table: linked to their main item, under its parent."""
+        return self._retries()
+
     @property
     def all_items(self) -> DataFrame:
         return self.items.unionByName(self.retries)
 
+    @property
+    def all_items_by_depth(self) -> DataFrame:
+        """Items and retries with the tree ``depth`` of the main item (retries go with their owner)."""
+        return self._items(("depth",)).unionByName(self._retries(("depth",)))
+
     # ---- child tables -----------------------------------------------------
 
     @property
@@ -403,3 +414,8 @@ SELECT CAST(len(path) AS INTEGER) AS depth, min(start_time) AS first_start, max(
 FROM test_items WHERE start_time >= TIMESTAMPTZ '2019-03-30 00:00:00+00'
 GROUP BY 1
 """
+
+ITEMS_AND_RETRIES_SQL = (
+    "SELECT * FROM (" + ITEM_TABLES_SQL["items"] + ") main_rows UNION ALL SELECT * FROM ("
+    + ITEM_TABLES_SQL["retries"] + ") retry_rows"
+)

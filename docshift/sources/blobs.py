@@ -9,10 +9,8 @@ file instead of leaving a second copy.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,55 +19,54 @@ COPY_SCHEMA = "path string, stored string, bytes bigint, md5 string, error strin
 Resize = Callable[[bytes, tuple[int, int]], bytes]
 
 
-def _join_root(root: str, path: str) -> str:
-    return root.rstrip("/") + "/" + path
-
+def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
+    """The executor-side copy function.
 
-def _open_fs(root: str):
-    from pyarrow import fs
+    It is self-contained (only ``pyarrow`` and the standard library), so it
+    is shipped by value and executors need no copy of this package.
+    """
 
-    if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root)
-        return filesystem, base
-    return fs.LocalFileSystem(), root
+    def write(batches):
+        import hashlib as _hashlib
 
+        import pyarrow as _pa
+        from pyarrow import fs as _fs
 
-def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_fs(root)
+        if root.startswith("file:"):
+            filesystem, base = _fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+        elif "://" in root:
+            filesystem, base = _fs.FileSystem.from_uri(root)
+        else:
+            filesystem, base = _fs.LocalFileSystem(), root
+        schema = _pa.schema([("path", _pa.string()), ("stored", _pa.string()), ("bytes", _pa.int64()),
+                             ("md5", _pa.string()), ("error", _pa.string())])
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             out = {"path": [], "stored": [], "bytes": [], "md5": [], "error": []}
             for path, content in zip(paths, contents):
-                target = _join_root(base, path)
+                target = base.rstrip("/") + "/" + path
                 data, error = content, None
                 if transform is not None and content is not None:
                     try:
                         data = transform(content)
                     except Exception as exc:
                         data, error = None, type(exc).__name__
+                out["path"].append(path)
                 if data is None:
-                    out["path"].append(path)
                     out["stored"].append(None)
                     out["bytes"].append(None)
                     out["md5"].append(None)
                     out["error"].append(error or "no_content")
                     continue
-                parent = target.rsplit("/", 1)[0]
-                filesystem.create_dir(parent, recursive=True)
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(target) as stream:
                     stream.write(data)
-                out["path"].append(path)
                 out["stored"].append(target)
                 out["bytes"].append(len(data))
-                out["md5"].append(hashlib.md5(data).hexdigest())
+                out["md5"].append(_hashlib.md5(data).hexdigest())
                 out["error"].append(None)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema([("path", pa.string()), ("stored", pa.string()), ("bytes", pa.int64()),
-                                  ("md5", pa.string()), ("error", pa.string())]),
-            )
+            yield _pa.RecordBatch.from_pydict(out, schema=schema)
 
     return write
 
