@@ -66,7 +66,7 @@ class Migration:
         return scan_collection(self.spark, self.source_dir, name, self.fmt)
 
     def blobs(self, with_content: bool = False) -> DataFrame:
-        return scan_blobs(self.spark, self.source_dir, with_content)
+        return scan_blobs(self.spark, self.source_dir, with_content, self.fmt)
 
     # ---- users and projects -------------------------------------------------
 

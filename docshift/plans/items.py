@@ -74,7 +74,8 @@ class ItemTables:
         )
         main = with_launch.filter(F.col("uniqueId").isNotNull())
         retries = _retry_rows(main).filter(F.col("unique_id").isNotNull())
-        self.numbered = assign_ids(_main_rows(main).unionByName(retries), ["uuid"], "item_id")
+        self.candidates = _main_rows(main).unionByName(retries)
+        self.numbered = assign_ids(self.candidates, ["uuid"], "item_id")
 
     # ---- id map and tree --------------------------------------------------
 

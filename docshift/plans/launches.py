@@ -17,10 +17,10 @@ LAUNCH_COLUMNS = [
 ]
 
 
-def migrate_launches(
+def resolve_launches(
     launches: DataFrame, project_ids: DataFrame, user_ids: DataFrame, cutoff: str
 ) -> DataFrame:
-    """Launches started on or after the cutoff whose project was migrated, numbered by uuid.
+    """Retained launches with project and user ids, before numbering.
 
     The project is required and resolved first (it drops rows); the user is
     optional.  Projects and users are looked up in separate maps.  The
@@ -33,8 +33,15 @@ def migrate_launches(
         F.col("approximateDuration").alias("approximate_duration"),
     )
     with_project = skew_join(kept, project_ids, ["project_name"], "inner")
-    with_user = skew_join(with_project, user_ids.select("login", "user_id"), ["login"], "left")
-    return assign_ids(with_user, ["uuid"]).select(*LAUNCH_COLUMNS)
+    return skew_join(with_project, user_ids.select("login", "user_id"), ["login"], "left")
+
+
+def migrate_launches(
+    launches: DataFrame, project_ids: DataFrame, user_ids: DataFrame, cutoff: str
+) -> DataFrame:
+    """Launches started on or after the cutoff whose project was migrated, numbered by uuid."""
+    resolved = resolve_launches(launches, project_ids, user_ids, cutoff)
+    return assign_ids(resolved, ["uuid"]).select(*LAUNCH_COLUMNS)
 
 
 def launch_numbers(counters: DataFrame, launch_names: DataFrame, project_ids: DataFrame) -> DataFrame:

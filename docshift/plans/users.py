@@ -29,25 +29,25 @@ def user_metadata(meta: F.Column, content_type: F.Column | None = None) -> F.Col
     )
 
 
-def migrate_users(members: DataFrame, cutoff: str) -> DataFrame:
-    """Users whose last login is on or after the cutoff, numbered by login.
+def retained_users(members: DataFrame, cutoff: str) -> DataFrame:
+    """User rows of members whose last login is on or after the cutoff, before numbering.
 
     ``login`` is the source ``_id`` exactly; a missing full name becomes an
     empty string; attachments are filled in later by the avatar job.
     """
-    kept = keep_since(members, "metaInfo.lastLogin", cutoff)
-    numbered = assign_ids(
-        kept.select(
+    return keep_since(members, "metaInfo.lastLogin", cutoff).select(
             F.col("_id").alias("login"), "password", "email", "role", "type",
             F.col("isExpired").alias("expired"),
             F.coalesce(F.col("fullName"), F.lit("")).alias("full_name"),
             user_metadata(F.col("metaInfo")).alias("metadata"),
             F.lit(None).cast("string").alias("attachment"),
             F.lit(None).cast("string").alias("attachment_thumbnail"),
-        ),
-        ["login"],
-    )
-    return numbered.select(*USER_COLUMNS)
+        )
+
+
+def migrate_users(members: DataFrame, cutoff: str) -> DataFrame:
+    """Users whose last login is on or after the cutoff, numbered by login."""
+    return assign_ids(retained_users(members, cutoff), ["login"]).select(*USER_COLUMNS)
 
 
 def acl_sids(users: DataFrame) -> DataFrame:

@@ -30,13 +30,15 @@ def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str =
     raise ValueError(f"unsupported format {fmt}")
 
 
-def scan_blobs(spark: SparkSession, source_dir: str, with_content: bool = False) -> DataFrame:
+def scan_blobs(
+    spark: SparkSession, source_dir: str, with_content: bool = False, fmt: str = "parquet"
+) -> DataFrame:
     """Stored-file metadata, optionally with the bytes.
 
     Joins on metadata never carry ``content``; the bytes are attached only
     where files are copied.
     """
-    blobs = scan_collection(spark, source_dir, "blob_files")
+    blobs = scan_collection(spark, source_dir, "blob_files", fmt)
     return blobs if with_content else blobs.drop("content")
 
 
