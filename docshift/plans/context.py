@@ -65,6 +65,12 @@ class Migration:
     def read(self, name: str) -> DataFrame:
         return scan_collection(self.spark, self.source_dir, name, self.fmt)
 
+    def read_optional(self, name: str) -> DataFrame | None:
+        """A collection that an export may lack (instance settings, login tokens), or None."""
+        from docshift.sources.collections import scan_optional
+
+        return scan_optional(self.spark, self.source_dir, name, self.fmt)
+
     def blobs(self, with_content: bool = False) -> DataFrame:
         return scan_blobs(self.spark, self.source_dir, with_content, self.fmt)
 
@@ -131,11 +137,53 @@ class Migration:
 
         return ItemTables(self.read("test_items"), self.launch_ids, self.cutoffs.items)
 
+    @cached_property
+    def settings_tables(self) -> dict[str, DataFrame]:
+        """Tables of the instance settings, login tokens and directory logins the export carries.
+
+        Integrations are numbered e-mail server first, then directories;
+        tracker integrations follow them.
+        """
+        from docshift.plans import settings as plans
+        from docshift.sources.sinks import count_rows
+
+        tables: dict[str, DataFrame] = {}
+        integrations: list[DataFrame] = []
+        next_id = 1
+        tokens = self.read_optional("oauth_access_token")
+        if tokens is not None:
+            tables["oauth_access_token"] = plans.migrate_tokens(tokens, self.user_ids)
+        settings = self.read_optional("server_settings")
+        if settings is not None:
+            server = plans.server_settings(settings, next_id)
+            tables["server_settings"] = server["server_settings"]
+            integrations.append(server["integration"])
+            next_id += count_rows(server["integration"])
+            tables.update(plans.login_providers(settings))
+        auth = self.read_optional("auth_config")
+        if auth is not None:
+            directory = plans.directory_configs(auth, next_id)
+            integrations.append(directory.pop("integration"))
+            tables.update(directory)
+        if integrations:
+            merged = integrations[0]
+            for more in integrations[1:]:
+                merged = merged.unionByName(more)
+            tables["integration"] = merged
+        return tables
+
+    @cached_property
+    def first_tracker_id(self) -> int:
+        from docshift.sources.sinks import count_rows
+
+        settings = self.settings_tables.get("integration")
+        return 1 if settings is None else 1 + count_rows(settings)
+
     @cached_property
     def trackers(self) -> DataFrame:
         from docshift.plans.trackers import tracker_integrations
 
-        return tracker_integrations(self.read("trackers"), self.project_ids)
+        return tracker_integrations(self.read("trackers"), self.project_ids, self.first_tracker_id)
 
     @cached_property
     def logs(self):

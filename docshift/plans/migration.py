@@ -32,6 +32,9 @@ def migration_tables(m, store_root: str, resize=None):
     users = users_with_avatars(m.users, members, avatars, photos, photo_thumbs, FILE_SYSTEM, store_root)
     yield "users", users
     yield "acl_sid", user_plans.acl_sids(m.users)
+    settings = m.settings_tables
+    if "oauth_access_token" in settings:
+        yield "oauth_access_token", settings["oauth_access_token"]
     yield "project", m.projects
     yield "project_user", m.project_members
     issue_types, links = m.issue_types
@@ -41,7 +44,14 @@ def migration_tables(m, store_root: str, resize=None):
     yield "project_attribute", project_plans.project_attributes(projects, m.project_ids)
     for name, df in project_plans.notification_rules(projects, m.project_ids).items():
         yield name, df
-    yield "integration", m.trackers.select(*INTEGRATION_COLUMNS)
+    for name in ("server_settings", "oauth_registration", "oauth_registration_scope", "saml_provider_details",
+                 "ldap_synchronization_attributes", "ldap_config", "active_directory_config"):
+        if name in settings:
+            yield name, settings[name]
+    integrations = m.trackers.select(*INTEGRATION_COLUMNS)
+    if "integration" in settings:
+        integrations = settings["integration"].unionByName(integrations)
+    yield "integration", integrations
     yield "launch", m.launches
     yield "launch_number", launch_plans.launch_numbers(m.read("launch_counters"), m.launch_ids, m.project_ids)
     items = m.items

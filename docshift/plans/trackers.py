@@ -33,8 +33,8 @@ def tracker_params(trackers: DataFrame) -> F.Column:
     return replace_text(F.to_json(F.struct(document.alias("params"))), "isRequired", "required")
 
 
-def tracker_integrations(trackers: DataFrame, project_ids: DataFrame) -> DataFrame:
-    """Integration rows of Jira and Rally trackers of migrated projects, numbered by ``_id``.
+def tracker_integrations(trackers: DataFrame, project_ids: DataFrame, first_id: int = 1) -> DataFrame:
+    """Integration rows of Jira and Rally trackers of migrated projects, numbered by ``_id`` from ``first_id``.
 
     The type test is exact (lower-case ``jira`` is not migrated).  Returned
     columns are the ``integration`` table plus ``tracker_id``,
@@ -53,4 +53,4 @@ def tracker_integrations(trackers: DataFrame, project_ids: DataFrame) -> DataFra
         "project_id",
         F.col("url").alias("tracker_url"), F.col("project").alias("tracker_project"),
     )
-    return assign_ids(rows, ["tracker_id"])
+    return assign_ids(rows, ["tracker_id"], start=first_id)

@@ -90,4 +90,30 @@ COLLECTIONS: dict[str, str] = {
         "_id STRING, projectRef STRING, userRef STRING, "
         "launchTabs STRUCT<filters: ARRAY<STRING>>"
     ),
+    "oauth_access_token": (
+        "_id STRING, token BINARY, authenticationId STRING, userName STRING, clientId STRING, "
+        "authentication BINARY, refreshToken STRING"
+    ),
+    "server_settings": (
+        "_id STRING, instanceId STRING, analyticsDetails STRUCT<`all`: STRUCT<enabled: BOOLEAN>>, "
+        "serverEmailDetails STRUCT<enabled: BOOLEAN, host: STRING, port: INT, protocol: STRING, "
+        "authEnabled: BOOLEAN, starTlsEnabled: BOOLEAN, sslEnabled: BOOLEAN, username: STRING, "
+        "password: STRING, `from`: STRING>, "
+        "oAuth2LoginDetails STRUCT<github: STRUCT<clientId: STRING, clientSecret: STRING, "
+        "clientAuthenticationScheme: STRING, grantType: STRING, userAuthorizationUri: STRING, "
+        "accessTokenUri: STRING, scope: ARRAY<STRING>>>, "
+        "samlProviderDetails MAP<STRING, STRUCT<idpName: STRING, idpMetadata: STRING, "
+        "idpNameId: STRING, idpAlias: STRING, idpUrl: STRING, firstNameAttributeId: STRING, "
+        "lastNameAttributeId: STRING, emailAttributeId: STRING, enabled: BOOLEAN>>"
+    ),
+    "auth_config": (
+        "_id STRING, "
+        "ldap STRUCT<enabled: BOOLEAN, url: STRING, baseDn: STRING, userDnPattern: STRING, "
+        "userSearchFilter: STRING, groupSearchBase: STRING, groupSearchFilter: STRING, "
+        "passwordAttribute: STRING, managerDn: STRING, managerPassword: STRING, "
+        "passwordEncoderType: STRING, "
+        "synchronizationAttributes: STRUCT<email: STRING, fullName: STRING, photo: STRING>>, "
+        "activeDirectory STRUCT<enabled: BOOLEAN, url: STRING, baseDn: STRING, domain: STRING, "
+        "synchronizationAttributes: STRUCT<email: STRING, fullName: STRING, photo: STRING>>"
+    ),
 }

@@ -146,6 +146,17 @@ ACTIVITY_ACTIONS: dict[str, str] = {
 # Tracker types migrated as integrations: source externalSystemType -> integration type.
 TRACKER_TYPES: dict[str, str] = {"JIRA": "jira", "RALLY": "rally"}
 
+# Integration type ids of the target's seeded integration types: directory
+# logins (LDAP and Active Directory) and the e-mail server.
+LDAP_INTEGRATION_TYPE = 1
+EMAIL_INTEGRATION_TYPE = 2
+
+# Fixed parts of the GitHub OAuth registration the target expects.
+GITHUB_REGISTRATION = "github"
+GITHUB_REDIRECT_URI_TEMPLATE = "{baseUrl}/{action}/oauth2/code/{registrationId}"
+GITHUB_USER_INFO_URI = "https://api.github.com/user"
+GITHUB_USER_NAME_ATTRIBUTE = "id"
+
 # Level given to a log line without one.
 DEFAULT_LOG_LEVEL = 30000
 

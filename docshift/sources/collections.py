@@ -30,6 +30,18 @@ def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str =
     raise ValueError(f"unsupported format {fmt}")
 
 
+def scan_optional(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """A collection that an export may lack, or None when it was not exported."""
+    try:
+        df = scan_collection(spark, source_dir, name, fmt)
+        df.schema  # resolves the path
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
 def scan_blobs(
     spark: SparkSession, source_dir: str, with_content: bool = False, fmt: str = "parquet"
 ) -> DataFrame:
