@@ -18,6 +18,26 @@ COPY_SCHEMA = "path string, stored string, bytes bigint, md5 string, error strin
 
 Resize = Callable[[bytes, tuple[int, int]], bytes]
 
+ROWS_PER_BATCH_CONF = "spark.docshift.files.rowsPerBatch"
+BYTES_PER_BATCH_CONF = "spark.docshift.files.bytesPerBatch"
+DEFAULT_ROWS_PER_BATCH = 64
+DEFAULT_BYTES_PER_BATCH = 64 * 1024 * 1024
+
+
+def file_batches(spark) -> dict[str, str]:
+    """Arrow batch limits for actions that ship file contents to Python.
+
+    The default of 10,000 rows per Arrow batch would hold 10,000 files in
+    one worker's memory; file copies run with small batches instead (rows
+    and bytes, configurable).  Use with :func:`docshift.session.session_settings`.
+    """
+    rows = spark.conf.get(ROWS_PER_BATCH_CONF, str(DEFAULT_ROWS_PER_BATCH))
+    size = spark.conf.get(BYTES_PER_BATCH_CONF, str(DEFAULT_BYTES_PER_BATCH))
+    return {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": rows,
+        "spark.sql.execution.arrow.maxBytesPerBatch": size,
+    }
+
 
 def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
     """The executor-side copy function.
@@ -41,10 +61,12 @@ def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
         schema = _pa.schema([("path", _pa.string()), ("stored", _pa.string()), ("bytes", _pa.int64()),
                              ("md5", _pa.string()), ("error", _pa.string())])
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
+            paths = batch.column("path")
+            contents = batch.column("content")
             out = {"path": [], "stored": [], "bytes": [], "md5": [], "error": []}
-            for path, content in zip(paths, contents):
+            for i in range(batch.num_rows):
+                # one file at a time in Python, so a batch of large files is not copied twice
+                path, content = paths[i].as_py(), contents[i].as_py()
                 target = base.rstrip("/") + "/" + path
                 data, error = content, None
                 if transform is not None and content is not None:
