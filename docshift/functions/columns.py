@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TWO_32 = 4294967296
 _TWO_31 = 2147483648
@@ -95,3 +96,74 @@ def replace_text(col: str | Column, old: str, new: str) -> Column:
 def md5_hex(col: str | Column) -> Column:
     """Lower-case hex MD5 of the UTF-8 text."""
     return F.md5(F.encode(_c(col), "UTF-8"))
+
+
+# ---- table-level forms -------------------------------------------------------
+
+
+def normalize_times(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Turn each column into a UTC instant: epoch milliseconds, dates (UTC midnight) and timestamps.
+
+    NULL stays NULL.  Dates are converted without the session time zone.
+    """
+    out = {}
+    for name in cols:
+        kind = df.schema[name].dataType
+        c = F.col(name)
+        if isinstance(kind, (T.LongType, T.IntegerType, T.ShortType)):
+            out[name] = F.timestamp_millis(c)
+        elif isinstance(kind, T.DateType):
+            out[name] = F.timestamp_micros(F.unix_date(c).cast("long") * F.lit(86_400_000_000))
+        elif isinstance(kind, T.TimestampNTZType):
+            out[name] = F.timestamp_micros(F.unix_micros(F.to_utc_timestamp(c, "UTC")))
+        elif isinstance(kind, T.TimestampType):
+            out[name] = c
+        else:
+            raise TypeError(f"{name}: cannot read {kind.simpleString()} as an instant")
+    return df.withColumns(out)
+
+
+def with_epoch_millis(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace each instant column by its epoch milliseconds."""
+    return df.withColumns({c: epoch_millis(c) for c in cols})
+
+
+def with_duration(df: DataFrame, start: str, end: str, out: str = "duration") -> DataFrame:
+    """Add fractional seconds from ``start`` to ``end`` (NULL if either is NULL, negative kept)."""
+    return df.withColumn(out, duration_seconds(start, end))
+
+
+def with_case_key(df: DataFrame, col: str, out: str = "test_case_id") -> DataFrame:
+    """Add the 32-bit string hash of ``col``, the identity of a test across runs."""
+    return df.withColumn(out, java_string_hash(col))
+
+
+def compose_label(template: str, *cols: str | Column) -> Column:
+    """Build a text from a ``%s`` template; a NULL part is written as ``null``."""
+    return F.format_string(template, *[_c(c) for c in cols])
+
+
+def edit_document(
+    doc: str | Column,
+    rename: Mapping[str, str] | None = None,
+    drop: Sequence[str] = (),
+    put: Mapping[str, Column] | None = None,
+) -> Column:
+    """Edit an open document held as ``map<string, variant>``, keeping keys it does not name.
+
+    Keys in ``rename`` move to their new name (an absent key stays absent),
+    keys in ``drop`` are removed and ``put`` sets keys to new values (given
+    as Columns of the map's value type).  Unknown keys pass through, so a
+    document with fields no schema lists keeps them.
+    """
+    rename = dict(rename or {})
+    put = dict(put or {})
+    d = _c(doc)
+    removed = [*rename, *rename.values(), *drop, *put]
+    parts = [F.map_filter(d, lambda k, v: ~k.isin(removed))]
+    for old, new in rename.items():
+        moved = F.create_map(F.lit(new), F.try_element_at(d, F.lit(old)))
+        parts.append(F.map_filter(moved, lambda k, v: v.isNotNull()))
+    for key, value in put.items():
+        parts.append(F.create_map(F.lit(key), value))
+    return parts[0] if len(parts) == 1 else F.map_concat(*parts)

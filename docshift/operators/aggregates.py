@@ -64,3 +64,21 @@ def extend_dimension(
 def step_counts(df: DataFrame, entity: str = "entity", reason: str = "reason") -> DataFrame:
     """Rows per entity and reason."""
     return df.groupBy(entity, reason).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def order_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Rows in ascending key order (a range-partitioned sort, no single task)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.orderBy(*keys)
+
+
+def top_row(df: DataFrame, col: str, descending: bool = False, tie_break: str | None = None) -> DataFrame:
+    """The first row by ``col`` (ties broken by ``tie_break``), as a one-row DataFrame.
+
+    Spark plans this as a per-partition top-1 followed by a merge of one row
+    per partition, so nothing is sorted globally.
+    """
+    order = [F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()]
+    if tie_break:
+        order.append(F.col(tie_break))
+    return df.orderBy(*order).limit(1)

@@ -6,7 +6,7 @@ the Parquet scan (``PushedFilters`` in the plan).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,3 +110,17 @@ def time_slices(df: DataFrame, col: str, n: int, out: str = "slice") -> DataFram
     return df.withColumn(
         out, F.floor((F.unix_millis(F.col(col)) - F.lit(lo)) / F.lit(width)).cast("int")
     )
+
+
+def map_columns(df: DataFrame, spec: Mapping[str, str | Column]) -> DataFrame:
+    """Select and rename: each output name maps to a (possibly nested) source field or a Column.
+
+    Constants are passed as ``F.lit(...)``.  Nested fields are read with the
+    dotted name, so only those leaves reach the scan.
+    """
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in spec.items()])
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace NULL with a per-column default, keeping every other column as it is."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})

@@ -217,6 +217,20 @@ def join_blob(df: DataFrame, ref: str, meta: DataFrame, since: Column | None = N
     return skew_join(df, meta.withColumnRenamed("_id", ref), [ref], "left")
 
 
+def fan_out_members(
+    entities: DataFrame, members: DataFrame, on: str, owner_col: str, member_col: str
+) -> DataFrame:
+    """Pair each entity with every member of its group except its owner.
+
+    An equi-join on ``on`` with the residual ``member != owner``.  Both sides
+    can hold many rows of one group (a large project owns many shared
+    entities and has many members), so hot groups are salted rather than
+    sent to one task.
+    """
+    pairs = skew_join(entities, members, [on], "inner", right_unique=False)
+    return pairs.filter(F.col(member_col) != F.col(owner_col))
+
+
 def cross_defaults(df: DataFrame, keep: Sequence[str], rows: Sequence[dict]) -> DataFrame:
     """Give every row of ``df`` the same constant child rows.
 

@@ -117,6 +117,17 @@ def rewrite_list_join(col: str | Column, sep: str = ",") -> Column:
     return F.array_join(c, sep)
 
 
+def rewrite_lists(col: str | Column, sep: str | None = ",", mapping: Mapping[str, str] | None = None) -> Column:
+    """Rewrite a list: recode each element through ``mapping`` (a miss becomes NULL), or join it with ``sep``.
+
+    With a mapping the result is still a list; without one it is text.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    if mapping is not None:
+        return F.transform(c, lambda x: _lookup(mapping, x))
+    return F.array_join(c, sep)
+
+
 def union_branches(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name; a column absent from a branch is NULL there."""
     out = dfs[0]

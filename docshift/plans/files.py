@@ -66,10 +66,22 @@ def stored_path(path: Column, store_kind: str = FILE_SYSTEM, public_root: str =
     return F.concat(F.lit(public_root.rstrip("/")), F.lit("/"), path)
 
 
+def with_file_ids(
+    df: DataFrame, path_col: str = "path", out: str = "file_id",
+    store_kind: str = FILE_SYSTEM, public_root: str = DEFAULT_PUBLIC_ROOT,
+) -> DataFrame:
+    """Add the opaque file id of each stored path: unpadded URL-safe Base64 of where it is stored.
+
+    NULL and empty paths pass through as NULL and empty ids.
+    """
+    stored = stored_path(F.col(path_col), store_kind, public_root)
+    return df.withColumn(out, url_safe_base64(stored))
+
+
 def blob_file_ids(paths: DataFrame, store_kind: str = FILE_SYSTEM, public_root: str = DEFAULT_PUBLIC_ROOT) -> DataFrame:
     """``(path, stored, file_id)``: the opaque file id is unpadded URL-safe Base64 of ``stored``."""
     stored = stored_path(F.col("path"), store_kind, public_root)
-    return paths.select("path", stored.alias("stored")).withColumn("file_id", url_safe_base64("stored"))
+    return with_file_ids(paths.select("path", stored.alias("stored")), "path", "file_id", store_kind, public_root)
 
 
 def manifest_paths(manifest: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docshift.functions.columns import compose_label
 from docshift.operators.ids import assign_ids
 from docshift.operators.joins import resolve_optional
 from docshift.plans.trackers import DEFAULT_CREATOR, INTEGRATION_COLUMNS
@@ -165,18 +166,13 @@ def login_providers(settings: DataFrame) -> dict[str, DataFrame]:
         ).alias("__name", "p")
     )
 
-    def part(name: str) -> Column:
-        return F.coalesce(F.col("p")[name], F.lit("null"))
-
     saml = providers.select(
         F.col("p.idpName").alias("idp_name"),
         F.col("p.idpMetadata").alias("idp_metadata_url"),
         F.col("p.idpNameId").alias("idp_name_id"),
         F.col("p.idpAlias").alias("idp_alias"),
         F.col("p.idpUrl").alias("idp_url"),
-        F.concat(part("firstNameAttributeId"), F.lit(" "), part("lastNameAttributeId")).alias(
-            "full_name_attribute_id"
-        ),
+        compose_label("%s %s", "p.firstNameAttributeId", "p.lastNameAttributeId").alias("full_name_attribute_id"),
         F.col("p.firstNameAttributeId").alias("first_name_attribute_id"),
         F.col("p.lastNameAttributeId").alias("last_name_attribute_id"),
         F.col("p.emailAttributeId").alias("email_attribute_id"),

@@ -15,7 +15,7 @@ from docshift.functions.columns import classify, fold_case, last_segment, recode
 from docshift.functions.widget_options import options_json
 from docshift.operators.filters import flag_non_empty, valid_ref
 from docshift.operators.ids import assign_ids, number_within
-from docshift.operators.joins import skew_join
+from docshift.operators.joins import fan_out_members, skew_join
 from docshift.operators.reshape import array_to_columns, explode_structs, explode_values
 from docshift.seeds import (
     ADMIN_ROLE,
@@ -84,7 +84,7 @@ def expand_acl(entities: DataFrame, members: DataFrame, user_ids: DataFrame) ->
     shared = entities.filter("shared").select("id", "project_id", "owner_id").join(
         owner_rank, ["project_id", "owner_id"], "left"
     )
-    pairs = skew_join(shared, ranked, ["project_id"], "inner", right_unique=False).filter(F.col("user_id") != F.col("owner_id"))
+    pairs = fan_out_members(shared, ranked, "project_id", "owner_id", "user_id")
     shift = F.when(F.col("owner_rank").isNotNull() & (F.col("owner_rank") < F.col("rank")), 1).otherwise(0)
     mask = classify(
         [((F.upper("project_role") == MANAGER_ROLE) | (F.upper("user_role") == ADMIN_ROLE), MASK_FULL)],
