@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from docshift.operators.ids import assign_ids
 
+COPY_KEYS_CONF = "spark.docshift.copies.broadcastKeys"
+DEFAULT_COPY_KEYS = 1_000_000
+
 
 def time_bounds(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Earliest and latest value of ``col``, overall or per group, with the row count."""
@@ -82,3 +85,30 @@ def top_row(df: DataFrame, col: str, descending: bool = False, tie_break: str |
     if tie_break:
         order.append(F.col(tie_break))
     return df.orderBy(*order).limit(1)
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` where rows equal in ``key`` are known to be identical copies.
+
+    ``dropDuplicates`` would shuffle and sort every full row (wide text
+    included) to remove a few copies.  Instead the repeated keys are found
+    from the key column alone (counts combined map-side) and written to the
+    checkpoint folder.  When there are at most ``spark.docshift.copies.broadcastKeys``
+    of them -- counted, so the bound is proven -- they are broadcast: rows
+    with a unique key pass through without any shuffle and only the
+    repeated rows are de-duplicated.  Beyond the bound the plain
+    de-duplication runs.
+    """
+    from docshift.session import materialize
+
+    limit = int(df.sparkSession.conf.get(COPY_KEYS_CONF, str(DEFAULT_COPY_KEYS)))
+    repeated = materialize(
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("__copies")).filter(F.col("__copies") > 1).select(key),
+        "repeated-keys",
+    )
+    if repeated.count() > limit:
+        return df.dropDuplicates([key])
+    keys = F.broadcast(repeated)
+    singles = df.join(keys, key, "left_anti")
+    copies = df.join(keys, key, "left_semi").dropDuplicates([key])
+    return singles.unionByName(copies)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.functions.columns import url_safe_base64
+from docshift.operators.aggregates import drop_copies
 from docshift.operators.filters import keep_since
 from docshift.operators.ids import assign_ids
 from docshift.operators.joins import skew_join
@@ -81,10 +82,33 @@ class LogTables:
         return retained_blobs(self.m.blobs(), self.m.project_ids, self.m.cutoffs.attachments)
 
     @cached_property
-    def kept(self) -> DataFrame:
+    def distinct(self) -> DataFrame:
+        """Lines at or after the cutoff, one per document id (resumed-export copies removed)."""
         cut = keep_since(self.source, "logTime", self.m.cutoffs.log_cutoff)
-        distinct = log_rows(cut).dropDuplicates(["uuid"])
-        return resolve_logs(distinct, self.item_ids, self.blobs)
+        return drop_copies(log_rows(cut), "uuid")
+
+    @cached_property
+    def kept_without_file(self) -> DataFrame:
+        """Kept lines that name no stored file (most of them).
+
+        They need only the item lookup: no blob join, no attachment
+        numbering, and they are computed once for the ``log`` table.
+        """
+        plain = self.distinct.filter(F.col("blob_id").isNull())
+        resolved = skew_join(plain, self.item_ids, ["item_uuid"], "inner")
+        no_blob = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.blobs.schema.fields if f.name != "blob_id"]
+        return resolved.select("*", *no_blob)
+
+    @cached_property
+    def kept_with_file(self) -> DataFrame:
+        """Kept lines that name a stored file, with the file's metadata when it is retained."""
+        named = self.distinct.filter(F.col("blob_id").isNotNull())
+        return resolve_logs(named, self.item_ids, self.blobs)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        with_file = self.kept_with_file
+        return self.kept_without_file.unionByName(with_file.select(*self.kept_without_file.columns))
 
     @cached_property
     def attachments(self) -> DataFrame:
@@ -94,7 +118,7 @@ class LogTables:
         used: the file is stored under its blob id instead and
         ``safe_name`` is false.
         """
-        with_file = self.kept.filter(F.col("project_id").isNotNull())
+        with_file = self.kept_with_file.filter(F.col("project_id").isNotNull())
         numbered = assign_ids(with_file, ["uuid"])
         safe = safe_file_name(F.col("file_name"))
         name = F.when(safe, F.col("file_name")).otherwise(F.col("blob_id"))
@@ -106,8 +130,9 @@ class LogTables:
     @property
     def log_table(self) -> DataFrame:
         """The ``log`` table; lines without attachment skip the attachment numbering entirely."""
-        plain = self.kept.filter(F.col("project_id").isNull()).select(
-            *LOG_COLUMNS[:-1], F.lit(None).cast("bigint").alias("attachment_id")
+        no_attachment = F.lit(None).cast("bigint").alias("attachment_id")
+        plain = self.kept_without_file.select(*LOG_COLUMNS[:-1], no_attachment).unionByName(
+            self.kept_with_file.filter(F.col("project_id").isNull()).select(*LOG_COLUMNS[:-1], no_attachment)
         )
         attached = self.attachments.select(*LOG_COLUMNS[:-1], F.col("id").alias("attachment_id"))
         return plain.unionByName(attached)

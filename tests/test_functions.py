@@ -173,3 +173,25 @@ def test_widget_option_rules(spark):
     got = {r["i"]: json.loads(r["j"]) for r in df.select("i", options_json(F.col("t"), F.col("o")).alias("j")).collect()}
     for i, (_, _, want) in enumerate(OPTION_CASES):
         assert got[i] == {"options": want}, OPTION_CASES[i]
+
+
+def test_drop_copies_keeps_one_row_per_key(spark):
+    from docshift.operators.aggregates import drop_copies
+
+    rows = [(f"k{i % 50}", i % 50, "x" * (i % 50)) for i in range(50)] + [("k3", 3, "xxx")] * 3 + [("k7", 7, "x" * 7)]
+    df = spark.createDataFrame(rows, "k string, n int, t string").repartition(5)
+    got = sorted(tuple(r) for r in drop_copies(df, "k").collect())
+    assert got == sorted(set(rows))
+
+
+def test_drop_copies_over_the_bound_still_removes_copies(spark):
+    from docshift.operators.aggregates import COPY_KEYS_CONF, drop_copies
+
+    rows = [(f"k{i % 10}", i % 10) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, n int")
+    spark.conf.set(COPY_KEYS_CONF, "2")
+    try:
+        got = sorted(tuple(r) for r in drop_copies(df, "k").collect())
+    finally:
+        spark.conf.unset(COPY_KEYS_CONF)
+    assert got == sorted(set(rows))
