@@ -67,3 +67,21 @@ def test_no_unpartitioned_window_over_data(spark, source, job):
             assert "__part" in line, line
 
 
+
+
+def test_stream_check_reads_only_touched_days(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from docshift.streaming.logs import DAY_COLUMN, written_on_days
+
+    target = str(tmp_path / "log")
+    rows = [(f"u{i}", dt.date(2019, 4, 1 + i % 3)) for i in range(9)]
+    spark.createDataFrame(rows, f"uuid string, {DAY_COLUMN} date").withColumn("log_time", F.current_timestamp()) \
+        .write.partitionBy(DAY_COLUMN).parquet(target)
+    df = written_on_days(spark, target, [dt.date(2019, 4, 2)])
+    plan = plan_text(df)
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and DAY_COLUMN in scan.split("PartitionFilters: [")[1]
+    assert sorted(r.uuid for r in df.collect()) == ["u1", "u4", "u7"]
