@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.plans.items import ITEM_COLUMNS, ItemTables
+from docshift.session import materialize
 from docshift.sources.sinks import read_or_empty, upsert_id_map
 
 PROGRESS_SCHEMA = "last_depth int"
@@ -36,11 +37,12 @@ def load_items_by_depth(
     written to ``test_item/depth=<d>`` in overwrite mode, then progress is
     recorded.
     """
-    table = items.all_items_by_depth
+    done = last_finished_depth(spark, target_dir)
+    # computed once and laid out by depth, so each level below reads only its own folder
+    table = materialize(items.all_items_by_depth.filter(F.col("depth") > done), "items-by-depth", "depth")
     if max_depth is None:
         deepest = table.agg(F.max("depth")).first()[0]
-        max_depth = -1 if deepest is None else int(deepest)
-    done = last_finished_depth(spark, target_dir)
+        max_depth = done if deepest is None else int(deepest)
     for depth in range(done + 1, max_depth + 1):
         level = table.filter(F.col("depth") == depth).drop("depth")
         level.write.mode("overwrite").parquet(os.path.join(target_dir, "test_item", f"depth={depth}"))
@@ -49,7 +51,7 @@ def load_items_by_depth(
         )
     loaded = os.path.join(target_dir, "test_item")
     if max_depth < 0:
-        return table.drop("depth").filter(F.lit(False))
+        return items.all_items_by_depth.drop("depth").filter(F.lit(False))
     return spark.read.parquet(loaded).select(*ITEM_COLUMNS)
 
 

@@ -33,18 +33,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a result must not be recomputed differently (sampled range
     bounds, numbering) and to cut long lineages, so a lost executor only
     costs the tasks after the cut.  Parquet rather than an RDD checkpoint
     keeps later narrow reads (an id map out of a wide table) column-pruned.
+    With ``partition_by`` the table is laid out by that column, so a later
+    filter on it reads only the matching folders.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "docshift-tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    # read with the written schema: an empty result has no files to infer it from
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 @contextmanager

@@ -89,3 +89,17 @@ def test_rerun_adds_no_rows(spark, odd, tmp_path):
     assert first == again
     log_uuids = spark.read.parquet(os.path.join(target, "log")).groupBy("uuid").count().filter(F.col("count") > 1)
     assert log_uuids.count() == 0
+
+
+def test_level_load_resumes_after_a_stop(spark, odd, tmp_path):
+    from docshift.plans.loads import last_finished_depth, load_items_by_depth
+
+    target = str(tmp_path / "items")
+    stopped = load_items_by_depth(spark, odd.items, target, max_depth=0)
+    assert last_finished_depth(spark, target) == 0
+    assert {r.item_id for r in stopped.collect()} <= {r.item_id for r in odd.items.all_items.collect()}
+    resumed = load_items_by_depth(spark, Migration(spark, odd.source_dir).items, target)
+    again = load_items_by_depth(spark, Migration(spark, odd.source_dir).items, target)
+    expected = sorted(tuple(r) for r in odd.items.all_items.collect())
+    assert sorted(tuple(r) for r in resumed.collect()) == expected
+    assert sorted(tuple(r) for r in again.collect()) == expected
