@@ -287,6 +287,15 @@ def plan_blob_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir).logs.manifest
 
 
+def unsafe_file_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attachments whose file name is missing, absolute or climbs out with ``..``.
+
+    Such a file is stored under its blob id instead of its name; this lists
+    them ``(log_uuid, blob_id, reason)`` so the names can be reviewed.
+    """
+    return _run(spark, source_dir).logs.rejected_names
+
+
 def route_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Object-store bucket and key of every planned path, thumbnails included."""
     from docshift.plans.files import manifest_paths

@@ -224,6 +224,7 @@ def _log_sql() -> dict[str, str]:
                coalesce(k.level.log_level, 30000) AS log_level, att.att_id AS attachment_id
         FROM kept k LEFT JOIN att ON att.log_uuid = k._id""",
         "manifest": base + "SELECT log_uuid, blob_id, path, thumbnail_path FROM manifest",
+        "unsafe_names": base + "SELECT log_uuid, blob_id, 'unsafe_file_name' AS reason FROM att WHERE NOT safe",
         "buckets": base + """
         SELECT path, CASE WHEN contains(path, '/') THEN 'prj-' || split_part(path, '/', 1) ELSE 'rp-bucket' END AS bucket,
                CASE WHEN contains(path, '/') THEN substr(path, strpos(path, '/') + 1) ELSE path END AS key
