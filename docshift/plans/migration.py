@@ -104,6 +104,9 @@ def run_migration(m, target_dir: str, store_root: str, resize=None) -> DataFrame
     spark = m.spark
     counts = None
     for name in written:
-        part = spark.read.parquet(f"{target_dir}/{name}").select(F.lit(name).alias("table")).groupBy("table").count()
+        # a global count gives one row per table, also for an empty one
+        part = spark.read.parquet(f"{target_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows"
+        )
         counts = part if counts is None else counts.unionByName(part)
-    return counts.withColumnRenamed("count", "rows")
+    return counts
