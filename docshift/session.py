@@ -19,18 +19,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the session (``spark.checkpoint.dir`` or an earlier
     ``setCheckpointDir``).  It must be visible to every executor, so this
-    function never invents a machine-local one; it fails instead.
+    function never invents a machine-local temporary one: when neither is
+    set it uses a sub-folder of the session's warehouse directory
+    (``spark.sql.warehouse.dir``), the storage the cluster already shares for
+    tables.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/docshift-checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
