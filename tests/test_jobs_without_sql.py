@@ -120,3 +120,92 @@ def test_full_run_counts_match_the_single_jobs(spark, data_dir, store):
     for table, job in singles.items():
         assert counts[table] == job(spark, source).count(), table
     assert counts["test_item"] == jobs.migrate_items(spark, source).count() + jobs.item_retries(spark, source).count()
+
+
+def _expected_options(gadget, raw):
+    """The widget option rules written plainly in Python, one widget at a time."""
+    from docshift.seeds import ACTIVITY_ACTIONS
+
+    o = dict(raw or {})
+
+    def present(k):
+        return o.get(k) is not None
+
+    def first(k):
+        v = o.get(k)
+        return v[0] if v else None
+
+    def lower(v):
+        return None if v is None else v.lower()
+
+    def timeline(r):
+        if o.get("timeline"):
+            r["timeline"] = lower(first("timeline"))
+        return r
+
+    def latest():
+        if present("latest"):
+            return {**o, "latest": True}
+        return {"latest": False}
+
+    def view(r):
+        mode = lower(first("viewMode"))
+        if not present("viewMode") or mode == "barmode":
+            r["viewMode"] = "bar"
+        elif mode == "piechartmode":
+            r["viewMode"] = "pie"
+        return r
+
+    if gadget == "activity_stream":
+        r = dict(o)
+        if present("userRef"):
+            r["userRef"] = ",".join("" if u is None else u for u in o["userRef"])
+        r["actionType"] = [ACTIVITY_ACTIONS.get(a) for a in (o.get("actionType") or [])]
+        return r
+    if gadget in ("investigated_trend", "cases_trend"):
+        return timeline(dict(o))
+    if gadget in ("flaky_test_cases", "most_failed_test_cases"):
+        r = dict(o)
+        if present("include_methods"):
+            del r["include_methods"]
+            r["includeMethods"] = True
+        else:
+            r["includeMethods"] = False
+        if present("launchNameFilter"):
+            r["launchNameFilter"] = first("launchNameFilter")
+        return r
+    if gadget == "launches_duration_chart":
+        return latest()
+    if gadget == "overall_statistics":
+        r = latest()
+        r["viewMode"] = first("viewMode") if present("latest") and o.get("viewMode") else "panel"
+        return r
+    if gadget == "passing_rate_summary":
+        return view(dict(o))
+    if gadget == "passing_rate_per_launch":
+        r = dict(o)
+        if o.get("launchNameFilter"):
+            r["launchNameFilter"] = first("launchNameFilter")
+        return view(r)
+    if gadget == "statistic_trend":
+        r = timeline(dict(o))
+        r["viewMode"] = "area-spline" if lower(first("viewMode")) == "areachartmode" else "bar"
+        r["zoom"] = False
+        return r
+    if gadget == "unique_bug_table":
+        return {"latest": False}
+    return {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_widget_options_brute_force(spark, data_dir, folder):
+    source = os.path.join(data_dir, folder)
+    widgets = {w["_id"]: w for w in pq.read_table(os.path.join(source, "widgets.parquet")).to_pylist()}
+    ids = {r.id: r.source_id for r in jobs.shareable_entities(spark, source).filter("kind = 'widget'").collect()}
+    rows = jobs.widget_options(spark, source).collect()
+    assert rows
+    for r in rows:
+        content = widgets[ids[r.id]]["contentOptions"] or {}
+        raw = content.get("widgetOptions")
+        expected = _expected_options(content.get("gadgetType"), None if raw is None else dict(raw))
+        assert json.loads(r.widget_options)["options"] == expected, (content.get("gadgetType"), raw)
