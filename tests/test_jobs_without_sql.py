@@ -209,3 +209,21 @@ def test_widget_options_brute_force(spark, data_dir, folder):
         raw = content.get("widgetOptions")
         expected = _expected_options(content.get("gadgetType"), None if raw is None else dict(raw))
         assert json.loads(r.widget_options)["options"] == expected, (content.get("gadgetType"), raw)
+
+
+def test_thumbnail_rows_cover_every_planned_image(spark, data_dir, store):
+    from docshift.plans.users import AVATAR_PATHS_SQL
+    from docshift.sources.blobs import default_resizer
+
+    source = os.path.join(data_dir, "sf0.01")
+    prefix = LOG_TABLES_SQL["logs"].split("SELECT k._id AS uuid")[0]
+    _, images = duckdb_rows(source, prefix + """
+        SELECT regexp_replace(path, '([^/]+)$', 'thumbnail-\\1') FROM plan
+        WHERE contains(content_type, 'image')""")
+    _, avatars = duckdb_rows(source, f"SELECT thumbnail_path FROM ({AVATAR_PATHS_SQL}) a")
+    rows = jobs.thumbnail_blobs(spark, source).collect()
+    assert sorted((r.kind, r.path) for r in rows) == sorted(
+        [("attachment", p) for (p,) in images] + [("avatar", p) for (p,) in avatars]
+    )
+    if default_resizer() is None:
+        assert all(r.stored is None and r.error == "no_resizer" for r in rows)
