@@ -96,6 +96,36 @@ def tracker_integrations(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir).trackers.select(*INTEGRATION_COLUMNS)
 
 
+# ---- instance settings (exports that carry them) ---------------------------------
+
+
+def _settings_table(spark: SparkSession, source_dir: str, table: str, collection: str) -> DataFrame:
+    tables = _run(spark, source_dir).settings_tables
+    if table not in tables:
+        raise ValueError(f"{table}: the export in {source_dir} has no {collection} collection")
+    return tables[table]
+
+
+def migrate_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``oauth_access_token``: stored login tokens, each linked to its migrated user (or NULL)."""
+    return _settings_table(spark, source_dir, "oauth_access_token", "oauth_access_token")
+
+
+def server_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``server_settings``: the analytics flag and instance id as key/value rows."""
+    return _settings_table(spark, source_dir, "server_settings", "server_settings")
+
+
+def login_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``saml_provider_details``: one row per SAML identity provider (OAuth rows come with the full run)."""
+    return _settings_table(spark, source_dir, "saml_provider_details", "server_settings")
+
+
+def directory_configs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``ldap_config``: the LDAP login configuration (AD and sync attributes come with the full run)."""
+    return _settings_table(spark, source_dir, "ldap_config", "auth_config")
+
+
 # ---- launches ---------------------------------------------------------------
 
 

@@ -161,3 +161,14 @@ def test_full_run_loads_settings_with_one_integration_id_space(spark, data_dir,
     first = {r.name: r.id for r in integration.filter("name in ('email server', 'ad')").collect()}
     assert first == {"email server": 1, "ad": 2}
     assert integration.filter("name not in ('email server', 'ad')").agg({"id": "min"}).first()[0] in (None, 3)
+
+
+def test_settings_jobs_name_the_missing_collection(spark, data_dir):
+    import os
+
+    import pytest
+
+    from docshift import jobs
+
+    with pytest.raises(ValueError, match="oauth_access_token"):
+        jobs.migrate_tokens(spark, os.path.join(data_dir, "sf0.001"))
