@@ -230,9 +230,11 @@ class ItemTables:
             F.col("tracker_id").alias("tracker"), F.col("tracker_url").alias("bts_url"),
             F.col("tracker_project").alias("bts_project"),
         )
-        with_tracker = mentions.filter(F.col("issue_type").isNotNull()).withColumn(
-            "tracker", F.col("t.externalSystemId")
-        ).join(trackers, "tracker").drop("tracker")
+        # a few trackers hold most mentions: the skew-aware join keeps each hot tracker off one task
+        with_tracker = skew_join(
+            mentions.filter(F.col("issue_type").isNotNull()).withColumn("tracker", F.col("t.externalSystemId")),
+            trackers, ["tracker"], "inner",
+        ).drop("tracker")
         untyped = mentions.filter(F.col("issue_type").isNull()).select(
             "*", F.lit(None).cast("string").alias("bts_url"), F.lit(None).cast("string").alias("bts_project")
         )
