@@ -55,7 +55,8 @@ def launch_numbers(counters: DataFrame, launch_names: DataFrame, project_ids: Da
         launch_names.select(F.col("launch_name").alias("_id")).distinct(), "_id", "left_semi"
     )
     entries = explode_map(live, [F.col("_id").alias("launch_name")], "projects", "project_name", "number")
-    return entries.join(project_ids, "project_name").select("project_id", "launch_name", "number")
+    # one project can own a large share of the launch names
+    return skew_join(entries, project_ids, ["project_name"], "inner").select("project_id", "launch_name", "number")
 
 
 def backfill_slices(launches: DataFrame, cutoff: str, n: int = 12) -> DataFrame:

@@ -235,7 +235,8 @@ class ShareableTables:
             F.col("projectRef").alias("project_name"), F.col("userRef").alias("login"),
             F.col("launchTabs.filters").alias("filters"),
         )
-        resolved = prefs.join(self.m.project_ids, "project_name").join(
+        # one project can hold a large share of all preferences
+        resolved = skew_join(prefs, self.m.project_ids, ["project_name"], "inner").join(
             self.m.user_ids.select("login", "user_id"), "login"
         )
         tabs = explode_values(resolved, ["project_id", "user_id"], "filters", "filter_uuid")
