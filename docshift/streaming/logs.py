@@ -70,10 +70,13 @@ def migrate_log_stream(
     cutoff: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> None:
     """Process every log file available under ``source`` and stop (``availableNow``).
 
+    Each micro-batch takes up to ``files_per_batch`` new files, so a large
+    export runs as a bounded number of batches, each with bounded memory.
+
     ``item_ids`` is ``(item_uuid, item_id, launch_id)``, ``blobs`` the
     retained blob metadata with project ids, ``attachment_ids`` is
     ``(uuid, attachment_id)`` from the attachment job.
