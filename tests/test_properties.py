@@ -103,3 +103,28 @@ def test_level_load_resumes_after_a_stop(spark, odd, tmp_path):
     expected = sorted(tuple(r) for r in odd.items.all_items.collect())
     assert sorted(tuple(r) for r in resumed.collect()) == expected
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_stream_drops_copies_arriving_in_later_batches(spark, odd, tmp_path):
+    from docshift.sources.sinks import read_or_empty
+    from docshift.streaming.logs import TARGET_SCHEMA, migrate_log_stream
+    from docshift.plans.logs import LOG_COLUMNS
+
+    source = tmp_path / "in"
+    logs = odd.read("item_logs")
+    logs.filter(F.substring("_id", -1, 1).isin("0", "1", "2", "3", "4", "5", "6", "7")).coalesce(1) \
+        .write.parquet(str(source / "a"))
+    # the second file repeats every line of the first, as a resumed export does
+    logs.coalesce(1).write.parquet(str(source / "b"))
+    m = odd.logs
+    migrate_log_stream(
+        spark, str(source) + "/*", item_ids=m.item_ids, blobs=m.blobs,
+        attachment_ids=m.attachments.select("uuid", F.col("id").alias("attachment_id")),
+        cutoff=odd.cutoffs.log_cutoff, target=str(tmp_path / "log"), checkpoint=str(tmp_path / "ckpt"),
+        files_per_batch=1,
+    )
+    got = read_or_empty(spark, str(tmp_path / "log"), TARGET_SCHEMA).select(*LOG_COLUMNS)
+    cols = ["uuid", "item_id", "log_level", "attachment_id"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
+        tuple(r) for r in m.log_table.select(*cols).collect()
+    )
