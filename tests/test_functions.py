@@ -195,3 +195,26 @@ def test_drop_copies_over_the_bound_still_removes_copies(spark):
     finally:
         spark.conf.unset(COPY_KEYS_CONF)
     assert got == sorted(set(rows))
+
+
+def test_resume_child_rows_is_a_multiset_difference(spark):
+    from collections import Counter
+
+    from docshift.plans.loads import resume_child_rows
+
+    # one issue mentioning the same ticket twice gives two identical link rows
+    computed = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 11)], "issue_id long, ticket_id long")
+    loaded = spark.createDataFrame([(1, 10), (3, 11)], "issue_id long, ticket_id long")
+    missing = resume_child_rows(computed, loaded)
+    assert Counter(tuple(r) for r in missing.collect()) == Counter([(1, 10), (2, 10)])
+    done = Counter(tuple(r) for r in missing.unionByName(loaded).collect())
+    assert done == Counter(tuple(r) for r in computed.collect())
+
+
+def test_upsert_id_map_new_entry_wins(spark):
+    from docshift.sources.sinks import upsert_id_map
+
+    old = spark.createDataFrame([("filter", "a", 1), ("filter", "b", 2), ("widget", "a", 3)], "kind string, source_id string, id long")
+    new = spark.createDataFrame([("filter", "b", 20), ("widget", "c", 30)], "kind string, source_id string, id long")
+    got = sorted(tuple(r) for r in upsert_id_map(old, new, ["kind", "source_id"]).collect())
+    assert got == [("filter", "a", 1), ("filter", "b", 20), ("widget", "a", 3), ("widget", "c", 30)]
