@@ -128,3 +128,17 @@ def test_stream_drops_copies_arriving_in_later_batches(spark, odd, tmp_path):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
         tuple(r) for r in m.log_table.select(*cols).collect()
     )
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ms=st.lists(st.integers(-10**11, 10**13), min_size=1, max_size=40), n=st.integers(1, 20))
+def test_time_slices_match_the_formula(spark, ms, n):
+    from docshift.operators.filters import time_slices
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(ms)], "k int, ms bigint").withColumn(
+        "ts", F.timestamp_millis("ms")
+    )
+    got = {r.k: r.slice for r in time_slices(df, "ts", n).collect()}
+    lo, width = min(ms), (max(ms) - min(ms)) // n + 1
+    assert got == {i: (v - lo) // width for i, v in enumerate(ms)}
+    assert all(0 <= s < n for s in got.values())
