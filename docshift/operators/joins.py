@@ -64,6 +64,7 @@ def skew_join(
     how: str = "inner",
     hot_rows: int | None = None,
     right_unique: bool = True,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on one key (``inner``, ``left``, ``left_semi``, ``left_anti``).
 
@@ -77,6 +78,9 @@ def skew_join(
       salted into ``spark.docshift.skew.salts`` buckets and the matching
       ``right`` rows are copied once per bucket, so no single task receives
       a whole hot key.  All other rows shuffle as usual.
+
+    ``hot`` passes hot keys already found for the same ``left`` and key, so
+    two joins of one input sample it once.
     """
     on = list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -87,7 +91,8 @@ def skew_join(
     keyed = left.filter(F.col(key).isNotNull())
     unkeyed = left.filter(F.col(key).isNull())
 
-    hot = hot_keys(keyed, key, hot_rows)
+    if hot is None:
+        hot = hot_keys(keyed, key, hot_rows)
     if not hot:
         joined = keyed.join(right, on, how)
     else:
@@ -127,7 +132,8 @@ def resolve_required(
 ) -> tuple[DataFrame, DataFrame]:
     """Reference -> ids; a miss drops the row.  Returns ``(kept, orphans)``."""
     m = rename_map(id_map, map_key, ref, cols)
-    return skew_join(df, m, [ref], "inner"), skew_join(df, m.select(ref), [ref], "left_anti")
+    hot = hot_keys(df.filter(F.col(ref).isNotNull()), ref) or []
+    return skew_join(df, m, [ref], "inner", hot=hot), skew_join(df, m.select(ref), [ref], "left_anti", hot=hot)
 
 
 def resolve_optional(

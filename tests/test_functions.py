@@ -218,3 +218,16 @@ def test_upsert_id_map_new_entry_wins(spark):
     new = spark.createDataFrame([("filter", "b", 20), ("widget", "c", 30)], "kind string, source_id string, id long")
     got = sorted(tuple(r) for r in upsert_id_map(old, new, ["kind", "source_id"]).collect())
     assert got == [("filter", "a", 1), ("filter", "b", 20), ("widget", "a", 3), ("widget", "c", 30)]
+
+
+def test_resolve_required_splits_kept_and_orphans(spark):
+    from docshift.operators.joins import resolve_required
+
+    # "p1" is hot for the test session (more than 3 rows)
+    rows = [(i, "p1") for i in range(8)] + [(8, "p2"), (9, "gone"), (10, None), (11, "gone")]
+    df = spark.createDataFrame(rows, "n int, project_name string")
+    ids = spark.createDataFrame([("p1", 1), ("p2", 2), ("p3", 3)], "name string, id long")
+    kept, orphans = resolve_required(df, "project_name", ids, "name", {"id": "project_id"})
+    got = sorted((r.n, r.project_id) for r in kept.collect())
+    assert got == [(i, 1) for i in range(8)] + [(8, 2)]
+    assert sorted(r.n for r in orphans.collect()) == [9, 10, 11]
