@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 COLLECTION_NAMES = [
     "members", "projects", "trackers", "launches", "launch_counters", "test_items", "item_logs",
     "blob_files", "saved_filters", "widgets", "dashboards", "preferences",
+    "oauth_access_token", "server_settings", "auth_config",
 ]
 
 
