@@ -20,6 +20,8 @@ HOT_ROWS_CONF = "spark.docshift.skew.hotKeyRows"
 MAX_HOT_KEYS_CONF = "spark.docshift.skew.maxHotKeys"
 SAMPLE_CONF = "spark.docshift.skew.sampleFraction"
 SALTS_CONF = "spark.docshift.skew.salts"
+DIM_ROWS_CONF = "spark.docshift.join.broadcastRows"
+DEFAULT_DIM_ROWS = 200_000
 DEFAULT_SALTS = 32
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
@@ -122,6 +124,22 @@ def skew_join(
     return joined.unionByName(rest.select(*joined.columns))
 
 
+def dimension_join(
+    left: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    """Join a possibly huge ``left`` to a dimension that is usually small (field names, trackers, projects).
+
+    The dimension's rows are counted first (one number comes back).  With at
+    most ``spark.docshift.join.broadcastRows`` rows -- a proven bound -- it is
+    broadcast, so ``left`` is never shuffled and a hot key costs nothing.
+    A larger dimension goes through :func:`skew_join`.
+    """
+    limit = max_rows or int(_conf(left, DIM_ROWS_CONF, DEFAULT_DIM_ROWS))
+    if dim.count() <= limit:
+        return left.join(F.broadcast(dim), list(on), how)
+    return skew_join(left, dim, on, how)
+
+
 def rename_map(id_map: DataFrame, key: str, key_as: str, cols: dict[str, str]) -> DataFrame:
     """Project an id map to ``key_as`` plus renamed payload columns."""
     return id_map.select(F.col(key).alias(key_as), *[F.col(k).alias(v) for k, v in cols.items()])

@@ -15,7 +15,7 @@ from docshift.functions.columns import duration_seconds, java_string_hash
 from docshift.operators.aggregates import first_per_key
 from docshift.operators.filters import flag_non_empty, keep_since
 from docshift.operators.ids import assign_ids
-from docshift.operators.joins import skew_join
+from docshift.operators.joins import dimension_join, skew_join
 from docshift.operators.reshape import explode_structs, explode_values
 from docshift.seeds import ISSUE_TYPES
 
@@ -230,8 +230,9 @@ class ItemTables:
             F.col("tracker_id").alias("tracker"), F.col("tracker_url").alias("bts_url"),
             F.col("tracker_project").alias("bts_project"),
         )
-        # a few trackers hold most mentions: the skew-aware join keeps each hot tracker off one task
-        with_tracker = skew_join(
+        # a few trackers hold most mentions: a small tracker table is broadcast (counted first),
+        # a large one goes through the skew-aware join
+        with_tracker = dimension_join(
             mentions.filter(F.col("issue_type").isNotNull()).withColumn("tracker", F.col("t.externalSystemId")),
             trackers, ["tracker"], "inner",
         ).drop("tracker")

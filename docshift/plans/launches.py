@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshift.operators.filters import keep_since, time_slices
 from docshift.operators.ids import assign_ids
-from docshift.operators.joins import skew_join
+from docshift.operators.joins import dimension_join, skew_join
 from docshift.operators.reshape import explode_map
 from docshift.sources.sinks import append_new_rows
 
@@ -56,7 +56,9 @@ def launch_numbers(counters: DataFrame, launch_names: DataFrame, project_ids: Da
     )
     entries = explode_map(live, [F.col("_id").alias("launch_name")], "projects", "project_name", "number")
     # one project can own a large share of the launch names
-    return skew_join(entries, project_ids, ["project_name"], "inner").select("project_id", "launch_name", "number")
+    return dimension_join(entries, project_ids, ["project_name"], "inner").select(
+        "project_id", "launch_name", "number"
+    )
 
 
 def backfill_slices(launches: DataFrame, cutoff: str, n: int = 12) -> DataFrame:

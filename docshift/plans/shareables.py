@@ -15,7 +15,7 @@ from docshift.functions.columns import classify, fold_case, last_segment, recode
 from docshift.functions.widget_options import options_json
 from docshift.operators.filters import flag_non_empty, valid_ref
 from docshift.operators.ids import assign_ids, number_within
-from docshift.operators.joins import fan_out_members, skew_join
+from docshift.operators.joins import dimension_join, fan_out_members, skew_join
 from docshift.operators.reshape import array_to_columns, explode_structs, explode_values
 from docshift.seeds import (
     ADMIN_ROLE,
@@ -236,7 +236,7 @@ class ShareableTables:
             F.col("launchTabs.filters").alias("filters"),
         )
         # one project can hold a large share of all preferences
-        resolved = skew_join(prefs, self.m.project_ids, ["project_name"], "inner").join(
+        resolved = dimension_join(prefs, self.m.project_ids, ["project_name"], "inner").join(
             self.m.user_ids.select("login", "user_id"), "login"
         )
         tabs = explode_values(resolved, ["project_id", "user_id"], "filters", "filter_uuid")

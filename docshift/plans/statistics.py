@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.operators.aggregates import extend_dimension
-from docshift.operators.joins import skew_join
+from docshift.operators.joins import dimension_join
 from docshift.operators.reshape import unpivot_counters
 from docshift.seeds import DEFECT_GROUPS, EXECUTION_FIELDS, STATISTICS_FIELDS
 
@@ -55,10 +55,9 @@ def migrate_statistics(counters: DataFrame, fields: DataFrame) -> DataFrame:
         "s_counter", "launch_id", "item_id",
         F.try_element_at(F.create_map(*pairs), F.col("field")).cast("bigint").alias("statistics_field_id"),
     )
-    # every field name is shared by a large share of all counter rows: the skew-aware join
-    # broadcasts the dictionary rows of hot names (at most one per name) instead of
-    # sending each name's rows to one task
-    defects = skew_join(
+    # every field name is shared by a large share of all counter rows: the dictionary is
+    # broadcast when its counted size allows, else hot names take the skew-aware route
+    defects = dimension_join(
         counters.filter(F.col("kind") == "defect"),
         fields.select(F.col("name").alias("field"), F.col("sf_id").alias("statistics_field_id")),
         ["field"], "inner",

@@ -231,3 +231,18 @@ def test_resolve_required_splits_kept_and_orphans(spark):
     got = sorted((r.n, r.project_id) for r in kept.collect())
     assert got == [(i, 1) for i in range(8)] + [(8, 2)]
     assert sorted(r.n for r in orphans.collect()) == [9, 10, 11]
+
+
+def test_dimension_join_both_routes_match_a_plain_join(spark):
+    from docshift.operators.joins import dimension_join
+
+    left = spark.createDataFrame([(i, f"k{i % 4}" if i % 7 else None) for i in range(60)], "n int, k string")
+    dim = spark.createDataFrame([("k0", 0), ("k1", 1), ("k2", 2), ("k9", 9)], "k string, v int")
+    for how in ("inner", "left"):
+        want = sorted(tuple(r) for r in left.join(dim, "k", how).select("n", "v").collect())
+        small = dimension_join(left, dim, ["k"], how)
+        large = dimension_join(left, dim, ["k"], how, max_rows=1)
+        for got in (small, large):
+            assert sorted(tuple(r) for r in got.select("n", "v").collect()) == want
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
