@@ -1,6 +1,7 @@
 """Toxicity scores from a small convolutional text classifier, trained here with numpy.
 
-Words are hashed to rows of an embedding table.  Filters over one, two and three
+Words are hashed to rows of an embedding table, the whole word to one and its first
+letters to another, so unseen forms of a known stem are recognised.  Filters over one, two and three
 neighbouring words look for patterns, max pooling keeps each filter's strongest
 answer anywhere in the text, and a logistic layer turns these into a score.  As only
 the strongest place counts, one toxic passage in a long clean text is enough.
@@ -23,18 +24,25 @@ BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 15, 12, 8, (1, 2, 3)
 #: Columns of the product table for each place of each filter width.
 PLACES = [(width, place) for width in WIDTHS for place in range(width)]
 #: The classifier is fitted on at most this many labelled documents of each class.
-TRAINING_DOCUMENTS = 3_000
-EPOCHS, BATCH, RATE = 12, 32, 0.01
+TRAINING_DOCUMENTS = 2_500
+EPOCHS, BATCH, RATE = 8, 128, 0.01
 _AROUND = b" .,;:!?\"'()[]{}<>*_-"
 
 
+#: Letters at a word's start that have a row of their own.
+STEM = 4
+
+
 class _Buckets(dict):
-    """Row of each word: A-Z lower-cased and punctuation around it dropped."""
+    """Both rows of each word as one number: A-Z lower-cased and punctuation around it dropped."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 300_000:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.strip(_AROUND).lower()) % BUCKETS
+        plain = word.strip(_AROUND).lower()
+        stem = b"^" + plain.decode("utf-8")[:STEM].encode("utf-8")
+        rows = [xxhash.xxh3_64_intdigest(part) % BUCKETS for part in (plain, stem)]
+        value = self[word] = rows[0] << 32 | rows[1]
         return value
 
 
@@ -42,10 +50,10 @@ _BUCKETS = _Buckets()
 
 
 def hashed_words(text: str | None) -> np.ndarray:
-    """The words of a whole text as rows of the table; a text shorter than the widest filter is padded with row 0."""
+    """Two rows of the table for each word of a whole text; one shorter than the widest filter is padded with row 0."""
     words = (text or "").encode("utf-8").split()
-    found = np.fromiter(map(_BUCKETS.__getitem__, words), np.int32, len(words))
-    return np.concatenate([found, np.zeros(max(0, max(WIDTHS) - len(found)), np.int32)])
+    found = np.fromiter(map(_BUCKETS.__getitem__, words), np.int64, len(words))
+    return np.concatenate([found, np.zeros(max(0, max(WIDTHS) - len(found)), np.int64)]).view(np.int32).reshape(-1, 2)
 
 
 @dataclass
@@ -62,7 +70,8 @@ class Model:
         best, where = np.full(len(self.biases), -np.inf, np.float32), np.zeros(len(self.biases), np.int64)
         overlap = max(WIDTHS) - 1
         for at in range(0, max(1, len(words) - overlap), 20_000):
-            each = self.products[words[at : at + 20_000 + overlap]]
+            part = words[at : at + 20_000 + overlap]
+            each = self.products[part[:, 0]] + self.products[part[:, 1]]
             column = filters = 0
             for width in WIDTHS:
                 n = len(each) - width + 1
@@ -98,7 +107,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> Model:
     rates = seen / (np.array([[(toxic == 0).sum()], [(toxic == 1).sum()]]) + 1)
     reliable = seen.sum(axis=0) / (seen.sum(axis=0) + 5)  # rare words start near 0
     embedding = rng.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
-    embedding[:, 0] = np.log(rates[1] / rates[0]) * reliable
+    embedding[:, 0] = np.log(rates[1] / rates[0]) * reliable / 2  # each word has two rows
     kernels = {p: rng.normal(0, 0.1, (SIZE, FILTERS)).astype(np.float32) for p in PLACES}
     kernels[PLACES[0]][0, 0] = 1
     n = FILTERS * len(WIDTHS)
@@ -129,8 +138,8 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> Model:
                     part = slice(WIDTHS.index(width) * FILTERS, (WIDTHS.index(width) + 1) * FILTERS)
                     rows, kernel = words[where[part] + place], kernels[PLACES[place_index]]
                     change = back[part, None] * kernel.T
-                    kernel -= embedding[rows].T * back[part]
-                    np.subtract.at(embedding, rows, change)
+                    kernel -= embedding[rows].sum(axis=1).T * back[part]
+                    np.subtract.at(embedding, rows, change[:, None])
     model.products = products()
     return model
 
@@ -151,7 +160,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, usable: Column, most: in
     """At most ``most`` labelled documents of each class, chosen by a hash of their id: hashed words, label and language."""
     chosen = labels.filter(usable & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     of = lambda label: chosen.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    hashed = F.pandas_udf(lambda texts: texts.map(hashed_words), "array<int>")
+    hashed = F.pandas_udf(lambda texts: texts.map(lambda t: hashed_words(t).ravel(), na_action=None), "array<int>")
     sample = docs.select("doc_id", "text", "lang").join(F.broadcast(of(0).union(of(1))), "doc_id")
     return sample.select("doc_id", "toxic", "lang", hashed("text").alias("words")).toPandas().sort_values(["doc_id", "toxic"], ignore_index=True)
 
@@ -164,7 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = TRAINING
     separates its own documents best, pulled towards 0.5 where it has few.
     """
     sample = training_sample(docs, labels, usable, most)
-    texts, toxic = [np.asarray(w, np.int32) for w in sample.words], sample.toxic.to_numpy(np.float32)
+    texts, toxic = [np.asarray(w, np.int32).reshape(-1, 2) for w in sample.words], sample.toxic.to_numpy(np.float32)
     aside = np.arange(len(sample)) % 5 == 4
     trial = train([t for t, a in zip(texts, aside) if not a], toxic[~aside])
     scores = np.array([trial.score(t) for t, a in zip(texts, aside) if a])

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from docshift.session import materialize
 
-EDGES, SLACK = 24, 1.2
+EDGES, SLACK = 32, 1.2
 #: Nodes that a beam holds while building and while answering, and how many of them step at once.
-BUILD_BEAM, QUERY_BEAM, STEP = 48, 96, 4
+BUILD_BEAM, QUERY_BEAM, STEP = 64, 256, 4
 #: Vectors in a shard, and queries that one task answers, at about most.
 SHARD_VECTORS, TASK_QUERIES = 6_000, 50_000
 BATCH = 256
