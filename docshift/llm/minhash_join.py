@@ -10,10 +10,11 @@ are found as in a set join with an overlap threshold:
    their rarest ``coordinates - matches + 1`` pairs, so only that prefix is
    posted.  Values that very many texts share, such as a common passage's, are
    skipped that way.
-3. In every posting list each class is first compared with the two ends of the
+3. In every posting list each class is first compared with two members of the
    list only, which joins large groups of copies without forming all their pairs.
-4. What remains are pairs of different components in one list.  All of them are
-   compared, so no link between components is lost.
+4. What remains are pairs of different components in one list.  Each is compared,
+   so no link between components is lost, unless shingles that only one of the two
+   can have already rule it out.
 
 Pairs whose signatures agree often enough are confirmed on the full sets.
 """
@@ -109,6 +110,20 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(alike("sa", "sb")).select("a", "b")
 
 
+def own_shingles(docs: DataFrame, ids: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
+    """``(id, n, own)`` for each of ``ids``: the size of its set, and how many of its shingles no other of them has.
+
+    Ids with several rows are left out.
+    """
+    hashes = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t or "", shingle_words).view(np.int64), na_action=None), "array<long>")
+    sets = docs.select(key, text).join(ids.withColumnRenamed("id", key), key, "left_semi")
+    sets = materialize(sets.select(F.col(key).alias("id"), hashes(text).alias("s")), "members")
+    owners = sets.select("id", F.explode("s").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    own = owners.filter("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("s")).alias("n")).filter("rows = 1")
+    return sizes.join(own, "id", "left").select("id", "n", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -134,8 +149,9 @@ def near_duplicates(
         pairs = materialize(_agreeing(pairs, classes), "pairs")
         return materialize(confirmed(pairs, docs, shingle_words, percent, key, text), "links")
 
-    ends = postings.groupBy("token").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo != hi")
-    first = links(postings.join(ends, "token").select(F.col("id").alias("a"), F.explode(F.array("lo", "hi")).alias("b")))
+    # the second member differs from list to list, so a copy far from one of them is near another
+    pivots = postings.groupBy("token").agg(F.min("id").alias("lo"), F.min_by("id", F.xxhash64("id", "token")).alias("any"))
+    first = links(postings.join(pivots, "token").select(F.col("id").alias("a"), F.explode(F.array("lo", "any")).alias("b")))
     joined = components(first)
 
     # members of each list by component; those outside the list's largest component meet all others
@@ -145,9 +161,15 @@ def near_duplicates(
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "c")).alias("top"), F.count(F.lit(1)).alias("parts"))
     largest = materialize(largest.filter("parts > 1").select("token", F.col("top.c").alias("main")), "lists")
     mixed = members.join(largest, "token")
-    rest = mixed.filter("c != main").select("token", F.col("id").alias("a"), F.col("c").alias("ca"))
-    others = mixed.select("token", F.col("id").alias("b"), F.col("c").alias("cb"), "main")
-    across = rest.join(others, "token").filter("ca != cb and (cb = main or a < b)").select("a", "b")
+    own = own_shingles(docs, mixed.select("id").distinct(), shingle_words, key, text)
+    mixed = materialize(mixed.join(own, "id", "left"), "mixed")
+    side = lambda x: [F.col("id").alias(x), F.col("c").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("own").alias(f"own{x}")]
+    # a set whose own shingles are too many has no partner of any size
+    rest = mixed.filter(f"c != main and coalesce(100 * (n - own) >= {percent} * n, true)").select("token", *side("a"))
+    most = "least(na - owna, nb - ownb)"  # shingles that both can have
+    possible = f"coalesce(100 * {most} >= {percent} * (na + nb - {most}), true)"
+    across = rest.join(mixed.select("token", "main", *side("b")), "token")
+    across = across.filter(f"ca != cb and (cb = main or a < b) and {possible}").select("a", "b")
     joined = components(first.unionByName(links(across)))
 
     by_set = by_set.join(joined.withColumnRenamed("node", "id"), "id", "left")
