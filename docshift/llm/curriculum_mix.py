@@ -50,11 +50,16 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Sequence[float]], share
 def due(schedule: Column, part: Column) -> Column:
     """When, from 0 to 1, a source's demand reaches ``part`` (0 to 1) of its total."""
     total = F.aggregate(schedule, F.lit(0.0), lambda a, x: a + x)
-    state = F.struct((part * total).alias("rest"), F.lit(0.0).alias("phases"))
+    state = F.struct((part * total).alias("rest"), F.lit(0.0).alias("phases"), F.lit(False).alias("found"))
 
     def phase(a: Column, w: Column) -> Column:
-        inside = F.when(w > 0, F.least(F.lit(1.0), a["rest"] / w)).otherwise(F.when(a["rest"] > 0, 1.0).otherwise(0.0))
-        return F.struct(F.greatest(F.lit(0.0), a["rest"] - w).alias("rest"), (a["phases"] + inside).alias("phases"))
+        # phases without demand are passed over, also at the very start
+        inside = F.when(a["found"], 0.0).when(w > 0, F.least(F.lit(1.0), a["rest"] / w)).otherwise(1.0)
+        return F.struct(
+            F.greatest(F.lit(0.0), a["rest"] - w).alias("rest"),
+            (a["phases"] + inside).alias("phases"),
+            (a["found"] | (a["rest"] < w)).alias("found"),
+        )
 
     return F.aggregate(schedule, state, phase)["phases"] / F.size(schedule)
 
