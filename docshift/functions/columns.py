@@ -20,22 +20,23 @@ def java_string_hash(col: str | Column) -> Column:
     """32-bit string hash over UTF-16 code units: ``h = 31 * h + unit``, wrapped signed.
 
     This is the test-case identity the target derives from a test's unique
-    id.  The text is encoded as UTF-16BE; each 4-hex-digit group is one code
-    unit (a character outside the basic plane gives two).  The fold runs in a
-    long reduced modulo 2^32 at every step, so no overflow can occur.
+    id.  One pass over the characters; one outside the basic plane gives two
+    code units.  The fold runs in a long reduced modulo 2^32 at every step, so
+    no overflow can occur.
     """
-    hexed = F.hex(F.encode(_c(col), "UTF-16BE"))
-    units = (F.length(hexed) / 4).cast("int")
-    folded = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(units - 1, F.lit(0))),
-        F.lit(0).cast("long"),
-        lambda acc, i: F.pmod(
-            acc * 31 + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
+
+    def fold(acc: Column, char: Column) -> Column:
+        point = F.ascii(char).cast("long")  # the character's code point
+        beyond = point - 0x10000
+        high, low = F.floor(beyond / 0x400) + 0xD800, beyond % 0x400 + 0xDC00
+        return F.pmod(
+            F.when(char == "", acc).when(point < 0x10000, acc * 31 + point).otherwise((acc * 31 + high) * 31 + low),
             F.lit(_TWO_32),
-        ),
-    )
+        )
+
+    folded = F.aggregate(F.split(_c(col), ""), F.lit(0).cast("long"), fold)
     signed = F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
-    return F.when(_c(col).isNull(), F.lit(None)).when(units == 0, F.lit(0)).otherwise(signed).cast("int")
+    return F.when(_c(col).isNull(), F.lit(None)).otherwise(signed).cast("int")
 
 
 def url_safe_base64(col: str | Column) -> Column:

@@ -9,6 +9,8 @@ with the same deterministic numbering, so each table can be produced alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,14 +118,27 @@ def server_settings(spark: SparkSession, source_dir: str) -> DataFrame:
     return _settings_table(spark, source_dir, "server_settings", "server_settings")
 
 
+def _rows_of(spark: SparkSession, source_dir: str, tables: list[str], collection: str) -> DataFrame:
+    """Rows of several target tables as ``(target_table, row)``, each row as a JSON document."""
+    rows = [
+        _settings_table(spark, source_dir, t, collection).select(
+            F.lit(t).alias("target_table"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
+        )
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def login_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``saml_provider_details``: one row per SAML identity provider (OAuth rows come with the full run)."""
-    return _settings_table(spark, source_dir, "saml_provider_details", "server_settings")
+    """GitHub OAuth registrations and scopes and SAML identity providers, as rows of their target tables."""
+    tables = ["oauth_registration", "oauth_registration_scope", "saml_provider_details"]
+    return _rows_of(spark, source_dir, tables, "server_settings")
 
 
 def directory_configs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``ldap_config``: the LDAP login configuration (AD and sync attributes come with the full run)."""
-    return _settings_table(spark, source_dir, "ldap_config", "auth_config")
+    """LDAP and Active Directory configurations and sync attributes, as rows of their target tables."""
+    tables = ["ldap_config", "active_directory_config", "ldap_synchronization_attributes"]
+    return _rows_of(spark, source_dir, tables, "auth_config")
 
 
 # ---- launches ---------------------------------------------------------------

@@ -65,15 +65,19 @@ def unpivot_counters(
     defects = F.flatten(
         F.transform(
             F.map_entries(stats["issueCounter"]),
-            lambda g: F.transform(
-                F.map_entries(g["value"]),
-                lambda e: F.struct(
-                    F.lit("defect").alias("kind"),
-                    F.concat(
-                        F.lit(defect_prefix), _lookup(groups, g["key"]), F.lit("$"), F.lower(e["key"])
-                    ).alias("field"),
-                    e["value"].alias("count"),
-                ),
+            # a group without counters gives no rows and leaves the other groups alone
+            lambda g: F.coalesce(
+                F.transform(
+                    F.map_entries(g["value"]),
+                    lambda e: F.struct(
+                        F.lit("defect").alias("kind"),
+                        F.concat(
+                            F.lit(defect_prefix), _lookup(groups, g["key"]), F.lit("$"), F.lower(e["key"])
+                        ).alias("field"),
+                        e["value"].alias("count"),
+                    ),
+                ).cast(entry_type),
+                F.array().cast(entry_type),
             ),
         )
     )

@@ -15,10 +15,10 @@ DEFAULT_PUBLIC_ROOT = "/data/storage"
 
 
 def safe_file_name(name: Column) -> Column:
-    """False for a NULL name, an absolute one, or one with a ``..`` segment."""
+    """False for a NULL name, an absolute one, one that names a folder (or nothing), or one with a ``..`` segment."""
     segments = F.split(name, r"[/\\]")
     return F.coalesce(
-        ~name.startswith("/") & ~name.startswith("\\") & ~F.array_contains(segments, ".."), F.lit(False)
+        (name != "") & ~name.endswith("/") & ~name.startswith("/") & ~name.startswith("\\") & ~F.array_contains(segments, ".."), F.lit(False)
     )
 
 
@@ -36,7 +36,7 @@ def attachment_path(project_id: Column, uploaded: Column, log_uuid: Column, file
 
 def thumbnail_of(path: Column) -> Column:
     """The path with its last segment prefixed ``thumbnail-``."""
-    return F.regexp_replace(path, r"([^/]+)$", "thumbnail-$1")
+    return F.regexp_replace(path, r"(^|/)([^/]*)$", "$1thumbnail-$2")
 
 
 def is_image(content_type: Column) -> Column:

@@ -206,6 +206,7 @@ def _log_sql() -> dict[str, str]:
     att AS (SELECT row_number() OVER (ORDER BY _id) AS att_id, _id AS log_uuid, blob_id, project_id, content_type,
                    file_name, upload_date, md5(_id) AS h,
                    coalesce(NOT starts_with(file_name, '/') AND NOT starts_with(file_name, '\\')
+                            AND file_name <> '' AND NOT ends_with(file_name, '/')
                             AND NOT list_contains(string_split_regex(file_name, '[/\\\\]'), '..'), false) AS safe
             FROM kept WHERE project_id IS NOT NULL),
     plan AS (SELECT log_uuid, blob_id, content_type, safe,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,17 +19,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder the cluster names for checkpoints.
 
     The folder comes from the session (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``).  It must be visible to every executor, so this
-    function never invents a machine-local temporary one: when neither is
-    set it uses a sub-folder of the session's warehouse directory
-    (``spark.sql.warehouse.dir``), the storage the cluster already shares for
-    tables.
+    ``setCheckpointDir``).  It must be visible to every executor, so on a
+    cluster it has to be set.  A session whose executors run inside the
+    driver's process may leave it out and gets a sub-folder of its warehouse
+    directory (``spark.sql.warehouse.dir``).
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/docshift-checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

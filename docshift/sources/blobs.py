@@ -81,9 +81,18 @@ def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
                     out["md5"].append(None)
                     out["error"].append(error or "no_content")
                     continue
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(target) as stream:
-                    stream.write(data)
+                try:
+                    if ".." in path.split("/"):
+                        raise ValueError("the path leaves the store")
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    with filesystem.open_output_stream(target) as stream:
+                        stream.write(data)
+                except (OSError, ValueError) as exc:  # one file that cannot be stored stops no others
+                    out["stored"].append(None)
+                    out["bytes"].append(None)
+                    out["md5"].append(None)
+                    out["error"].append(type(exc).__name__)
+                    continue
                 out["stored"].append(target)
                 out["bytes"].append(len(data))
                 out["md5"].append(_hashlib.md5(data).hexdigest())

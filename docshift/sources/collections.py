@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docshift.schemas import COLLECTIONS
 
@@ -13,11 +15,57 @@ def collection_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(source_dir, f"{name}.{fmt}")
 
 
+#: Extended JSON wraps values that JSON has no type for; each wrapper gives way to its value.
+_WRAPPERS = [
+    (r'\{\s*"\$numberLong"\s*:\s*"(-?\d+)"\s*\}', "$1"),
+    (r'\{\s*"\$number(?:Int|Double|Decimal)"\s*:\s*"([^"]*)"\s*\}', "$1"),
+    (r'\{\s*"\$date"\s*:\s*("[^"]*"|-?\d+)\s*\}', "$1"),
+    (r'\{\s*"\$oid"\s*:\s*("[^"]*")\s*\}', "$1"),
+    (r'\{\s*"\$binary"\s*:\s*\{\s*"base64"\s*:\s*("[^"]*")[^{}]*\}\s*\}', "$1"),
+]
+
+
+def _with_text_times(kind: T.DataType) -> T.DataType:
+    """The same type with every timestamp read as text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_text_times(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_text_times(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(kind.keyType, _with_text_times(kind.valueType))
+    return T.StringType() if isinstance(kind, T.TimestampType) else kind
+
+
+def _timed(value: Column, kind: T.DataType) -> Column:
+    """``value`` with its text timestamps (ISO 8601, or milliseconds since 1970) turned into instants."""
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*[_timed(value[f.name], f.dataType).alias(f.name) for f in kind])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: _timed(v, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, v: _timed(v, kind.valueType))
+    if not isinstance(kind, T.TimestampType):
+        return value
+    instant = F.coalesce(F.timestamp_millis(value.try_cast("long")), value.try_cast("timestamp"))
+    unreadable = F.raise_error(F.concat(F.lit("unreadable date: "), value)).cast("timestamp")
+    return F.when(value.isNull() | instant.isNotNull(), instant).otherwise(unreadable)
+
+
+def parse_documents(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Documents of JSON lines (column ``value``); an unreadable date is an error, not a null."""
+    plain = F.col("value")
+    for wrapper, value in _WRAPPERS:
+        plain = F.regexp_replace(plain, wrapper, value)
+    parsed = lines.filter(F.trim("value") != "").select(F.from_json(plain, _with_text_times(schema)).alias("d"))
+    return parsed.select(*[_timed(F.col("d")[f.name], f.dataType).alias(f.name) for f in schema])
+
+
 def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """All documents of a collection, read with its declared schema.
 
     ``fmt`` is ``parquet`` (one file or folder per collection) or ``json``
-    (JSON lines).  The schema is never inferred, so absent fields read as
+    (JSON lines, plain or in MongoDB's extended form).  The schema is never inferred, so absent fields read as
     NULL and Catalyst can prune nested columns at the scan.
     """
     schema = COLLECTIONS[name]
@@ -26,7 +74,7 @@ def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str =
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
-        return reader.json(path)
+        return parse_documents(spark.read.text(path), schema)
     raise ValueError(f"unsupported format {fmt}")
 
 

@@ -138,7 +138,8 @@ def test_full_run_loads_settings_with_one_integration_id_space(spark, data_dir,
     export = tmp_path / "export"
     export.mkdir()
     odd = os.path.join(data_dir, "odd")
-    for name in os.listdir(odd):
+    written_below = {"oauth_access_token.parquet", "server_settings.parquet", "auth_config.parquet"}
+    for name in set(os.listdir(odd)) - written_below:
         os.symlink(os.path.join(odd, name), export / name)
     members = spark.read.parquet(os.path.join(odd, "members.parquet")).select("_id").limit(1).first()[0]
     _frame(spark, "oauth_access_token", [("t1", b"\x01", "a", members, "ui", None, None),
@@ -163,12 +164,13 @@ def test_full_run_loads_settings_with_one_integration_id_space(spark, data_dir,
     assert integration.filter("name not in ('email server', 'ad')").agg({"id": "min"}).first()[0] in (None, 3)
 
 
-def test_settings_jobs_name_the_missing_collection(spark, data_dir):
+def test_settings_jobs_name_the_missing_collection(spark, data_dir, tmp_path):
     import os
 
     import pytest
 
     from docshift import jobs
 
+    os.symlink(os.path.join(data_dir, "sf0.001", "members.parquet"), tmp_path / "members.parquet")
     with pytest.raises(ValueError, match="oauth_access_token"):
-        jobs.migrate_tokens(spark, os.path.join(data_dir, "sf0.001"))
+        jobs.migrate_tokens(spark, str(tmp_path))
