@@ -130,6 +130,8 @@ def build_index(vectors: DataFrame, key: str, column: str, copies: int) -> DataF
         return shard.assign(node=range(len(shard)), start=start, edges=list(edges))
 
     schema = "dim int, shard long, vector array<double>, ids array<long>, node int, start int, edges array<int>"
+    # a number given here keeps adaptive execution from merging shards, small in bytes but long to build, into one task
+    dealt = dealt.repartition(2 * shards, "dim", "shard")
     return materialize(dealt.groupBy("dim", "shard").applyInPandas(graph, schema), "graphs")
 
 
@@ -141,7 +143,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     blocks = max(1, -(-queries.count() // TASK_QUERIES))
     asked = queries.select("query", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
-    shards = index.select(F.col("dim").alias("d"), F.col("shard").alias("s")).distinct()
+    shards = materialize(index.select(F.col("dim").alias("d"), F.col("shard").alias("s")).distinct(), "shards")
+    tasks = 2 * blocks * max(1, shards.count())
     asked = asked.join(shards, F.col("dim") == F.col("d")).select("query", "vector", "dim", F.col("s").alias("shard"), "block")
     graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
@@ -160,7 +163,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 out += [(asked["query"].iloc[at + i], graph.ids[found[i, j]], score[i, j]) for j in row if found[i, j] >= 0]
         return pd.DataFrame(out, columns=["query", "ids", "score"])
 
-    groups = graphs.groupBy("dim", "shard", "block").cogroup(asked.groupBy("dim", "shard", "block"))
+    sides = [side.repartition(tasks, "dim", "shard", "block").groupBy("dim", "shard", "block") for side in (graphs, asked)]
+    groups = sides[0].cogroup(sides[1])
     return groups.applyInPandas(answer, "query long, ids array<long>, score double")
 
 
