@@ -12,9 +12,10 @@ are found as in a set join with an overlap threshold:
    skipped that way.
 3. In every posting list each class is first compared with two members of the
    list only, which joins large groups of copies without forming all their pairs.
-4. What remains are pairs of different components in one list.  Each is compared,
-   so no link between components is lost, unless shingles that only one of the two
-   can have already rule it out.
+4. What remains are links between different components in one list.  Its members are
+   described by their difference from the list's largest component and joined on
+   these differences, again by prefix, so no link is lost and a text that is nearly
+   like thousands of copies is not compared with each of them.
 
 Pairs whose signatures agree often enough are confirmed on the full sets.
 """
@@ -110,18 +111,44 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(alike("sa", "sb")).select("a", "b")
 
 
-def own_shingles(docs: DataFrame, ids: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
-    """``(id, n, own)`` for each of ``ids``: the size of its set, and how many of its shingles no other of them has.
+def pairs_around_centres(met: DataFrame, docs: DataFrame, shingle_words: int, percent: int, key: str, text: str) -> DataFrame:
+    """Pairs ``(a, b)`` that can hold every link between different components around one centre.
 
-    Ids with several rows are left out.
+    ``met`` has ``main`` (an id, the centre), ``id`` and ``c``, the component that ``id`` is known to
+    belong to.  A set is described by its difference from the centre's set: what only one of the two
+    has.  Sets of ``n`` shingles with ``d`` of difference are similar enough if and only if their
+    differences share ``(wa + wb) / 2`` elements or more, where ``w = d - n * (100 - percent) / (100 +
+    percent)``.  Where that sum is not positive, both are linked to the set with the least ``w``, so
+    one pair for each will do.  All others share an element early enough in their differences, rarest
+    first, to leave room for the rest.  Copies differ from their centre in little, so a large group
+    of them costs no more than those few elements.
     """
     hashes = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t or "", shingle_words).view(np.int64), na_action=None), "array<long>")
-    sets = docs.select(key, text).join(ids.withColumnRenamed("id", key), key, "left_semi")
-    sets = materialize(sets.select(F.col(key).alias("id"), hashes(text).alias("s")), "members")
-    owners = sets.select("id", F.explode("s").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
-    own = owners.filter("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("s")).alias("n")).filter("rows = 1")
-    return sizes.join(own, "id", "left").select("id", "n", F.coalesce("own", F.lit(0)).alias("own"))
+    wanted = met.select(F.explode(F.array("main", "id")).alias(key)).distinct()
+    sets = docs.select(key, text).join(wanted, key, "left_semi").select(F.col(key).alias("id"), hashes(text).alias("s"))
+    sets = materialize(sets, "members")
+    centres = sets.dropDuplicates(["id"]).select(F.col("id").alias("main"), F.col("s").alias("centre"))
+    apart = F.concat(F.array_except("s", "centre"), F.array_except("centre", "s"))
+    unit = 100 + percent  # w is counted in parts of this size, as a whole number
+    away = met.join(sets, "id").join(centres, "main").select("main", "id", "c", F.size("s").alias("n"), F.xxhash64("s").alias("row"), apart.alias("d"))
+    away = materialize(away.withColumn("w", unit * F.size("d") - (100 - percent) * F.col("n")), "differences")
+    outside = F.when(F.col("c") != F.col("main"), F.col("w"))
+    least = away.groupBy("main").agg(F.min(F.struct("w", "id")).alias("nearest"), F.min(outside).alias("outer"))
+    least = materialize(least.select("main", "nearest", "outer"), "nearest")
+    close = away.join(least, "main").filter("w + nearest.w <= 0").select(F.col("id").alias("a"), F.col("nearest.id").alias("b"))
+
+    posted = away.select("main", "id", "c", "row", "w", F.explode("d").alias("e"))
+    shared = posted.groupBy("main", "e").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ordered = posted.join(shared, ["main", "e"]).groupBy("main", "id", "c", "row", "w").agg(F.array_sort(F.collect_list(F.struct("n", "e"))).alias("t"))
+    placed = ordered.select("main", "id", "c", "w", F.size("t").alias("size"), F.posexplode("t").alias("at", "t"))
+    placed = placed.select("main", "id", "c", "w", "t.e", (F.col("size") - F.col("at")).alias("room")).join(least, "main")
+    # one of the two lies outside the centre's component
+    enough = f"{2 * unit} * room >= w + if(c = main, outer, nearest.w)"
+    placed = materialize(placed.filter(enough).select("main", "id", "c", "w", "e", "room"), "placed")
+    side = lambda x: ["main", "e", *[F.col(k).alias(k + x) for k in ("id", "c", "w", "room")]]
+    far = placed.filter("c != main").select(*side("a")).join(placed.select(*side("b")), ["main", "e"])
+    far = far.filter(f"ca != cb and (cb = main or ida < idb) and {2 * unit} * least(rooma, roomb) >= wa + wb")
+    return close.unionByName(far.select(F.col("ida").alias("a"), F.col("idb").alias("b"))).distinct()
 
 
 def near_duplicates(
@@ -154,22 +181,14 @@ def near_duplicates(
     first = links(postings.join(pivots, "token").select(F.col("id").alias("a"), F.explode(F.array("lo", "any")).alias("b")))
     joined = components(first)
 
-    # members of each list by component; those outside the list's largest component meet all others
+    # members of each list by component; the list's largest component is the centre of the rest
     members = postings.join(joined.withColumnRenamed("node", "id"), "id", "left")
     members = materialize(members.select("token", "id", F.coalesce("component", "id").alias("c")), "members")
     sizes = members.groupBy("token", "c").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "c")).alias("top"), F.count(F.lit(1)).alias("parts"))
     largest = materialize(largest.filter("parts > 1").select("token", F.col("top.c").alias("main")), "lists")
-    mixed = members.join(largest, "token")
-    own = own_shingles(docs, mixed.select("id").distinct(), shingle_words, key, text)
-    mixed = materialize(mixed.join(own, "id", "left"), "mixed")
-    side = lambda x: [F.col("id").alias(x), F.col("c").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("own").alias(f"own{x}")]
-    # a set whose own shingles are too many has no partner of any size
-    rest = mixed.filter(f"c != main and coalesce(100 * (n - own) >= {percent} * n, true)").select("token", *side("a"))
-    most = "least(na - owna, nb - ownb)"  # shingles that both can have
-    possible = f"coalesce(100 * {most} >= {percent} * (na + nb - {most}), true)"
-    across = rest.join(mixed.select("token", "main", *side("b")), "token")
-    across = across.filter(f"ca != cb and (cb = main or a < b) and {possible}").select("a", "b")
+    met = materialize(members.join(largest, "token").select("main", "id", "c").distinct(), "met")
+    across = pairs_around_centres(met, docs, shingle_words, percent, key, text)
     joined = components(first.unionByName(links(across)))
 
     by_set = by_set.join(joined.withColumnRenamed("node", "id"), "id", "left")
