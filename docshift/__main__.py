@@ -1,6 +1,7 @@
 """Command-line runner: ``python -m docshift`` (or ``spark-submit`` of this module's file).
 
   full   SOURCE TARGET [--store DIR]   run every job, writing each table under TARGET
+         [--since DATE] [--KIND-since DATE]   retention cutoffs: for all, or for users, launches, items, logs, attachments
   table  NAME SOURCE OUT               write one published table (see ``docshift.jobs``) to OUT
   list                                 print the published table names
 
@@ -14,8 +15,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import fields
+from datetime import date
 
 from docshift import jobs
+from docshift.plans.context import Cutoffs
 
 # Published tables: every public function of ``jobs`` taking (spark, source_dir).
 TABLES = {
@@ -25,19 +29,38 @@ TABLES = {
 }
 
 
-def main(argv: list[str] | None = None) -> int:
+def _date(value: str) -> str:
+    return date.fromisoformat(value).isoformat()
+
+
+def cutoffs(args: argparse.Namespace) -> Cutoffs:
+    """Retention cutoffs from ``--since`` and the options for single kinds, which come first."""
+    given = {f.name: getattr(args, f"{f.name}_since") or args.since for f in fields(Cutoffs)}
+    if not args.logs_since:
+        given["logs"] = None  # logs follow launches
+    return Cutoffs(**{kind: value for kind, value in given.items() if value})
+
+
+def argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docshift")
     sub = parser.add_subparsers(dest="command", required=True)
     full = sub.add_parser("full", help="run every job into a target folder")
     full.add_argument("source")
     full.add_argument("target")
     full.add_argument("--store", help="root of the file store for relocated attachments and avatars")
+    full.add_argument("--since", type=_date, metavar="DATE", help="leave out what is older (UTC, YYYY-MM-DD)")
+    for field in fields(Cutoffs):
+        full.add_argument(f"--{field.name}-since", type=_date, metavar="DATE", help=f"cutoff for {field.name} alone")
     one = sub.add_parser("table", help="write one published table")
     one.add_argument("name", choices=sorted(TABLES))
     one.add_argument("source")
     one.add_argument("out")
     sub.add_parser("list", help="list published tables")
-    args = parser.parse_args(argv)
+    return parser
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = argument_parser().parse_args(argv)
 
     if args.command == "list":
         for name in sorted(TABLES):
@@ -55,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
         from docshift.plans.migration import run_migration
 
         store = args.store or f"{args.target.rstrip('/')}/_files"
-        counts = run_migration(Migration(spark, args.source), args.target, store)
+        counts = run_migration(Migration(spark, args.source, cutoffs(args)), args.target, store)
         for row in counts.orderBy("table").collect():
             print(f"{row['table']}\t{row['rows']}")
     else:

@@ -38,12 +38,12 @@ def _null_right(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return left.select("*", *extra)
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> list | None:
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> list:
     """Values of ``key`` holding more than ``hot_rows`` rows of ``df``, estimated from a sample.
 
-    Only the key column is read; counts are combined map-side.  Returns
-    None when more keys than the configured limit qualify (the caller then
-    leaves the skew to adaptive execution), so the list is always small.
+    Only the key column is read; counts are combined map-side.  When more keys
+    than the configured limit qualify, the hottest are returned, so the list is
+    always small and the worst skew is always split off.
     The estimate only routes rows; it never changes a result.
     """
     hot_rows = hot_rows or int(_conf(df, HOT_ROWS_CONF, DEFAULT_HOT_ROWS))
@@ -53,9 +53,8 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> list | Non
     if fraction < 1.0:
         keys = keys.sample(fraction=fraction, seed=17)
     threshold = max(1, int(hot_rows * min(fraction, 1.0)))
-    found = keys.groupBy(key).count().filter(F.col("count") > threshold).select(key).limit(max_hot + 1).collect()
-    if len(found) > max_hot:
-        return None
+    found = keys.groupBy(key).count().filter(F.col("count") > threshold)
+    found = found.orderBy(F.desc("count"), key).select(key).limit(max_hot).collect()
     return [r[0] for r in found]
 
 
@@ -150,7 +149,7 @@ def resolve_required(
 ) -> tuple[DataFrame, DataFrame]:
     """Reference -> ids; a miss drops the row.  Returns ``(kept, orphans)``."""
     m = rename_map(id_map, map_key, ref, cols)
-    hot = hot_keys(df.filter(F.col(ref).isNotNull()), ref) or []
+    hot = hot_keys(df.filter(F.col(ref).isNotNull()), ref)
     return skew_join(df, m, [ref], "inner", hot=hot), skew_join(df, m.select(ref), [ref], "left_anti", hot=hot)
 
 
