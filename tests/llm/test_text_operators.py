@@ -110,6 +110,26 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id for r in left.collect()} == {i for i, g in group.items() if g == i}
 
 
+def test_texts_nearly_like_many_copies_equal_brute_force(spark):
+    """Copies of one text with few changes, and others with so many that some are linked and some just miss."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(90):
+        changed = set(rng.sample(range(80), rng.choice([1, 2, 3]) if i < 50 else rng.choice([5, 6, 7, 8, 9])))
+        texts.append(" ".join(f"x{rng.randrange(40)}" if at in changed else w for at, w in enumerate(base)))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 41
+    found = minhash_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_plain_identifiers_equal_the_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
