@@ -103,15 +103,20 @@ _DISGUISED = re.compile(
     re.IGNORECASE,
 )
 _WORD = re.compile(r"\w+")
-_BRACKETED = re.compile(r"[\[({<] ?(?:at|@|dot|\.|arobase|arroba|punkt|point|punto)\b", re.IGNORECASE)
+# these two are searched in lower case
+_BRACKETED = re.compile(r"[\[({<] ?(?:dot|(?:at|@|\.|arobase|arroba|punkt|point|punto) ?[\])}>])")
+_PLUS = re.compile(rf"plus (?:[0-9]|{_NUMBER_WORD})")
+
+
+def _lower(text: str) -> str:
+    """Lower case as patterns that ignore case see it: to them these letters equal ASCII ones."""
+    return text.lower() if text.isascii() else text.replace("ſ", "s").replace("ı", "i").replace("İ", "i").lower()
 
 
 def maybe_disguised(text: str) -> bool:
-    """A quick test that most texts fail: a written-out sign, or enough spelled digits in a row."""
-    if _BRACKETED.search(text):
-        return True
-    low = text.lower()
-    if " dot " in low:
+    """A quick test that most texts fail, but none with a disguise: a written-out sign, or enough spelled digits in a row."""
+    low = _lower(text)
+    if " dot " in low or _BRACKETED.search(low) or _PLUS.search(low):
         return True
     digits = bytes(map(SPELLED_DIGITS.__contains__, low.replace("-", " ").split(" ")))
     return b"\1" * (LEAST_SPELLED - 2) in digits  # the first and the last may touch punctuation
@@ -131,7 +136,7 @@ class NormalForm:
                 last = m.start()
                 for w in _WORD.finditer(looks, *m.span()):
                     self._add(parts, looks[last : w.start()], last, w.start(), True)
-                    self._add(parts, SPELLED_DIGITS[w[0].lower()], *w.span(), False)
+                    self._add(parts, SPELLED_DIGITS[_lower(w[0])], *w.span(), False)
                     last = w.end()
             else:
                 self._add(parts, {"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], *m.span(), False)

@@ -147,6 +147,9 @@ def test_plain_identifiers_equal_the_patterns():
         ("mail jo.doe [at] mail dot example dot com now", "mail <EMAIL> now"),
         ("јое@exаmple.com", "<EMAIL>"),
         ("call plus four nine three zero one two three four five six seven please", "call <PHONE> please"),
+        ("write to john[@]example[.]com", "write to <EMAIL>"),
+        ("host 10[.]0[.]0[.]1 is down", "host <IP> is down"),
+        ("call plus 49 301 2345678 please", "call <PHONE> please"),
         ("card 4111 1111 1111 1111, host 10.0.0.1", "card <CARD>, host <IP>"),
         ("he sat at noon. Then one two three dots (at least)", "he sat at noon. Then one two three dots (at least)"),
     ],
@@ -157,6 +160,25 @@ def test_disguised_identifiers_are_redacted_in_place(spark, text, redacted):
     assert (rows[1].text, rows[1].n_chars, rows[2].text) == (redacted, len(redacted), None)
 
 
+def test_quick_test_passes_every_disguise():
+    rng = random.Random(5)
+    parts = ["[", "]", "(", " )", "< ", ">", "@", ".", "at", "AT", "dot", "Dot", "punKt", "arroba", " ", " ", "-", "plus ", "7", "one", "ſix", "FİVE", "zéro", "x", "\n"]
+    hits = 0
+    for _ in range(30_000):
+        t = "".join(rng.choice(parts) for _ in range(12))
+        if pii_spans._DISGUISED.search(t):
+            hits += 1
+            assert pii_spans.maybe_disguised(t), t
+            pii_spans.NormalForm(t)
+    for _ in range(3000):  # spelled digits in a row
+        t = rng.choice(["", "(", "x "]) + "".join(rng.choice(["one", "ſix", "FİVE", "zéro", "Neuf"]) + rng.choice("  -") for _ in range(5)) + rng.choice(["", ".", "x"])
+        if pii_spans._DISGUISED.search(t):
+            hits += 1
+            assert pii_spans.maybe_disguised(t), t
+            pii_spans.NormalForm(t)
+    assert hits > 5000
+
+
 def test_packed_ids_of_every_width():
     for width in range(1, 33):
         ids = np.random.default_rng(width).integers(0, 2**width, 1003, dtype=np.uint64).astype(np.uint32)
