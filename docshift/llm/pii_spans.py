@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -159,17 +160,18 @@ class NormalForm:
 
 
 def all_identifiers(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain identifiers, and those that only the normal form shows and that overlap none of the plain ones."""
+    """Plain identifiers, and those of the normal form that no plain one covers: a plain one may be a fragment of them."""
     plain = identifiers(text)
     form = NormalForm(text)
     if form.text == text:
         return plain, []
     taken = sorted((a, b) for _, a, b in plain)
+    reach = list(accumulate((b for _, b in taken), max))  # the furthest end of the spans up to each one
     hidden: list[Span] = []
     for kind, start, end in identifiers(form.text):
         a, b = form.source_span(start, end)
-        i = bisect_right(taken, (b,)) - 1
-        if i < 0 or taken[i][1] <= a:
+        i = bisect_right(taken, (a, len(text))) - 1
+        if i < 0 or reach[i] < b:
             hidden.append((kind, a, b))
     return plain, hidden
 

@@ -150,6 +150,8 @@ def test_plain_identifiers_equal_the_patterns():
         ("write to john[@]example[.]com", "write to <EMAIL>"),
         ("host 10[.]0[.]0[.]1 is down", "host <IP> is down"),
         ("call plus 49 301 2345678 please", "call <PHONE> please"),
+        ("mail jоe@example.com or john [dot] smith@example.com", "mail <EMAIL> or <EMAIL>"),
+        ("mail joe@mail.example [dot] com, not jim@example.com", "mail <EMAIL>, not <EMAIL>"),
         ("card 4111 1111 1111 1111, host 10.0.0.1", "card <CARD>, host <IP>"),
         ("he sat at noon. Then one two three dots (at least)", "he sat at noon. Then one two three dots (at least)"),
     ],
@@ -160,6 +162,11 @@ def test_disguised_identifiers_are_redacted_in_place(spark, text, redacted):
     assert (rows[1].text, rows[1].n_chars, rows[2].text) == (redacted, len(redacted), None)
 
 
+def test_plain_fragments_do_not_hide_the_whole():
+    text = "јim@example.com joe@example.com"  # made up; the first letter is Cyrillic
+    assert pii_spans.all_identifiers(text) == ([("email", 1, 15), ("email", 16, 31)], [("email", 0, 15)])
+
+
 def test_quick_test_passes_every_disguise():
     rng = random.Random(5)
     parts = ["[", "]", "(", " )", "< ", ">", "@", ".", "at", "AT", "dot", "Dot", "punKt", "arroba", " ", " ", "-", "plus ", "7", "one", "ſix", "FİVE", "zéro", "x", "\n"]
