@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docshift.llm import byte_bpe, curriculum_mix, host_quality, minhash_join, pii_spans, queries
 
+#: Columns that give the training order; files alone lose it when they are read again.
+ORDER = ("position", "doc_id")
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -24,12 +27,13 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source as often as its target asks and put documents in training order."""
-    return curriculum_mix.mixed_documents(docs, queries.SCHEDULES)
+    return curriculum_mix.mixed_documents(docs, queries.SCHEDULES, position="position")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text as token ids."""
-    return byte_bpe.encode_documents(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Encode every text as token ids, in training order."""
+    # sorted before encoding: a sort samples its input first, and would encode everything twice
+    return byte_bpe.encode_documents(docs.orderBy(*ORDER), queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"), keep=("doc_id", "position"))
 
 
 STAGES = [
@@ -42,11 +46,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written as Parquet and read again."""
+    """Apply all stages to the documents table; each result is written as Parquet and read again.
+
+    Returns the encoded documents in training order.
+    """
     docs = queries.table(spark, sf_dir, "documents")
     folder = queries.output_folder(spark, "corpus")
     for name, stage in STAGES:
         found = stage(spark, docs, sf_dir)
         found.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(found.schema).parquet(f"{folder}/{name}")
-    return docs
+    return docs.orderBy(*ORDER)

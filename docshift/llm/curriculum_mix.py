@@ -125,9 +125,21 @@ def mix_report(docs: DataFrame, schedules: Sequence[Sequence[float]], key: str =
     return rows.orderBy(F.col("position").asc_nulls_last(), key)
 
 
-def mixed_documents(docs: DataFrame, schedules: Sequence[Sequence[float]], key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
-    """The documents as training reads them: range-sorted by position, each as often as it is taken."""
+def mixed_documents(
+    docs: DataFrame,
+    schedules: Sequence[Sequence[float]],
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    position: str | None = None,
+    **options,
+) -> DataFrame:
+    """The documents as training reads them: range-sorted by position, each as often as it is taken.
+
+    Files that are read again may come in another order; a column named ``position`` keeps it.
+    """
     placed = placements(docs, schedules, key=key, source=source, text=text, **options)
     placed = placed.select(F.col(key).alias("__key"), F.col("text_hash").alias("__hash"), F.explode("positions").alias("__position"))
     same = F.col(key).eqNullSafe(F.col("__key")) & (_text_hash(source, text) == F.col("__hash"))
-    return docs.join(placed, same).orderBy("__position", "__key", "__hash").select(*[docs[c] for c in docs.columns])
+    order = [F.col("__position").alias(position)] if position else []
+    return docs.join(placed, same).orderBy("__position", "__key", "__hash").select(*[docs[c] for c in docs.columns], *order)

@@ -8,9 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from docshift.llm import byte_bpe, curriculum_mix, host_quality, minhash_join, packed_tokens, pii_spans, toxicity_cnn
+from docshift.session import session_settings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, n string"
 WORDS = "the ring a bell of tin and rain über naïve 漢字 🙂 don't it's x1 22".split()
@@ -219,6 +222,21 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns
 
 
+def test_training_order_survives_encoding(spark, tmp_path):
+    rng = random.Random(6)
+    rows = [(i, made_up_text(rng, 400 if i % 3 == 0 else 5), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    in_files = lambda name: [i for f in sorted((tmp_path / name).glob("part-*")) for i in pq.read_table(f)["doc_id"].to_pylist()]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):  # several files of unequal size
+        corpus_pipeline.mixed_documents(spark, docs, "").write.parquet(str(tmp_path / "mix"))
+        mixed = spark.read.parquet(str(tmp_path / "mix"))
+        assert [r.doc_id for r in mixed.select("doc_id").collect()] != in_files("mix")
+        corpus_pipeline.encoded_documents(spark, mixed, "").write.parquet(str(tmp_path / "ids"))
+    assert in_files("ids") == in_files("mix")
+    encoded = spark.read.parquet(str(tmp_path / "ids")).orderBy(*corpus_pipeline.ORDER)
+    assert [r.doc_id for r in encoded.collect()] == in_files("mix")
+
+
 def test_classifier_on_texts_it_has_not_seen():
     rng = random.Random(3)  # made-up words stand for insults
     def sample(n):
