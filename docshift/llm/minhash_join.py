@@ -203,9 +203,14 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of every group of near duplicates left, all columns unchanged.
 
-    Of rows that repeat an id one stays; rows without an id stay unless they copy another document.
+    The one with the smallest id stays; rows without an id stay only where no other row of the group
+    has one.  Rows equal in id and text count as one document, different texts of one id as several.
     """
-    verdicts = near_duplicates(docs, shingle_words, percent, key, text)
-    kept = materialize(verdicts.filter("kept").select(F.col(key).alias("__kept_id")).distinct(), "kept")
-    known = docs.join(kept, F.col(key) == F.col("__kept_id"), "left_semi").dropDuplicates([key])
-    return known.unionByName(docs.filter(F.col(key).isNull()))
+    loose = materialize(docs.filter(F.col(key).isNull()).dropDuplicates([text]), "loose")  # few or none, as a rule
+    rows = docs.filter(F.col(key).isNotNull()).unionByName(loose)
+    rows = rows.withColumn("__row", F.xxhash64(key, F.lit(0), text))
+    groups = near_duplicates(rows, shingle_words, percent, "__row", text).select("__row", "component_id").dropDuplicates(["__row"])
+    first = F.min(F.struct(F.col(key).isNull().alias("loose"), F.col(key).alias("id"), "__row"))
+    kept = rows.select(key, "__row").join(groups, "__row").groupBy("component_id").agg(first.alias("first"))
+    kept = materialize(kept.select(F.col("first.__row").alias("__kept")), "kept")
+    return rows.join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

@@ -113,6 +113,16 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id for r in left.collect()} == {i for i, g in group.items() if g == i}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(7)
+    a, b, c, d = (made_up_text(rng, 60) for _ in range(4))
+    left = [(1, a), (None, b), (7, c), (7, d), (9, None), (10, None)]
+    copies = [(None, a), (None, a + "end"), (None, b), (None, b), (7, d), (8, c), (7, a)]
+    docs = spark.createDataFrame(copies + left, "doc_id long, text string")
+    found = minhash_join.without_near_duplicates(docs, shingle_words=2).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(left, key=str)
+
+
 def test_texts_nearly_like_many_copies_equal_brute_force(spark):
     """Copies of one text with few changes, and others with so many that some are linked and some just miss."""
     rng = random.Random(8)
