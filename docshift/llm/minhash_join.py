@@ -22,6 +22,8 @@ Pairs whose signatures agree often enough are confirmed on the full sets.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -32,15 +34,29 @@ from docshift.llm.components import components
 from docshift.llm.words import shingle_set
 from docshift.session import materialize
 
-#: Coordinates of a signature and the least number that must agree.  Sets of similarity 0.8 agree in
-#: 38.4 of 48 on average, and in fewer than 27 with a probability of about 1 in 20,000.
-COORDINATES, MATCHES = 48, 27
+#: Coordinates of a signature, and the most that may be missed of the pairs that are just similar enough.
+COORDINATES, MISSED = 48, 1 / 20_000
 
 _rng = np.random.default_rng(20_240_229)
 _FACTORS = (_rng.integers(0, 2**32, COORDINATES, dtype=np.uint32) | np.uint32(1))[:, None]
 _SHIFTS = _rng.integers(0, 2**32, COORDINATES, dtype=np.uint32)[:, None]
 
 
+def least_matches(percent: int) -> int:
+    """How many coordinates must agree, so that at most ``MISSED`` of the pairs ``percent`` percent alike agree in fewer.
+
+    At 80 percent, 38.4 of 48 agree on average and 27 must.
+    """
+    p, fewer = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        fewer += comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            break
+    if n == 0:
+        raise ValueError(f"signatures of {COORDINATES} coordinates cannot find texts that are only {percent} percent alike")
+    return n
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Minimum of each hash function over a set, as signed 32-bit numbers; an empty set has none."""
     if not len(shingles):
@@ -66,7 +82,7 @@ def sketches(docs: DataFrame, shingle_words: int, key: str = "doc_id", text: str
     return docs.select(F.col(key).alias("id"), sketch(F.col(text)).alias("s")).select("id", "s.*")
 
 
-def prefix_postings(classes: DataFrame) -> DataFrame:
+def prefix_postings(classes: DataFrame, matches: int) -> DataFrame:
     """``(token, id)``: each class under its rarest coordinate-value pairs that another class shares."""
     token = F.posexplode("signature").alias("k", "v")
     posted = classes.select("id", "set_key", token).select(
@@ -77,15 +93,15 @@ def prefix_postings(classes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("n", "token"))).alias("t")  # at most one for each coordinate
     )
     # pairs that no other class has come first, and need no posting
-    room = F.lit(COORDINATES - MATCHES + 1) - (F.lit(COORDINATES) - F.size("t"))
+    room = F.lit(COORDINATES - matches + 1) - (F.lit(COORDINATES) - F.size("t"))
     return by_class.filter(room > 0).select(F.explode(F.slice("t", F.lit(1), room)).alias("t"), "id").select("t.token", "id")
 
 
-def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree in at least ``MATCHES`` coordinates."""
+def _agreeing(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
+    """Pairs whose signatures agree in at least ``matches`` coordinates."""
     sides = [classes.select(F.col("id").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab"]
     same = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return pairs.join(sides[0], "a").join(sides[1], "b").filter(same >= MATCHES).select("a", "b").distinct()
+    return pairs.join(sides[0], "a").join(sides[1], "b").filter(same >= matches).select("a", "b").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, key: str, text: str) -> DataFrame:
@@ -163,17 +179,18 @@ def near_duplicates(
     one document.  A row without an id belongs to its copies' component, or to none.
     ``docs`` may have any other columns; they are not read.
     """
+    matches = least_matches(percent)
     all_rows = materialize(sketches(docs, shingle_words, key, text), "sketches")
     filled = all_rows.filter("n_shingles > 0")
     by_set = filled.groupBy("set_key").agg(F.min("id").alias("id"))
     signatures = filled.select("id", "set_key", "signature")
     classes = signatures.join(by_set.filter("id is not null"), ["set_key", "id"]).dropDuplicates(["set_key"])
     classes = materialize(classes, "classes")
-    postings = materialize(prefix_postings(classes), "postings")
+    postings = materialize(prefix_postings(classes, matches), "postings")
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = materialize(_agreeing(pairs, classes), "pairs")
+        pairs = materialize(_agreeing(pairs, classes, matches), "pairs")
         return materialize(confirmed(pairs, docs, shingle_words, percent, key, text), "links")
 
     # the second member differs from list to list, so a copy far from one of them is near another

@@ -113,6 +113,18 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id for r in left.collect()} == {i for i, g in group.items() if g == i}
 
 
+def test_signatures_find_pairs_at_any_threshold():
+    rng = np.random.default_rng(9)
+    assert minhash_join.least_matches(80) == 27 and minhash_join.least_matches(100) == 48
+    for percent in (30, 60, 90):  # of 200 elements, so many percent are in both sets
+        for _ in range(300):
+            both, left, right = np.split(rng.integers(0, 2**63, 200, dtype=np.uint64), [2 * percent, 100 + percent])
+            same = minhash_join.signature(np.append(both, left)) == minhash_join.signature(np.append(both, right))
+            assert same.sum() >= minhash_join.least_matches(percent)
+    with pytest.raises(ValueError):
+        minhash_join.least_matches(10)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(7)
     a, b, c, d = (made_up_text(rng, 60) for _ in range(4))
