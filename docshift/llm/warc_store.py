@@ -18,6 +18,14 @@ END = "\r\n"
 _ID = "<urn:page:%s>"
 
 
+def _without_controls(uri: Column) -> Column:
+    """The URL with spaces, line ends and other controls as their percent codes, so they cannot end the header."""
+    coded = uri
+    for code in (*range(0x21), 0x7F):
+        coded = F.replace(coded, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    return F.when(uri.rlike(r"[\x00-\x20\x7F]"), coded).otherwise(uri)
+
+
 def _header(page: Column, uri: Column, length: Column, sha1: Column, refers_to: Column) -> Column:
     """Header block of a record, with the empty line that ends it."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
@@ -27,8 +35,7 @@ def _header(page: Column, uri: Column, length: Column, sha1: Column, refers_to:
         F.lit("WARC/1.1" + END),
         line("WARC-Type", F.when(refers_to.isNull(), F.lit("response")).otherwise(F.lit("revisit"))),
         line("WARC-Record-ID", record_id(page)),
-        # line ends and controls of a URL are written as percent codes, so they cannot end the header
-        F.when(uri.isNotNull(), line("WARC-Target-URI", F.regexp_replace(uri, r"[\x00-\x20\x7F]", "%20"))).otherwise(F.lit("")),
+        F.when(uri.isNotNull(), line("WARC-Target-URI", _without_controls(uri))).otherwise(F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1)),
         F.when(refers_to.isNotNull(), line("WARC-Refers-To", record_id(refers_to))).otherwise(F.lit("")),
         line("X-Payload-Length", length.cast("string")),

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from docshift.llm import chat_trees, vector_graph, warc_store
 
@@ -47,6 +48,14 @@ def test_archive_returns_every_payload(spark, tmp_path):
     assert n == len(rows)
 
 
+def test_controls_of_a_url_keep_their_own_codes(spark, tmp_path):
+    urls = ["http://a/" + c for c in ("\t", "\r\n", "\x7f", "\x00", " ", "é%20")]
+    warc_store.write_archive(spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, html string"), str(tmp_path / "a"))
+    uri = warc_store.header_value(F.col("header"), "WARC-Target-URI")
+    found = {r[0] for r in warc_store.read_archive(spark, str(tmp_path / "a")).select(uri).collect()}
+    assert found == {"http://a/" + c for c in ("%09", "%0D%0A", "%7F", "%00", "%20", "é%20")}
+
+
 def test_graph_search_against_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16)).astype(np.float32)
