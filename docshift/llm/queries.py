@@ -15,6 +15,7 @@ from docshift.llm import (
     minhash_join,
     packed_tokens,
     pii_spans,
+    quality_fm,
     toxicity_cnn,
     vector_graph,
     warc_store,
@@ -72,6 +73,15 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
 
 
+def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a classifier that never saw a fifth of the labels."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_fm.fit(docs, table(spark, folder, "labels"), ~held_out)
+    scored = quality_fm.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_fm.THRESHOLD).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     return minhash_join.near_duplicates(table(spark, folder, "documents"), shingle_words=2)
