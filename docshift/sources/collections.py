@@ -15,50 +15,64 @@ def collection_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(source_dir, f"{name}.{fmt}")
 
 
-#: Extended JSON wraps values that JSON has no type for; each wrapper gives way to its value.
-_WRAPPERS = [
-    (r'\{\s*"\$numberLong"\s*:\s*"(-?\d+)"\s*\}', "$1"),
-    (r'\{\s*"\$number(?:Int|Double|Decimal)"\s*:\s*"([^"]*)"\s*\}', "$1"),
-    (r'\{\s*"\$date"\s*:\s*("[^"]*"|-?\d+)\s*\}', "$1"),
-    (r'\{\s*"\$oid"\s*:\s*("[^"]*")\s*\}', "$1"),
-    (r'\{\s*"\$binary"\s*:\s*\{\s*"base64"\s*:\s*("[^"]*")[^{}]*\}\s*\}', "$1"),
-]
-
-
-def _with_text_times(kind: T.DataType) -> T.DataType:
-    """The same type with every timestamp read as text."""
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _with_text_times(f.dataType)) for f in kind])
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_text_times(kind.elementType))
-    if isinstance(kind, T.MapType):
-        return T.MapType(kind.keyType, _with_text_times(kind.valueType))
-    return T.StringType() if isinstance(kind, T.TimestampType) else kind
+#: Extended JSON wraps values that JSON has no type for in objects with one of these keys, by declared type.
+_WRAPPERS = {
+    T.StringType: ["$oid"],
+    T.IntegerType: ["$numberInt", "$numberLong"],
+    T.LongType: ["$numberLong", "$numberInt"],
+    T.DoubleType: ["$numberDouble", "$numberDecimal", "$numberLong", "$numberInt"],
+    T.TimestampType: ["$date"],
+    T.BinaryType: ["$binary"],
+}
+
 
+def _inside(value: Column, *keys: str) -> Column:
+    """What an object holds under the first of ``keys`` that it has, or ``value`` itself."""
+    return F.coalesce(*[F.try_variant_get(value, f"$['{key}']", "variant") for key in keys], value)
 
-def _timed(value: Column, kind: T.DataType) -> Column:
-    """``value`` with its text timestamps (ISO 8601, or milliseconds since 1970) turned into instants."""
+
+def _typed(value: Column, kind: T.DataType, place: str) -> Column:
+    """A variant read as its declared type; a value that is present but cannot be read is an error."""
     if isinstance(kind, T.StructType):
-        fields = F.struct(*[_timed(value[f.name], f.dataType).alias(f.name) for f in kind])
-        return F.when(value.isNotNull(), fields)
+        return _fields(F.variant_get(value, "$", "map<string,variant>"), kind, place)
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda v: _timed(v, kind.elementType))
+        return F.transform(F.variant_get(value, "$", "array<variant>"), lambda v: _typed(v, kind.elementType, place))
     if isinstance(kind, T.MapType):
-        return F.transform_values(value, lambda _, v: _timed(v, kind.valueType))
-    if not isinstance(kind, T.TimestampType):
-        return value
-    instant = F.coalesce(F.timestamp_millis(value.try_cast("long")), value.try_cast("timestamp"))
-    unreadable = F.raise_error(F.concat(F.lit("unreadable date: "), value)).cast("timestamp")
-    return F.when(value.isNull() | instant.isNotNull(), instant).otherwise(unreadable)
-
-
-def parse_documents(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Documents of JSON lines (column ``value``); an unreadable date is an error, not a null."""
-    plain = F.col("value")
-    for wrapper, value in _WRAPPERS:
-        plain = F.regexp_replace(plain, wrapper, value)
-    parsed = lines.filter(F.trim("value") != "").select(F.from_json(plain, _with_text_times(schema)).alias("d"))
-    return parsed.select(*[_timed(F.col("d")[f.name], f.dataType).alias(f.name) for f in schema])
+        return F.transform_values(F.variant_get(value, "$", "map<string,variant>"), lambda _, v: _typed(v, kind.valueType, place))
+    plain = _inside(value, *_WRAPPERS.get(type(kind), []))
+    if isinstance(kind, T.TimestampType):
+        plain = _inside(plain, "$numberLong")
+    if isinstance(kind, T.BinaryType):
+        plain = _inside(plain, "base64")
+    text = F.variant_get(plain, "$", "string")
+    if isinstance(kind, T.TimestampType):  # ISO 8601, or milliseconds since 1970
+        found = F.coalesce(F.timestamp_millis(text.try_cast("long")), text.try_cast("timestamp"))
+    elif isinstance(kind, T.BinaryType):
+        found = F.try_to_binary(text, F.lit("base64"))
+    elif isinstance(kind, T.StringType):  # an object or a list is no text
+        found = F.when(~F.schema_of_variant(plain).rlike("^(OBJECT|ARRAY)"), text)
+    else:
+        found = text.try_cast(kind)
+    wanted = "date" if isinstance(kind, T.TimestampType) else kind.simpleString()
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable {wanted} in {place}: "), text)).cast(kind)
+    return F.when(text.isNull() | found.isNotNull(), found).otherwise(unreadable)
+
+
+def _fields(document: Column, kind: T.StructType, place: str) -> Column:
+    """The declared fields of an object (names to variants); absent ones are null."""
+    fields = [_typed(F.try_element_at(document, F.lit(f.name)), f.dataType, f"{place}.{f.name}").alias(f.name) for f in kind]
+    return F.when(document.isNotNull(), F.struct(*fields))
+
+
+def parse_documents(lines: DataFrame, schema: T.StructType, name: str = "document") -> DataFrame:
+    """Typed documents of JSON lines (column ``value``), plain or in MongoDB's extended form.
+
+    Each value is decoded by its declared type, so a text that looks like an extended value stays
+    a text.  A line that is no JSON object, and a value that its type cannot hold, stop the job with
+    an error that names the field; empty lines are passed over.
+    """
+    documents = lines.filter(F.trim("value") != "").select(F.variant_get(F.parse_json("value"), "$", "map<string,variant>").alias("d"))
+    return documents.select(_fields(F.col("d"), schema, name).alias("d")).select("d.*")
 
 
 def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -74,7 +88,7 @@ def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str =
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
-        return parse_documents(spark.read.text(path), schema)
+        return parse_documents(spark.read.text(path), T.StructType.fromDDL(schema), name)
     raise ValueError(f"unsupported format {fmt}")
 
 

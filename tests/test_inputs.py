@@ -12,7 +12,8 @@ from docshift.operators.reshape import unpivot_counters
 from docshift.plans.files import thumbnail_of
 from docshift.session import checkpoint_dir
 from docshift.sources.blobs import copy_blobs
-from docshift.sources.collections import parse_documents
+from docshift.sources.collections import parse_documents, scan_collection
+from docshift.sources.exports import import_export, run_documents
 
 SCHEMA = "_id string, number bigint, start_time timestamp, notes array<struct<at:timestamp,text:string>>"
 
@@ -84,3 +85,57 @@ def test_cluster_without_checkpoint_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_dir(Session())
+
+
+# Documents made up for the tests: one with every kind of value, in the source database's extended form.
+MESSAGE = 'He said: {"$date": "2019-01-01"}\n\t\\ "quoted" 🙂  end'
+FULL_EXPORT = {
+    "launches": [{
+        "_id": {"$oid": "a1"}, "projectRef": "p", "name": "", "number": {"$numberLong": "9007199254740993"},
+        "start_time": {"$date": {"$numberLong": "1554076800123"}}, "last_modified": {"$date": "2019-04-01T02:00:00.5+02:00"},
+        "approximateDuration": {"$numberDouble": "12.5"}, "tags": ["x", None, '{"$oid":"y"}'],
+        "statistics": {"executionCounter": {"total": {"$numberInt": "3"}, "$odd.key": 1}, "issueCounter": {"noDefect": {"total": 2}, "none": None}},
+    }],
+    "test_items": [{
+        "_id": {"$oid": "b1"}, "launchRef": "a1", "start_time": {"$date": "2019-04-01T00:00:00Z"}, "path": [],
+        "issue": {"externalSystemIssues": [{"ticketId": "T", "submitDate": {"$numberLong": "5"}}]},
+        "retries": [{"_id": {"$oid": "r1"}, "has_childs": False, "start_time": {"$date": {"$numberLong": "-1"}}}],
+    }],
+    "item_logs": [{"_id": {"$oid": "c1"}, "testItemRef": "b1", "logMsg": MESSAGE, "level": {"log_level": 40000}}] * 2 + [{"_id": {"$oid": "c2"}, "logMsg": None}],
+}
+
+
+def json_export(folder, changed=None):
+    for name, documents in FULL_EXPORT.items():
+        lines = [json.dumps(d, ensure_ascii=False) for d in documents]
+        (folder / f"{name}.json").write_text("\n\n".join(lines + ([changed[1]] if changed and changed[0] == name else [])), encoding="utf-8")
+    return str(folder)
+
+
+def test_import_types_nested_fields_and_keeps_every_text(spark, tmp_path):
+    import_export(spark, json_export(tmp_path), str(tmp_path / "typed"))
+    read = lambda name: scan_collection(spark, str(tmp_path / "typed"), name).collect()
+    launch, item = read("launches")[0], read("test_items")[0]
+    assert (launch.number, launch.name, launch.approximateDuration) == (9007199254740993, "", 12.5)
+    assert launch.tags == ["x", None, '{"$oid":"y"}'] and launch.last_modified == dt.datetime(2019, 4, 1, 0, 0, 0, 500_000)
+    assert launch.statistics.executionCounter == {"total": 3, "$odd.key": 1}
+    assert launch.statistics.issueCounter == {"noDefect": {"total": 2}, "none": None}
+    assert item.retries[0].start_time == dt.datetime(1969, 12, 31, 23, 59, 59, 999_000) and item.retries[0].has_childs is False
+    assert item.issue.externalSystemIssues[0].submitDate == 5 and item.parameters is None
+    assert sorted(((r._id, r.logMsg) for r in read("item_logs")), key=str) == [("c1", MESSAGE)] * 2 + [("c2", None)]
+    listed = run_documents(spark, str(tmp_path / "typed")).collect()
+    assert len(listed) == 5 and {r.ref for r in listed} == {"p", "a1", "b1", None}
+
+
+@pytest.mark.parametrize("name, line, error", [
+    ("launches", '{"_id": "1", "number": "many"}', "unreadable bigint in launches.number: many"),
+    ("launches", '{"_id": "1", "number": 2.5}', "unreadable bigint in launches.number"),
+    ("launches", '{"_id": "1", "name": {"a": 1}}', "unreadable string in launches.name"),
+    ("test_items", '{"retries": [{"start_time": "soon"}]}', "unreadable date in test_items.retries.start_time: soon"),
+    ("test_items", '{"path": "root"}', "INVALID_VARIANT_CAST"),
+    ("item_logs", '{"_id": "1", "logMsg": "cut o', "MALFORMED_RECORD"),
+    ("item_logs", "[1, 2]", "INVALID_VARIANT_CAST"),
+])
+def test_unreadable_values_stop_the_import(spark, tmp_path, name, line, error):
+    with pytest.raises(Exception, match=error):
+        import_export(spark, json_export(tmp_path, (name, line)), str(tmp_path / "typed"))
