@@ -2,6 +2,9 @@
 
   full   SOURCE TARGET [--store DIR]   run every job, writing each table under TARGET
          [--since DATE] [--KIND-since DATE]   retention cutoffs: for all, or for users, launches, items, logs, attachments
+  top-up SOURCE TARGET                 add the users, projects, launches and items of a later export to a loaded TARGET
+  verify SOURCE TARGET                 list launches, items and logs of TARGET that are missing, changed, repeated or unknown
+         (both with the cutoffs of the full run)
   table  NAME SOURCE OUT               write one published table (see ``docshift.jobs``) to OUT
   list                                 print the published table names
 
@@ -45,12 +48,15 @@ def argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docshift")
     sub = parser.add_subparsers(dest="command", required=True)
     full = sub.add_parser("full", help="run every job into a target folder")
-    full.add_argument("source")
-    full.add_argument("target")
     full.add_argument("--store", help="root of the file store for relocated attachments and avatars")
-    full.add_argument("--since", type=_date, metavar="DATE", help="leave out what is older (UTC, YYYY-MM-DD)")
-    for field in fields(Cutoffs):
-        full.add_argument(f"--{field.name}-since", type=_date, metavar="DATE", help=f"cutoff for {field.name} alone")
+    top_up = sub.add_parser("top-up", help="add what a later export has and a loaded target lacks")
+    verify = sub.add_parser("verify", help="compare a loaded target with the export")
+    for run in (full, top_up, verify):
+        run.add_argument("source")
+        run.add_argument("target")
+        run.add_argument("--since", type=_date, metavar="DATE", help="leave out what is older (UTC, YYYY-MM-DD)")
+        for field in fields(Cutoffs):
+            run.add_argument(f"--{field.name}-since", type=_date, metavar="DATE", help=f"cutoff for {field.name} alone")
     one = sub.add_parser("table", help="write one published table")
     one.add_argument("name", choices=sorted(TABLES))
     one.add_argument("source")
@@ -76,11 +82,25 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "full":
         from docshift.plans.context import Migration
         from docshift.plans.migration import run_migration
+        from docshift.sources.id_maps import load_id_maps
 
         store = args.store or f"{args.target.rstrip('/')}/_files"
-        counts = run_migration(Migration(spark, args.source, cutoffs(args)), args.target, store)
+        known = load_id_maps(spark, f"{args.target.rstrip('/')}/_id_maps")  # a repeated run keeps the ids of the first
+        counts = run_migration(Migration(spark, args.source, cutoffs(args), known_ids=known), args.target.rstrip("/"), store)
         for row in counts.orderBy("table").collect():
             print(f"{row['table']}\t{row['rows']}")
+    elif args.command == "top-up":
+        from docshift.plans.loads import top_up_target
+
+        top_up_target(spark, args.source, args.target, cutoffs(args))
+    elif args.command == "verify":
+        from docshift.plans.audit import verify_target
+        from docshift.plans.context import Migration
+        from docshift.sources.id_maps import load_id_maps
+
+        known = load_id_maps(spark, f"{args.target.rstrip('/')}/_id_maps")
+        for row in verify_target(Migration(spark, args.source, cutoffs(args), known_ids=known), args.target).groupBy("entity", "problem").count().collect():
+            print(*row, sep="\t")
     else:
         TABLES[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
     return 0

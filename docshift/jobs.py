@@ -220,33 +220,20 @@ def item_depth_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- counters and tags ------------------------------------------------------
 
 
-def _counters(m: Migration) -> DataFrame:
-    launches = m.launches.select(F.col("uuid").alias("_id"), F.col("id").alias("launch_id")).join(
-        m.read("launches").select("_id", "statistics"), "_id"
-    )
-    return stat_plans.counter_rows(launches, m.items.counters)
-
-
 def statistics_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """``statistics_field``: seeded counter fields plus every new defect field."""
     m = _run(spark, source_dir)
-    return stat_plans.statistics_fields(spark, _counters(m))
+    return stat_plans.statistics_fields(spark, m.counters)
 
 
 def migrate_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """``statistics``: positive stored counters of launches and main items."""
-    m = _run(spark, source_dir)
-    counters = _counters(m)
-    return stat_plans.migrate_statistics(counters, stat_plans.statistics_fields(spark, counters))
+    return _run(spark, source_dir).statistics
 
 
 def migrate_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """``item_attribute``: tags of launches, items and retries."""
-    m = _run(spark, source_dir)
-    launch_tags = m.launches.select(F.col("uuid").alias("_id"), F.col("id").alias("launch_id")).join(
-        m.read("launches").select("_id", "tags"), "_id"
-    ).select(F.explode("tags").alias("value"), "launch_id", F.lit(None).cast("bigint").alias("item_id"))
-    return launch_tags.unionByName(m.items.tags)
+    return _run(spark, source_dir).tags
 
 
 # ---- shareables -------------------------------------------------------------

@@ -61,6 +61,26 @@ def assign_ids(
     )
 
 
+def continue_ids(
+    df: DataFrame,
+    key: Sequence[str],
+    known: DataFrame | None = None,
+    id_col: str = "id",
+    order_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add ``id_col`` as :func:`assign_ids` does, but let rows keep the ids that they already have.
+
+    ``known`` holds ``key`` and ``id_col`` of an earlier run, each key once.  Rows with other keys are
+    numbered on from its greatest id by ``order_by`` (the key, unless given), without gaps.
+    """
+    order_by = order_by or key
+    if known is None:
+        return assign_ids(df, order_by, id_col)
+    greatest = known.agg(F.max(id_col)).first()[0] or 0
+    new = assign_ids(df.join(known.select(*key), list(key), "left_anti"), order_by, id_col, start=greatest + 1)
+    return materialize(df.join(known.select(*key, id_col), list(key)).unionByName(new), "continued")
+
+
 def number_within(
     df: DataFrame,
     group_by: Sequence[str],

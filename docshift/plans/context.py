@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docshift.seeds import DEFAULT_CUTOFF
 from docshift.session import checkpoint_dir
@@ -56,11 +57,29 @@ class Migration:
         source_dir: str,
         cutoffs: Cutoffs | None = None,
         fmt: str = "parquet",
+        known_ids: DataFrame | None = None,
     ) -> None:
+        """``known_ids`` ``(kind, source_id, id)`` are the ids of an earlier run, which its rows keep."""
         self.spark = spark
         self.source_dir = source_dir
         self.cutoffs = cutoffs or Cutoffs()
         self.fmt = fmt
+        self.known_ids = known_ids
+
+    def _known(self, kind: str, key: str, id_col: str = "id") -> DataFrame | None:
+        if self.known_ids is None:
+            return None
+        return self.known_ids.filter(F.col("kind") == kind).select(F.col("source_id").alias(key), F.col("id").alias(id_col))
+
+    def id_maps(self) -> DataFrame:
+        """``(kind, source_id, id)`` of every user, project, tracker, launch, item and shareable of this run."""
+        maps = {
+            "user": (self.users, "login", "id"), "project": (self.projects, "name", "id"),
+            "tracker": (self.trackers, "tracker_id", "id"), "launch": (self.launches, "uuid", "id"),
+            "item": (self.items.ids, "uuid", "item_id"),
+        }
+        found = [df.select(F.lit(kind).alias("kind"), F.col(key).alias("source_id"), F.col(id_col).alias("id")) for kind, (df, key, id_col) in maps.items()]
+        return reduce(DataFrame.unionByName, [*found, self.shareables.entities.select("kind", "source_id", "id")])
 
     def read(self, name: str) -> DataFrame:
         return scan_collection(self.spark, self.source_dir, name, self.fmt)
@@ -80,7 +99,7 @@ class Migration:
     def users(self) -> DataFrame:
         from docshift.plans.users import migrate_users
 
-        return migrate_users(self.read("members"), self.cutoffs.users)
+        return migrate_users(self.read("members"), self.cutoffs.users, self._known("user", "login"))
 
     @cached_property
     def user_ids(self) -> DataFrame:
@@ -91,7 +110,7 @@ class Migration:
     def projects(self) -> DataFrame:
         from docshift.plans.projects import migrate_projects
 
-        return migrate_projects(self.read("projects"))
+        return migrate_projects(self.read("projects"), self._known("project", "name"))
 
     @cached_property
     def project_ids(self) -> DataFrame:
@@ -119,7 +138,7 @@ class Migration:
         from docshift.plans.launches import migrate_launches
 
         return migrate_launches(
-            self.read("launches"), self.project_ids, self.user_ids, self.cutoffs.launches
+            self.read("launches"), self.project_ids, self.user_ids, self.cutoffs.launches, self._known("launch", "uuid")
         )
 
     @cached_property
@@ -135,14 +154,37 @@ class Migration:
     def items(self):
         from docshift.plans.items import ItemTables
 
-        return ItemTables(self.read("test_items"), self.launch_ids, self.cutoffs.items)
+        return ItemTables(self.read("test_items"), self.launch_ids, self.cutoffs.items, self._known("item", "uuid", "item_id"))
+
+    @cached_property
+    def counters(self) -> DataFrame:
+        """Positive stored counters of launches and main items."""
+        from docshift.plans.statistics import counter_rows
+
+        launches = self.launches.select(F.col("uuid").alias("_id"), F.col("id").alias("launch_id")).join(
+            self.read("launches").select("_id", "statistics"), "_id"
+        )
+        return counter_rows(launches, self.items.counters)
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        from docshift.plans.statistics import migrate_statistics, statistics_fields
+
+        return migrate_statistics(self.counters, statistics_fields(self.spark, self.counters))
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        """Tags of launches, items and retries."""
+        launch_tags = self.launches.select(F.col("uuid").alias("_id"), F.col("id").alias("launch_id")).join(
+            self.read("launches").select("_id", "tags"), "_id"
+        ).select(F.explode("tags").alias("value"), "launch_id", F.lit(None).cast("bigint").alias("item_id"))
+        return launch_tags.unionByName(self.items.tags)
 
     @cached_property
     def settings_tables(self) -> dict[str, DataFrame]:
         """Tables of the instance settings, login tokens and directory logins the export carries.
 
-        Integrations are numbered e-mail server first, then directories;
-        tracker integrations follow them.
+        Integrations are numbered e-mail server first, then directories.
         """
         from docshift.plans import settings as plans
         from docshift.sources.sinks import count_rows
@@ -172,18 +214,11 @@ class Migration:
             tables["integration"] = merged
         return tables
 
-    @cached_property
-    def first_tracker_id(self) -> int:
-        from docshift.sources.sinks import count_rows
-
-        settings = self.settings_tables.get("integration")
-        return 1 if settings is None else 1 + count_rows(settings)
-
     @cached_property
     def trackers(self) -> DataFrame:
         from docshift.plans.trackers import tracker_integrations
 
-        return tracker_integrations(self.read("trackers"), self.project_ids, self.first_tracker_id)
+        return tracker_integrations(self.read("trackers"), self.project_ids, self._known("tracker", "tracker_id"))
 
     @cached_property
     def logs(self):

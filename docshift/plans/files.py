@@ -15,11 +15,14 @@ DEFAULT_PUBLIC_ROOT = "/data/storage"
 
 
 def safe_file_name(name: Column) -> Column:
-    """False for a NULL name, an absolute one, one that names a folder (or nothing), or one with a ``..`` segment."""
+    """False for a NULL name, an absolute one, or one with a ``..`` segment."""
     segments = F.split(name, r"[/\\]")
-    return F.coalesce(
-        (name != "") & ~name.endswith("/") & ~name.startswith("/") & ~name.startswith("\\") & ~F.array_contains(segments, ".."), F.lit(False)
-    )
+    return F.coalesce(~name.startswith("/") & ~name.startswith("\\") & ~F.array_contains(segments, ".."), F.lit(False))
+
+
+def names_a_file(name: Column) -> Column:
+    """False for an empty name and for one that ends like a folder's."""
+    return (name != "") & ~name.endswith("/")
 
 
 def attachment_path(project_id: Column, uploaded: Column, log_uuid: Column, file_name: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docshift.functions.columns import duration_seconds, java_string_hash
 from docshift.operators.aggregates import first_per_key
 from docshift.operators.filters import flag_non_empty, keep_since
-from docshift.operators.ids import assign_ids
+from docshift.operators.ids import assign_ids, continue_ids
 from docshift.operators.joins import dimension_join, skew_join
 from docshift.operators.reshape import explode_structs, explode_values
 from docshift.seeds import ISSUE_TYPES
@@ -61,10 +61,10 @@ class ItemTables:
 
     ``numbered`` holds every migrated main item and retry with its
     ``item_id`` and is materialized once; the tables below are projections
-    and joins of it.
+    and joins of it.  Items in ``known`` ``(uuid, item_id)`` keep their id.
     """
 
-    def __init__(self, test_items: DataFrame, launch_ids: DataFrame, cutoff: str) -> None:
+    def __init__(self, test_items: DataFrame, launch_ids: DataFrame, cutoff: str, known: DataFrame | None = None) -> None:
         self.source = test_items
         self.cutoff = cutoff
         retained = keep_since(test_items, "start_time", cutoff)
@@ -75,7 +75,7 @@ class ItemTables:
         main = with_launch.filter(F.col("uniqueId").isNotNull())
         retries = _retry_rows(main).filter(F.col("unique_id").isNotNull())
         self.candidates = _main_rows(main).unionByName(retries)
-        self.numbered = assign_ids(self.candidates, ["uuid"], "item_id")
+        self.numbered = continue_ids(self.candidates, ["uuid"], known, "item_id")
 
     # ---- id map and tree --------------------------------------------------
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.operators.filters import keep_since, time_slices
-from docshift.operators.ids import assign_ids
+from docshift.operators.ids import continue_ids
 from docshift.operators.joins import dimension_join, skew_join
 from docshift.operators.reshape import explode_map
 from docshift.sources.sinks import append_new_rows
@@ -37,11 +37,11 @@ def resolve_launches(
 
 
 def migrate_launches(
-    launches: DataFrame, project_ids: DataFrame, user_ids: DataFrame, cutoff: str
+    launches: DataFrame, project_ids: DataFrame, user_ids: DataFrame, cutoff: str, known: DataFrame | None = None
 ) -> DataFrame:
-    """Launches started on or after the cutoff whose project was migrated, numbered by uuid."""
+    """Launches started on or after the cutoff whose project was migrated, numbered by uuid; those in ``known`` keep their id."""
     resolved = resolve_launches(launches, project_ids, user_ids, cutoff)
-    return assign_ids(resolved, ["uuid"]).select(*LAUNCH_COLUMNS)
+    return continue_ids(resolved, ["uuid"], known).select(*LAUNCH_COLUMNS)
 
 
 def launch_numbers(counters: DataFrame, launch_names: DataFrame, project_ids: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from docshift.plans.files import (
     FILE_SYSTEM,
     attachment_path,
     is_image,
+    names_a_file,
     safe_file_name,
     stored_path,
     thumbnail_of,
@@ -116,14 +117,15 @@ class LogTables:
 
         A file name that is missing, absolute or climbs out with ``..`` is not
         used: the file is stored under its blob id instead and
-        ``safe_name`` is false.
+        ``safe_name`` is false.  So is a file whose name is empty or ends like a
+        folder's; the plan lists it by that name all the same (``planned_path``).
         """
         with_file = self.kept_with_file.filter(F.col("project_id").isNotNull())
         numbered = assign_ids(with_file, ["uuid"])
         safe = safe_file_name(F.col("file_name"))
-        name = F.when(safe, F.col("file_name")).otherwise(F.col("blob_id"))
-        path = attachment_path(F.col("project_id"), F.col("upload_date"), F.col("uuid"), name)
-        return numbered.withColumn("safe_name", safe).withColumn("path", path).withColumn(
+        name = F.when(safe & names_a_file(F.col("file_name")), F.col("file_name")).otherwise(F.col("blob_id"))
+        path = lambda file_name: attachment_path(F.col("project_id"), F.col("upload_date"), F.col("uuid"), file_name)
+        return numbered.withColumns({"safe_name": safe, "planned_path": path(F.col("file_name")), "path": path(name)}).withColumn(
             "thumbnail_path", F.when(is_image(F.col("content_type")), thumbnail_of(F.col("path")))
         )
 
@@ -140,8 +142,9 @@ class LogTables:
     @property
     def manifest(self) -> DataFrame:
         """``plan_blob_paths``: attachments with a usable file name."""
+        thumbnail = F.when(is_image(F.col("content_type")), thumbnail_of(F.col("planned_path")))
         return self.attachments.filter("safe_name").select(
-            F.col("uuid").alias("log_uuid"), "blob_id", "path", "thumbnail_path"
+            F.col("uuid").alias("log_uuid"), "blob_id", F.col("planned_path").alias("path"), thumbnail.alias("thumbnail_path")
         )
 
     @property
@@ -206,16 +209,15 @@ def _log_sql() -> dict[str, str]:
     att AS (SELECT row_number() OVER (ORDER BY _id) AS att_id, _id AS log_uuid, blob_id, project_id, content_type,
                    file_name, upload_date, md5(_id) AS h,
                    coalesce(NOT starts_with(file_name, '/') AND NOT starts_with(file_name, '\\')
-                            AND file_name <> '' AND NOT ends_with(file_name, '/')
                             AND NOT list_contains(string_split_regex(file_name, '[/\\\\]'), '..'), false) AS safe
             FROM kept WHERE project_id IS NOT NULL),
     plan AS (SELECT log_uuid, blob_id, content_type, safe,
                     CAST(project_id AS VARCHAR) || '/' || CAST(dayofyear(upload_date AT TIME ZONE 'UTC') AS VARCHAR)
                     || '/' || h[1:2] || '/' || h[3:4] || '/' || h[5:6] || '/' || h[7:32] || '/'
-                    || CASE WHEN safe THEN file_name ELSE blob_id END AS path FROM att),
+                    || file_name AS path FROM att),
     manifest AS (SELECT log_uuid, blob_id, path,
                         CASE WHEN contains(content_type, 'image')
-                             THEN regexp_replace(path, '([^/]+)$', 'thumbnail-\\1') END AS thumbnail_path
+                             THEN regexp_replace(path, '([^/]*)$', 'thumbnail-\\1') END AS thumbnail_path
                  FROM plan WHERE safe),
     paths AS (SELECT path FROM manifest UNION ALL SELECT thumbnail_path FROM manifest WHERE thumbnail_path IS NOT NULL)
     """

@@ -21,7 +21,8 @@ from docshift.plans.files import FILE_SYSTEM, attachment_copies, avatar_copies,
 from docshift.plans.shareables import acl_object_identities
 from docshift.plans.trackers import INTEGRATION_COLUMNS
 from docshift.sources.blobs import default_resizer
-from docshift.sources.sinks import write_table
+from docshift.sources.id_maps import save_id_maps
+from docshift.sources.sinks import count_rows, write_table
 
 
 def migration_tables(m, store_root: str, resize=None):
@@ -50,7 +51,9 @@ def migration_tables(m, store_root: str, resize=None):
             yield name, settings[name]
     integrations = m.trackers.select(*INTEGRATION_COLUMNS)
     if "integration" in settings:
-        integrations = settings["integration"].unionByName(integrations)
+        # trackers follow the settings in the shared table
+        behind = F.col("id") + count_rows(settings["integration"])
+        integrations = settings["integration"].unionByName(integrations.withColumn("id", behind))
     yield "integration", integrations
     yield "launch", m.launches
     yield "launch_number", launch_plans.launch_numbers(m.read("launch_counters"), m.launch_ids, m.project_ids)
@@ -96,7 +99,12 @@ def migration_tables(m, store_root: str, resize=None):
 
 
 def run_migration(m, target_dir: str, store_root: str, resize=None) -> DataFrame:
-    """Write every table under ``target_dir``; returns ``(table, rows)`` read back from the written files."""
+    """Write every table under ``target_dir``; returns ``(table, rows)`` read back from the written files.
+
+    The ids of all documents are saved first, under ``_id_maps`` in the target.  A later run that is
+    given them (``known_ids``) keeps them, also where its export has changed since.
+    """
+    save_id_maps(m.id_maps(), f"{target_dir}/_id_maps")
     written = []
     for name, df in migration_tables(m, store_root, resize or default_resizer()):
         write_table(df, target_dir, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshift.operators.aggregates import first_per_key
 from docshift.operators.filters import require_present
-from docshift.operators.ids import assign_ids
+from docshift.operators.ids import assign_ids, continue_ids
 from docshift.operators.reshape import explode_map, settings_to_rows
 from docshift.seeds import (
     ISSUE_GROUPS,
@@ -20,14 +20,14 @@ from docshift.seeds import (
 PROJECT_METADATA = '{"metadata":{"migrated_from":"document_export"}}'
 
 
-def migrate_projects(projects: DataFrame) -> DataFrame:
-    """Projects whose member list is non-empty, numbered by name.
+def migrate_projects(projects: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Projects whose member list is non-empty, numbered by name; those in ``known`` keep their id.
 
     The emptiness check looks at the source list before members are
     resolved, so a project whose members are all unknown survives.
     """
     kept = require_present(projects, [], lists=["users"])
-    numbered = assign_ids(
+    numbered = continue_ids(
         kept.select(
             F.col("_id").alias("name"),
             F.col("configuration.entryType").alias("project_type"),
@@ -35,7 +35,7 @@ def migrate_projects(projects: DataFrame) -> DataFrame:
             F.col("creationDate").alias("creation_date"),
             F.lit(PROJECT_METADATA).alias("metadata"),
         ),
-        ["name"],
+        ["name"], known,
     )
     return numbered.select("id", "name", "project_type", "organization", "creation_date", "metadata")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docshift.functions.columns import classify, fold_case, last_segment, recode
 from docshift.functions.widget_options import options_json
 from docshift.operators.filters import flag_non_empty, valid_ref
-from docshift.operators.ids import assign_ids, number_within
+from docshift.operators.ids import continue_ids, number_within
 from docshift.operators.joins import dimension_join, fan_out_members, skew_join
 from docshift.operators.reshape import array_to_columns, explode_structs, explode_values
 from docshift.seeds import (
@@ -55,12 +55,18 @@ def shareable_candidates(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def shareable_entities(candidates: DataFrame, project_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """Entities with a migrated project and owner, in one id space ordered by kind, then ``_id``."""
+def shareable_entities(
+    candidates: DataFrame, project_ids: DataFrame, user_ids: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """Entities with a migrated project and owner, in one id space ordered by kind, then ``_id``.
+
+    Those in ``known`` keep their id.
+    """
     with_project = skew_join(candidates, project_ids, ["project_name"], "inner")
     owners = user_ids.select(F.col("login").alias("owner"), F.col("user_id").alias("owner_id"))
     with_owner = skew_join(with_project, owners, ["owner"], "inner")
-    return assign_ids(with_owner, ["kind_order", "source_id"]).drop("kind_order", "project_name")
+    numbered = continue_ids(with_owner, ["kind", "source_id"], known, order_by=["kind_order", "source_id"])
+    return numbered.drop("kind_order", "project_name")
 
 
 def expand_acl(entities: DataFrame, members: DataFrame, user_ids: DataFrame) -> DataFrame:
@@ -118,7 +124,8 @@ class ShareableTables:
 
     @cached_property
     def entities(self) -> DataFrame:
-        return shareable_entities(shareable_candidates(self.sources), self.m.project_ids, self.m.user_ids)
+        known = None if self.m.known_ids is None else self.m.known_ids.filter(F.col("kind").isin(*KINDS))
+        return shareable_entities(shareable_candidates(self.sources), self.m.project_ids, self.m.user_ids, known)
 
     def of_kind(self, kind: str) -> DataFrame:
         return self.entities.filter(F.col("kind") == kind)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshift.functions.columns import recode, replace_text
 from docshift.operators.filters import filter_in
-from docshift.operators.ids import assign_ids
+from docshift.operators.ids import continue_ids
 from docshift.seeds import TRACKER_TYPES
 
 INTEGRATION_COLUMNS = ["id", "name", "type", "enabled", "params", "creator", "project_id"]
@@ -33,8 +33,10 @@ def tracker_params(trackers: DataFrame) -> F.Column:
     return replace_text(F.to_json(F.struct(document.alias("params"))), "isRequired", "required")
 
 
-def tracker_integrations(trackers: DataFrame, project_ids: DataFrame, first_id: int = 1) -> DataFrame:
-    """Integration rows of Jira and Rally trackers of migrated projects, numbered by ``_id`` from ``first_id``.
+def tracker_integrations(trackers: DataFrame, project_ids: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Integration rows of Jira and Rally trackers of migrated projects, numbered by ``_id`` from 1.
+
+    Trackers in ``known`` keep their id.
 
     The type test is exact (lower-case ``jira`` is not migrated).  Returned
     columns are the ``integration`` table plus ``tracker_id``,
@@ -45,7 +47,7 @@ def tracker_integrations(trackers: DataFrame, project_ids: DataFrame, first_id:
     )
     rows = kept.select(
         F.col("_id").alias("tracker_id"),
-        F.concat(F.lower("projectRef"), F.lit("_"), F.col("_id")).alias("name"),
+        F.concat(F.lower(F.coalesce("project", F.lit(""))), F.lit("_"), F.col("_id")).alias("name"),
         recode("externalSystemType", TRACKER_TYPES, keep_unknown=False).alias("type"),
         F.lit(False).alias("enabled"),
         tracker_params(kept).alias("params"),
@@ -53,4 +55,4 @@ def tracker_integrations(trackers: DataFrame, project_ids: DataFrame, first_id:
         "project_id",
         F.col("url").alias("tracker_url"), F.col("project").alias("tracker_project"),
     )
-    return assign_ids(rows, ["tracker_id"], start=first_id)
+    return continue_ids(rows, ["tracker_id"], known)

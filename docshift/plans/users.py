@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshift.functions.columns import epoch_millis
 from docshift.operators.filters import keep_since
-from docshift.operators.ids import assign_ids
+from docshift.operators.ids import continue_ids
 
 USER_COLUMNS = [
     "id", "login", "password", "email", "role", "type", "expired", "full_name",
@@ -45,9 +45,9 @@ def retained_users(members: DataFrame, cutoff: str) -> DataFrame:
         )
 
 
-def migrate_users(members: DataFrame, cutoff: str) -> DataFrame:
-    """Users whose last login is on or after the cutoff, numbered by login."""
-    return assign_ids(retained_users(members, cutoff), ["login"]).select(*USER_COLUMNS)
+def migrate_users(members: DataFrame, cutoff: str, known: DataFrame | None = None) -> DataFrame:
+    """Users whose last login is on or after the cutoff, numbered by login; those in ``known`` keep their id."""
+    return continue_ids(retained_users(members, cutoff), ["login"], known).select(*USER_COLUMNS)
 
 
 def acl_sids(users: DataFrame) -> DataFrame:

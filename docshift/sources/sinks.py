@@ -27,7 +27,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 def append_new_rows(df: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``existing`` yet (what a resumed load still has to add)."""
-    return df.join(existing.select(*key), list(key), "left_anti")
+    return df.join(existing.select(*key), list(key), "left_anti").select(*df.columns)
 
 
 def upsert_id_map(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

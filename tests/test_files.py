@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from docshift import jobs
+from docshift.plans.context import Migration
 from docshift.sources.blobs import copy_blobs, thumbnail_blobs
 
 MANIFEST = "path string, content binary"
@@ -96,3 +97,21 @@ def test_copy_batches_are_small(spark, tmp_path):
     with session_settings(spark, file_batches(spark)):
         largest = df.repartition(1).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0]
     assert largest <= 64
+
+
+def test_files_without_a_usable_name_stay_in_the_plan(spark, data_dir):
+    class Renamed(Migration):
+        """The export with empty, folder-like and climbing file names put in."""
+
+        def blobs(self, with_content=False):
+            name = F.element_at(F.array(F.lit(""), F.lit("dir/"), F.lit("../x"), F.col("filename")), F.pmod(F.xxhash64("_id"), F.lit(4)).cast("int") + 1)
+            return super().blobs(with_content).withColumn("filename", name)
+
+    logs = Renamed(spark, os.path.join(data_dir, "odd")).logs
+    stored = {r.uuid: r for r in logs.attachments.collect()}
+    planned = {r.log_uuid: r.path for r in logs.manifest.collect()}
+    assert {r.file_name for r in stored.values()} >= {"", "dir/", "../x"}
+    assert planned.keys() == {k for k, r in stored.items() if r.file_name is not None and r.file_name != "../x" and r.safe_name}
+    for k, r in stored.items():
+        if r.file_name in ("", "dir/"):
+            assert planned[k].endswith("/" + r.file_name) and r.path.endswith("/" + r.blob_id)

@@ -197,15 +197,15 @@ def test_drop_copies_over_the_bound_still_removes_copies(spark):
     assert got == sorted(set(rows))
 
 
-def test_resume_child_rows_is_a_multiset_difference(spark):
+def test_missing_child_rows_are_a_multiset_difference(spark):
     from collections import Counter
 
-    from docshift.plans.loads import resume_child_rows
+    from docshift.plans.loads import missing_child_rows
 
     # one issue mentioning the same ticket twice gives two identical link rows
     computed = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 11)], "issue_id long, ticket_id long")
     loaded = spark.createDataFrame([(1, 10), (3, 11)], "issue_id long, ticket_id long")
-    missing = resume_child_rows(computed, loaded)
+    missing = missing_child_rows(computed, loaded, ["issue_id"])
     assert Counter(tuple(r) for r in missing.collect()) == Counter([(1, 10), (2, 10)])
     done = Counter(tuple(r) for r in missing.unionByName(loaded).collect())
     assert done == Counter(tuple(r) for r in computed.collect())

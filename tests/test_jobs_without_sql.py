@@ -91,7 +91,7 @@ def test_tracker_integrations_brute_force(spark, data_dir):
     kept = sorted((t for t in trackers if t["externalSystemType"] in ("JIRA", "RALLY") and t["projectRef"] in project_ids),
                   key=lambda t: t["_id"])
     expected = {
-        t["_id"]: (i + 1, f"{t['projectRef'].lower()}_{t['_id']}", t["externalSystemType"].lower(), False,
+        t["_id"]: (i + 1, f"{(t['project'] or '').lower()}_{t['_id']}", t["externalSystemType"].lower(), False,
                    t["username"] or "mongodb", project_ids[t["projectRef"]])
         for i, t in enumerate(kept)
     }
