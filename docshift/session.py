@@ -50,7 +50,9 @@ def materialize(df: DataFrame, name: str = "table", partition_by: str | None = N
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "docshift-tables", f"{name}-{uuid.uuid4().hex}")
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
+    # the table takes the place of the shuffles behind it, so their files can go at once
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        writer.parquet(path)
     # read with the written schema: an empty result has no files to infer it from
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
