@@ -60,20 +60,26 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", uri: str =
         "digest", _header(F.col("page"), F.col("uri"), F.col("length"), F.col("sha1"), F.when(first, F.col("newest"))).alias("header")
     )
     headers.write.parquet(f"{path}/headers")
-    # only the newest page of each payload sends its bytes; equal rows that remain are dropped by digest
-    digest = F.sha2("payload", 256)
-    kept = newest.select(F.col("digest").alias("d"), "newest")
-    stored = rows.select("page", "payload", digest.alias("digest")).join(kept, (F.col("digest") == F.col("d")) & F.col("page").eqNullSafe(F.col("newest")), "left_semi")
-    stored.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # only the newest page of each payload is stored; joining and dropping repeated rows by the same
+    # two columns, neither ever null, moves the bytes once and spreads those of a payload with many pages
+    place = lambda page: F.coalesce(page, F.lit(-(2**63))).alias("place")
+    kept = newest.select("digest", place(F.col("newest")))
+    stored = rows.select(F.sha2("payload", 256).alias("digest"), place(F.col("page")), "payload").join(kept, ["digest", "place"], "left_semi")
+    stored.dropDuplicates(["digest", "place"]).select("digest", "payload").write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an archive: ``header`` as written, and the full ``payload`` also for revisits."""
+    """The records of an archive: ``header`` as written, and the full ``payload`` also for revisits.
+
+    ``length`` and ``sha1`` are taken from the payload before it is joined to its headers, so a
+    reader that needs no more moves no payloads.
+    """
     headers = spark.read.schema("digest string, header string").parquet(f"{path}/headers")
     payloads = spark.read.schema("digest string, payload binary").parquet(f"{path}/payloads")
     damaged = F.raise_error(F.concat(F.lit("payload does not match its digest "), F.col("digest")))
     checked = payloads.select("digest", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(damaged).alias("payload"))
-    return headers.join(checked, "digest", "left").select("header", "payload")
+    measured = checked.select("digest", "payload", F.octet_length("payload").cast("long").alias("length"), F.sha1("payload").alias("sha1"))
+    return headers.join(measured, "digest", "left").select("header", "payload", "length", "sha1")
 
 
 def header_value(header: Column, name: str) -> Column:
@@ -87,8 +93,8 @@ def record_fields(records: DataFrame) -> DataFrame:
     number = lambda name: F.regexp_extract(header_value(F.col("header"), name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(
         number("WARC-Record-ID").alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
+        F.col("length").alias("payload_bytes"),
+        F.col("sha1").alias("payload_digest"),
         header_value(F.col("header"), "WARC-Type").alias("record_type"),
         number("WARC-Refers-To").alias("refers_to"),
     )
