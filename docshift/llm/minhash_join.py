@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from docshift.llm.components import components
 from docshift.llm.words import shingle_set
-from docshift.session import materialize
+from docshift.session import materialize, session_settings
 
 #: Coordinates of a signature, and the most that may be missed of the pairs that are just similar enough.
 COORDINATES, MISSED = 48, 1 / 20_000
@@ -42,6 +42,16 @@ _FACTORS = (_rng.integers(0, 2**32, COORDINATES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, COORDINATES, dtype=np.uint32)[:, None]
 
 
+#: Bytes of texts or shingle sets that a Python worker gets at a time; a long text has a set of its own size.
+BATCH_BYTES = 8 << 20
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, its Python steps in small batches."""
+    with session_settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return materialize(df, name)
+
+
 def least_matches(percent: int) -> int:
     """How many coordinates must agree, so that at most ``MISSED`` of the pairs ``percent`` percent alike agree in fewer.
 
@@ -85,11 +95,12 @@ def sketches(docs: DataFrame, shingle_words: int, key: str = "doc_id", text: str
 def prefix_postings(classes: DataFrame, matches: int) -> DataFrame:
     """``(token, id)``: each class under its rarest coordinate-value pairs that another class shares."""
     token = F.posexplode("signature").alias("k", "v")
-    posted = classes.select("id", "set_key", token).select(
-        "id", "set_key", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("v").cast("long")).alias("token")
+    # the hash tells different texts of one id apart
+    posted = classes.select("id", F.xxhash64("set_key").alias("row"), token).select(
+        "id", "row", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("v").cast("long")).alias("token")
     )
     shared = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    by_class = posted.join(shared, "token").groupBy("set_key", "id").agg(
+    by_class = posted.join(shared, "token").groupBy("id", "row").agg(
         F.array_sort(F.collect_list(F.struct("n", "token"))).alias("t")  # at most one for each coordinate
     )
     # pairs that no other class has come first, and need no posting
@@ -104,34 +115,38 @@ def _agreeing(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(same >= matches).select("a", "b").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, key: str, text: str) -> DataFrame:
-    """Pairs ``(a, b)`` of documents whose full shingle sets are at least ``percent`` percent alike."""
+def shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
+    """``(id, s, centre)``: the full shingle sets of the documents that ``ids`` ``(id, centre)`` names, any number of times.
+
+    ``centre`` is true where one of these rows says so.
+    """
+    hashes = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t or "", shingle_words).view(np.int64), na_action=None), "array<long>")
+    wanted = ids.groupBy(F.col("id").alias("__id")).agg(F.max("centre").alias("__centre"))
+    found = docs.select(F.col(key).alias("id"), F.col(text).alias("t")).join(wanted, F.col("id") == F.col("__id"))
+    found = found.select("id", hashes("t").alias("s"), F.col("__centre").alias("centre"))
+    return staged(found, "shingles")
+
 
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t or "", shingle_words).tobytes() for t in texts], dtype=object)
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents whose full shingle sets are at least ``percent`` percent alike."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
 
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "compared")
-    sets = docs.select(key, text).join(wanted, key, "left_semi")
-    sets = materialize(sets.select(F.col(key).alias("id"), shingles(text).alias("s")), "shingles")
     sides = [sets.select(F.col("id").alias(x), F.col("s").alias(f"s{x}")) for x in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(alike("sa", "sb")).select("a", "b")
 
 
-def pairs_around_centres(met: DataFrame, docs: DataFrame, shingle_words: int, percent: int, key: str, text: str) -> DataFrame:
+def pairs_around_centres(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` that can hold every link between different components around one centre.
 
     ``met`` has ``main`` (an id, the centre), ``id`` and ``c``, the component that ``id`` is known to
-    belong to.  A set is described by its difference from the centre's set: what only one of the two
+    belong to; ``sets`` has the shingle sets of all these ids and marks centres.  A set is described by its difference from the centre's set: what only one of the two
     has.  Sets of ``n`` shingles with ``d`` of difference are similar enough if and only if their
     differences share ``(wa + wb) / 2`` elements or more, where ``w = d - n * (100 - percent) / (100 +
     percent)``.  Where that sum is not positive, both are linked to the set with the least ``w``, so
@@ -139,18 +154,14 @@ def pairs_around_centres(met: DataFrame, docs: DataFrame, shingle_words: int, pe
     first, to leave room for the rest.  Copies differ from their centre in little, so a large group
     of them costs no more than those few elements.
     """
-    hashes = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t or "", shingle_words).view(np.int64), na_action=None), "array<long>")
-    wanted = met.select(F.explode(F.array("main", "id")).alias(key)).distinct()
-    sets = docs.select(key, text).join(wanted, key, "left_semi").select(F.col(key).alias("id"), hashes(text).alias("s"))
-    sets = materialize(sets, "members")
-    centres = sets.dropDuplicates(["id"]).select(F.col("id").alias("main"), F.col("s").alias("centre"))
+    centres = sets.filter("centre").dropDuplicates(["id"]).select(F.col("id").alias("main"), F.col("s").alias("centre"))
     apart = F.concat(F.array_except("s", "centre"), F.array_except("centre", "s"))
     unit = 100 + percent  # w is counted in parts of this size, as a whole number
-    away = met.join(sets, "id").join(centres, "main").select("main", "id", "c", F.size("s").alias("n"), F.xxhash64("s").alias("row"), apart.alias("d"))
-    away = materialize(away.withColumn("w", unit * F.size("d") - (100 - percent) * F.col("n")), "differences")
+    away = met.join(sets.select("id", "s"), "id").join(centres, "main").select("main", "id", "c", F.size("s").alias("n"), F.xxhash64("s").alias("row"), apart.alias("d"))
+    away = staged(away.withColumn("w", unit * F.size("d") - (100 - percent) * F.col("n")), "differences")
     outside = F.when(F.col("c") != F.col("main"), F.col("w"))
     least = away.groupBy("main").agg(F.min(F.struct("w", "id")).alias("nearest"), F.min(outside).alias("outer"))
-    least = materialize(least.select("main", "nearest", "outer"), "nearest")
+    least = staged(least.select("main", "nearest", "outer"), "nearest")
     close = away.join(least, "main").filter("w + nearest.w <= 0").select(F.col("id").alias("a"), F.col("nearest.id").alias("b"))
 
     posted = away.select("main", "id", "c", "row", "w", F.explode("d").alias("e"))
@@ -160,7 +171,7 @@ def pairs_around_centres(met: DataFrame, docs: DataFrame, shingle_words: int, pe
     placed = placed.select("main", "id", "c", "w", "t.e", (F.col("size") - F.col("at")).alias("room")).join(least, "main")
     # one of the two lies outside the centre's component
     enough = f"{2 * unit} * room >= w + if(c = main, outer, nearest.w)"
-    placed = materialize(placed.filter(enough).select("main", "id", "c", "w", "e", "room"), "placed")
+    placed = staged(placed.filter(enough).select("main", "id", "c", "w", "e", "room"), "placed")
     side = lambda x: ["main", "e", *[F.col(k).alias(k + x) for k in ("id", "c", "w", "room")]]
     far = placed.filter("c != main").select(*side("a")).join(placed.select(*side("b")), ["main", "e"])
     far = far.filter(f"ca != cb and (cb = main or ida < idb) and {2 * unit} * least(rooma, roomb) >= wa + wb")
@@ -180,18 +191,22 @@ def near_duplicates(
     ``docs`` may have any other columns; they are not read.
     """
     matches = least_matches(percent)
-    all_rows = materialize(sketches(docs, shingle_words, key, text), "sketches")
+    all_rows = staged(sketches(docs, shingle_words, key, text), "sketches")
     filled = all_rows.filter("n_shingles > 0")
     by_set = filled.groupBy("set_key").agg(F.min("id").alias("id"))
     signatures = filled.select("id", "set_key", "signature")
     classes = signatures.join(by_set.filter("id is not null"), ["set_key", "id"]).dropDuplicates(["set_key"])
-    classes = materialize(classes, "classes")
-    postings = materialize(prefix_postings(classes, matches), "postings")
+    classes = staged(classes, "classes")
+    postings = staged(prefix_postings(classes, matches), "postings")
+
+    def sets_of(rows: DataFrame, *ends: str, centre: str | None = None) -> DataFrame:
+        named = F.array(*[F.struct(F.col(end).alias("id"), F.lit(end == centre).alias("centre")) for end in ends])
+        return shingle_sets(rows.select(F.inline(named)), docs, shingle_words, key, text)
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
         pairs = pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = materialize(_agreeing(pairs, classes, matches), "pairs")
-        return materialize(confirmed(pairs, docs, shingle_words, percent, key, text), "links")
+        pairs = staged(_agreeing(pairs, classes, matches), "pairs")
+        return staged(confirmed(pairs, sets or sets_of(pairs, "a", "b"), percent), "links")
 
     # the second member differs from list to list, so a copy far from one of them is near another
     pivots = postings.groupBy("token").agg(F.min("id").alias("lo"), F.min_by("id", F.xxhash64("id", "token")).alias("any"))
@@ -200,13 +215,13 @@ def near_duplicates(
 
     # members of each list by component; the list's largest component is the centre of the rest
     members = postings.join(joined.withColumnRenamed("node", "id"), "id", "left")
-    members = materialize(members.select("token", "id", F.coalesce("component", "id").alias("c")), "members")
+    members = staged(members.select("token", "id", F.coalesce("component", "id").alias("c")), "members")
     sizes = members.groupBy("token", "c").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "c")).alias("top"), F.count(F.lit(1)).alias("parts"))
-    largest = materialize(largest.filter("parts > 1").select("token", F.col("top.c").alias("main")), "lists")
-    met = materialize(members.join(largest, "token").select("main", "id", "c").distinct(), "met")
-    across = pairs_around_centres(met, docs, shingle_words, percent, key, text)
-    joined = components(first.unionByName(links(across)))
+    largest = staged(largest.filter("parts > 1").select("token", F.col("top.c").alias("main")), "lists")
+    met = staged(members.join(largest, "token").select("main", "id", "c").distinct(), "met")
+    sets = sets_of(met, "main", "id", centre="main")
+    joined = components(first.unionByName(links(pairs_around_centres(met, sets, percent), sets)))
 
     by_set = by_set.join(joined.withColumnRenamed("node", "id"), "id", "left")
     by_set = by_set.select("set_key", F.coalesce("component", "id").alias("c"))
@@ -223,11 +238,13 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     The one with the smallest id stays; rows without an id stay only where no other row of the group
     has one.  Rows equal in id and text count as one document, different texts of one id as several.
     """
-    loose = materialize(docs.filter(F.col(key).isNull()).dropDuplicates([text]), "loose")  # few or none, as a rule
+    loose = staged(docs.filter(F.col(key).isNull()).dropDuplicates([text]), "loose")  # few or none, as a rule
     rows = docs.filter(F.col(key).isNotNull()).unionByName(loose)
-    rows = rows.withColumn("__row", F.xxhash64(key, F.lit(0), text))
+    # 126 bits of two hashes as one number: no two rows of a corpus share it by chance
+    high, low = F.xxhash64(key, F.lit(0), text), F.xxhash64(F.lit(1), text, key).bitwiseAND(F.lit(2**62 - 1))
+    rows = rows.withColumn("__row", (high.cast("decimal(19,0)") * F.lit(2**62).cast("decimal(19,0)") + low).cast("decimal(38,0)"))
     groups = near_duplicates(rows, shingle_words, percent, "__row", text).select("__row", "component_id").dropDuplicates(["__row"])
     first = F.min(F.struct(F.col(key).isNull().alias("loose"), F.col(key).alias("id"), "__row"))
     kept = rows.select(key, "__row").join(groups, "__row").groupBy("component_id").agg(first.alias("first"))
-    kept = materialize(kept.select(F.col("first.__row").alias("__kept")), "kept")
+    kept = staged(kept.select(F.col("first.__row").alias("__kept")), "kept")
     return rows.join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

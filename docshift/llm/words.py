@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 #: White space between words: the space and the control characters from tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Words whose hash a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 def word_count(text: Column) -> Column:
