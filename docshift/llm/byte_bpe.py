@@ -36,13 +36,13 @@ NO_RANK = 1 << 31
 #: Up to this many bytes, all slices are looked up; longer strings go through an automaton in one pass.
 SHORT_BYTES = 24
 #: Pairs of neighbours whose fit a worker remembers.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 250_000
 #: Recently used pieces whose ids a worker remembers, and as many from before them.
 REMEMBERED_PIECES = 400_000
 #: Longer pieces are encoded each time, so the store's size stays bounded.
 REMEMBERED_CHARS = 32
 #: Characters of text that are split into pieces before their ids are looked up.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -194,7 +194,7 @@ class PieceEncoder:
         return next(self.encode_all([text]))
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Packed ids of each text, in order; some megabytes of text are split at a time."""
+        """Packed ids of each text, in order; about a megabyte of text is split at a time."""
         group: list[list[str]] = []
         chars = 0
         for text in texts:
@@ -206,17 +206,18 @@ class PieceEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
-        wanted = set().union(*group)
-        ids = {p: self._known[p] for p in wanted & self._known.keys()}
-        wanted -= ids.keys()
-        ids |= {p: self._before[p] for p in wanted & self._before.keys()}
-        wanted -= ids.keys()
-        ids |= self.encode_pieces(wanted)
         if len(self._known) >= REMEMBERED_PIECES:
             self._before, self._known = self._known, {}
-        self._known |= {p: i for p, i in ids.items() if len(p) <= REMEMBERED_CHARS}
+        known = self._known
+        wanted = set().union(*group).difference(known)
+        again = {p: self._before[p] for p in wanted.intersection(self._before)}
+        known |= again
+        known |= self.encode_pieces(wanted.difference(again))
         for pieces in group:
-            yield b"".join(map(ids.__getitem__, pieces))
+            yield b"".join(map(known.__getitem__, pieces))
+        for piece in wanted:
+            if len(piece) > REMEMBERED_CHARS:
+                del known[piece]
 
 
 class TextEncoder(PieceEncoder):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -85,7 +86,7 @@ class FileTokenizer(PieceEncoder):
     def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         listed = list(pieces)
         found = self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)
-        return {p: struct.pack(f"<{len(f)}I", *f.ids) for p, f in zip(listed, found)}
+        return {p: array("I", f.ids).tobytes() for p, f in zip(listed, found)}
 
 
 @lru_cache(maxsize=2)
