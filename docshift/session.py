@@ -47,8 +47,15 @@ def materialize(df: DataFrame, name: str = "table", partition_by: str | None = N
     With ``partition_by`` the table is laid out by that column, so a later
     filter on it reads only the matching folders.
     """
+    return _stored(df, _table_path(df.sparkSession, name), partition_by)
+
+
+def _table_path(spark: SparkSession, name: str) -> str:
+    return os.path.join(checkpoint_dir(spark), "docshift-tables", f"{name}-{uuid.uuid4().hex}")
+
+
+def _stored(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "docshift-tables", f"{name}-{uuid.uuid4().hex}")
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     # the table takes the place of the shuffles behind it, so their files can go at once
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
@@ -57,6 +64,21 @@ def materialize(df: DataFrame, name: str = "table", partition_by: str | None = N
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
+    """``materialize`` for the time of a block, after which the table's files are gone.
+
+    For large tables in between.  What is built on the table has to be written inside the block.
+    """
+    spark = df.sparkSession
+    path = _table_path(spark, name)
+    try:
+        yield _stored(df, path)
+    finally:
+        # an empty table in its place frees the files on any file system that Spark writes to
+        spark.range(0).write.mode("overwrite").parquet(path)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the actions run inside the block, then restore the previous values."""
