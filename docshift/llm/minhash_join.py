@@ -15,24 +15,27 @@ are found as in a set join with an overlap threshold:
 4. What remains are links between different components in one list.  Its members are
    described by their difference from the list's largest component and joined on
    these differences, again by prefix, so no link is lost and a text that is nearly
-   like thousands of copies is not compared with each of them.
+   like thousands of copies is not compared with each of them.  Most members have
+   little in common with that component; the difference of signatures is enough for
+   them, and only those near it are described by their full sets.
 
 Pairs whose signatures agree often enough are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from math import comb
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.components import components
 from docshift.llm.words import shingle_set
-from docshift.session import materialize, session_settings
+from docshift.session import materialize, session_settings, temporary_table
 
 #: Coordinates of a signature, and the most that may be missed of the pairs that are just similar enough.
 COORDINATES, MISSED = 48, 1 / 20_000
@@ -46,9 +49,14 @@ _SHIFTS = _rng.integers(0, 2**32, COORDINATES, dtype=np.uint32)[:, None]
 BATCH_BYTES = 8 << 20
 
 
+def small_batches(df: DataFrame) -> AbstractContextManager[None]:
+    """Bound what Python steps get at a time, for all that is written inside the block."""
+    return session_settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, its Python steps in small batches."""
-    with session_settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+    with small_batches(df):
         return materialize(df, name)
 
 
@@ -92,13 +100,15 @@ def sketches(docs: DataFrame, shingle_words: int, key: str = "doc_id", text: str
     return docs.select(F.col(key).alias("id"), sketch(F.col(text)).alias("s")).select("id", "s.*")
 
 
+def tokens(signature: str) -> Column:
+    """The coordinate-value pairs of a signature, each as one number."""
+    return F.transform(signature, lambda v, k: F.shiftleft(k.cast("long"), 32) + v.cast("long"))
+
+
 def prefix_postings(classes: DataFrame, matches: int) -> DataFrame:
     """``(token, id)``: each class under its rarest coordinate-value pairs that another class shares."""
-    token = F.posexplode("signature").alias("k", "v")
     # the hash tells different texts of one id apart
-    posted = classes.select("id", F.xxhash64("set_key").alias("row"), token).select(
-        "id", "row", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("v").cast("long")).alias("token")
-    )
+    posted = classes.select("id", F.xxhash64("set_key").alias("row"), F.explode(tokens("signature")).alias("token"))
     shared = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     by_class = posted.join(shared, "token").groupBy("id", "row").agg(
         F.array_sort(F.collect_list(F.struct("n", "token"))).alias("t")  # at most one for each coordinate
@@ -123,8 +133,7 @@ def shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int, key: str,
     hashes = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t or "", shingle_words).view(np.int64), na_action=None), "array<long>")
     wanted = ids.groupBy(F.col("id").alias("__id")).agg(F.max("centre").alias("__centre"))
     found = docs.select(F.col(key).alias("id"), F.col(text).alias("t")).join(wanted, F.col("id") == F.col("__id"))
-    found = found.select("id", hashes("t").alias("s"), F.col("__centre").alias("centre"))
-    return staged(found, "shingles")
+    return found.select("id", hashes("t").alias("s"), F.col("__centre").alias("centre"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,12 +151,44 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(alike("sa", "sb")).select("a", "b")
 
 
+def apart_from_centres(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """``met`` ``(main, id, c)`` with ``row``, which tells texts of one id apart, and ``d``: the pairs of the signature that ``main``'s lacks."""
+    own = classes.select("id", F.xxhash64("set_key").alias("row"), tokens("signature").alias("own"))
+    centres = classes.groupBy(F.col("id").alias("main")).agg(F.min_by("signature", "set_key").alias("centre"))
+    signed = met.join(own, "id").join(centres, "main")
+    return signed.select("main", "id", "c", "row", F.array_except("own", tokens("centre")).alias("d"))
+
+
+def pairs_far_from_centres(away: DataFrame, matches: int, near: int) -> DataFrame:
+    """Pairs ``(a, b)`` from different components around one centre, one or both of them far from it.
+
+    ``away`` comes from ``apart_from_centres``; a text is far where its signature differs from the
+    centre's in more than ``near`` coordinates.  Signatures that differ from the centre's in ``x`` and
+    ``y`` places and agree in ``matches`` share at least ``max(x, y) - (COORDINATES - matches)`` pairs
+    that the centre lacks, so each text is posted under its rarest ones only, as far as they leave
+    room for the rest.  Near copies of the centre lack that many and are not posted at all.
+    """
+    spare = COORDINATES - matches
+    posted = away.select("main", "id", "c", "row", F.size("d").alias("size"), F.explode("d").alias("e"))
+    # what only one component has cannot link two
+    shared = posted.groupBy("main", "e").agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"))
+    shared = shared.filter("lo != hi").select("main", "e", "n")
+    ordered = posted.join(shared, ["main", "e"]).groupBy("main", "id", "c", "row", "size").agg(F.array_sort(F.collect_list(F.struct("n", "e"))).alias("t"))
+    placed = ordered.select("main", "id", "c", "size", F.size("t").alias("left"), F.posexplode("t").alias("at", "t"))
+    placed = placed.select("main", "id", "c", "size", "t.e", (F.col("left") - F.col("at")).alias("room"))
+    placed = staged(placed.filter(f"room >= greatest(size, {near + 1}) - {spare}"), "far")
+    side = lambda x: ["main", "e", *[F.col(k).alias(k + x) for k in ("id", "c", "size", "room")]]
+    pairs = placed.filter(f"size > {near}").select(*side("a")).join(placed.select(*side("b")), ["main", "e"])
+    pairs = pairs.filter(f"ca != cb and (sizeb <= {near} or ida < idb) and least(rooma, roomb) >= greatest(sizea, sizeb) - {spare}")
+    return pairs.select(F.col("ida").alias("a"), F.col("idb").alias("b"))
+
+
 def pairs_around_centres(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` that can hold every link between different components around one centre.
 
     ``met`` has ``main`` (an id, the centre), ``id`` and ``c``, the component that ``id`` is known to
-    belong to; ``sets`` has the shingle sets of all these ids and marks centres.  A set is described by its difference from the centre's set: what only one of the two
-    has.  Sets of ``n`` shingles with ``d`` of difference are similar enough if and only if their
+    belong to; ``sets`` has the shingle sets of all these ids and marks centres.  A set is
+    described by its difference from the centre's set: what only one of the two has.  Sets of ``n`` shingles with ``d`` of difference are similar enough if and only if their
     differences share ``(wa + wb) / 2`` elements or more, where ``w = d - n * (100 - percent) / (100 +
     percent)``.  Where that sum is not positive, both are linked to the set with the least ``w``, so
     one pair for each will do.  All others share an element early enough in their differences, rarest
@@ -199,18 +240,18 @@ def near_duplicates(
     classes = staged(classes, "classes")
     postings = staged(prefix_postings(classes, matches), "postings")
 
-    def sets_of(rows: DataFrame, *ends: str, centre: str | None = None) -> DataFrame:
-        named = F.array(*[F.struct(F.col(end).alias("id"), F.lit(end == centre).alias("centre")) for end in ends])
-        return shingle_sets(rows.select(F.inline(named)), docs, shingle_words, key, text)
-
-    def links(pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+    def agreeing(pairs: DataFrame) -> DataFrame:
         pairs = pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = staged(_agreeing(pairs, classes, matches), "pairs")
-        return staged(confirmed(pairs, sets or sets_of(pairs, "a", "b"), percent), "links")
+        return staged(_agreeing(pairs, classes, matches), "pairs")
+
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(False).alias("centre"))
+    sets_of = lambda ids: temporary_table(shingle_sets(ids, docs, shingle_words, key, text), "shingles")
 
     # the second member differs from list to list, so a copy far from one of them is near another
     pivots = postings.groupBy("token").agg(F.min("id").alias("lo"), F.min_by("id", F.xxhash64("id", "token")).alias("any"))
-    first = links(postings.join(pivots, "token").select(F.col("id").alias("a"), F.explode(F.array("lo", "any")).alias("b")))
+    pairs = agreeing(postings.join(pivots, "token").select(F.col("id").alias("a"), F.explode(F.array("lo", "any")).alias("b")))
+    with small_batches(docs), sets_of(ends(pairs)) as sets:
+        first = staged(confirmed(pairs, sets, percent), "links")
     joined = components(first)
 
     # members of each list by component; the list's largest component is the centre of the rest
@@ -219,9 +260,18 @@ def near_duplicates(
     sizes = members.groupBy("token", "c").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "c")).alias("top"), F.count(F.lit(1)).alias("parts"))
     largest = staged(largest.filter("parts > 1").select("token", F.col("top.c").alias("main")), "lists")
-    met = staged(members.join(largest, "token").select("main", "id", "c").distinct(), "met")
-    sets = sets_of(met, "main", "id", centre="main")
-    joined = components(first.unionByName(links(pairs_around_centres(met, sets, percent), sets)))
+    met = members.join(largest, "token").select("main", "id", "c").distinct()
+    away = staged(apart_from_centres(met, classes), "apart")
+    near = (COORDINATES - matches) * 3 // 2
+    far = agreeing(pairs_far_from_centres(away, matches, near))
+    close = away.filter(F.size("d") <= near).select("main", "id", "c").distinct()
+    several = close.groupBy("main").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo != hi").select("main")
+    close = staged(close.join(several, "main"), "close")
+    around = close.select(F.inline(F.array(F.struct("id", F.lit(False).alias("centre")), F.struct(F.col("main").alias("id"), F.lit(True).alias("centre")))))
+    with small_batches(docs), sets_of(around.unionByName(ends(far))) as sets:
+        pairs = agreeing(pairs_around_centres(close, sets, percent)).unionByName(far).distinct()
+        second = staged(confirmed(pairs, sets, percent), "links")
+    joined = components(first.unionByName(second))
 
     by_set = by_set.join(joined.withColumnRenamed("node", "id"), "id", "left")
     by_set = by_set.select("set_key", F.coalesce("component", "id").alias("c"))

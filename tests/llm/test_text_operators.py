@@ -135,6 +135,18 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(tuple, found), key=str) == sorted(left, key=str)
 
 
+def linked_groups(texts):
+    """The smallest index reachable over links of 80 % of equal word pairs, by comparing all texts."""
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
 def test_texts_nearly_like_many_copies_equal_brute_force(spark):
     """Copies of one text with few changes, and others with so many that some are linked and some just miss."""
     rng = random.Random(8)
@@ -143,18 +155,46 @@ def test_texts_nearly_like_many_copies_equal_brute_force(spark):
     for i in range(90):
         changed = set(rng.sample(range(80), rng.choice([1, 2, 3]) if i < 50 else rng.choice([5, 6, 7, 8, 9])))
         texts.append(" ".join(f"x{rng.randrange(40)}" if at in changed else w for at, w in enumerate(base)))
-    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
-    group = list(range(len(sets)))
-    for a in range(len(sets)):
-        for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
-                low, high = sorted((group[a], group[b]))
-                group = [low if g == high else g for g in group]
+    group = linked_groups(texts)
     assert 1 < len(set(group)) < 41
     found = minhash_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_families_that_share_a_passage_with_many_copies_equal_brute_force(spark):
+    """Texts that have a passage in common with a large group of copies, and are like each other, not like those."""
+    rng = random.Random(18)
+    passage = [f"w{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"end{i % 7}"]) for i in range(40)]
+    for family in range(12):
+        own = [f"f{family}-{i}" for i in range(rng.choice([15, 40, 90, 140]))]
+        for _ in range(8):
+            words = passage + own
+            for at in rng.sample(range(len(words)), rng.randint(1, len(words) // 15)):
+                words[at] = f"x{rng.randrange(30)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    group = linked_groups(texts)
+    assert len(set(group)) > 12
+    found = minhash_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
+def test_far_pairs_need_no_full_sets(spark):
+    """Every pair of signatures that agree often enough is found around any centre, if one of them is far from it."""
+    rng = np.random.default_rng(5)
+    matches, near = 27, 31
+    base = rng.integers(-(2**31), 2**31, (6, minhash_join.COORDINATES))
+    rows = [np.where(rng.random(minhash_join.COORDINATES) < rng.choice([0.1, 0.3, 0.5]), rng.integers(0, 3, minhash_join.COORDINATES), base[i % 6]) for i in range(60)]
+    classes = spark.createDataFrame([(i, str(i).encode(), list(map(int, r))) for i, r in enumerate(rows)], "id long, set_key binary, signature array<int>")
+    met = spark.createDataFrame([(0, i, i) for i in range(60)], "main long, id long, c long")
+    away = minhash_join.apart_from_centres(met, classes)
+    found = {tuple(sorted(r)) for r in minhash_join.pairs_far_from_centres(away, matches, near).collect()}
+    far = [(r != rows[0]).sum() > near for r in rows]
+    wanted = {(a, b) for b in range(60) for a in range(b) if (far[a] or far[b]) and (rows[a] == rows[b]).sum() >= matches}
+    assert len(wanted) > 50 and wanted <= found
+
+
 def test_plain_identifiers_equal_the_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
