@@ -15,6 +15,9 @@ from docshift.session import utc_midnight
 
 OBJECT_ID_PATTERN = "^[0-9a-fA-F]{24}$"
 
+#: Reason given to rows that no rule drops.
+KEPT = "kept"
+
 
 def keep_since(df: DataFrame, col: str, iso_date: str) -> DataFrame:
     """Rows whose (possibly nested) ``col`` is at or after UTC midnight of ``iso_date``.
@@ -124,3 +127,11 @@ def map_columns(df: DataFrame, spec: Mapping[str, str | Column]) -> DataFrame:
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL with a per-column default, keeping every other column as it is."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def first_reason(rules: Sequence[tuple[Column, str]]) -> Column:
+    """Reason of the first rule whose condition is true for a row, or ``kept``; a null condition is false."""
+    out = F
+    for condition, reason in rules:
+        out = out.when(F.coalesce(condition, F.lit(False)), F.lit(reason))
+    return out.otherwise(F.lit(KEPT))

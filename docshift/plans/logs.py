@@ -1,9 +1,11 @@
 """Log lines and their attachments.
 
 Log documents are the largest collection and are skewed: one test item can
-own a tenth of all lines.  The job reads only the columns it needs, applies
-the cutoff at the scan, removes resumed-export copies, resolves items with
-a skew-splitting join and keeps file bytes out of every join but the copy.
+own a tenth of all lines.  A first pass reads only ids and times: it removes
+resumed-export copies, resolves items and files with skew-splitting joins and
+stages what becomes of each line.  The log table, its attachments and the audit
+all start from that narrow table, so message texts are read once and move once,
+by line id, which has no hot values.  File bytes take part in no join but the copy.
 """
 
 from __future__ import annotations
@@ -14,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.functions.columns import url_safe_base64
-from docshift.operators.aggregates import drop_copies
-from docshift.operators.filters import keep_since
+from docshift.operators.filters import KEPT, first_reason, keep_since
 from docshift.operators.ids import assign_ids
-from docshift.operators.joins import skew_join
+from docshift.operators.joins import hot_keys, skew_join
 from docshift.plans.files import (
     DEFAULT_PUBLIC_ROOT,
     FILE_SYSTEM,
@@ -29,6 +30,7 @@ from docshift.plans.files import (
     thumbnail_of,
 )
 from docshift.seeds import DEFAULT_LOG_LEVEL
+from docshift.session import materialize, utc_midnight
 
 LOG_COLUMNS = ["uuid", "log_time", "log_message", "item_id", "last_modified", "log_level", "attachment_id"]
 ATTACHMENT_COLUMNS = ["id", "file_id", "thumbnail_id", "content_type", "project_id", "launch_id", "item_id"]
@@ -82,34 +84,35 @@ class LogTables:
     def blobs(self) -> DataFrame:
         return retained_blobs(self.m.blobs(), self.m.project_ids, self.m.cutoffs.attachments)
 
-    @cached_property
-    def distinct(self) -> DataFrame:
-        """Lines at or after the cutoff, one per document id (resumed-export copies removed)."""
-        cut = keep_since(self.source, "logTime", self.m.cutoffs.log_cutoff)
-        return drop_copies(log_rows(cut), "uuid")
-
-    @cached_property
-    def kept_without_file(self) -> DataFrame:
-        """Kept lines that name no stored file (most of them).
+    def classify(self, documents: DataFrame) -> DataFrame:
+        """What becomes of each log document: one narrow row per id, staged.
 
-        They need only the item lookup: no blob join, no attachment
-        numbering, and they are computed once for the ``log`` table.
+        Gives ``uuid``, ``copies`` (equal documents of a resumed export), ``log_time``, ``item_id``,
+        ``launch_id``, the metadata of its retained file, if any, and ``reason``: why the line is
+        dropped, or ``kept``.  A line whose file belongs to a project that was not migrated is dropped.
         """
-        plain = self.distinct.filter(F.col("blob_id").isNull())
-        resolved = skew_join(plain, self.item_ids, ["item_uuid"], "inner")
-        no_blob = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.blobs.schema.fields if f.name != "blob_id"]
-        return resolved.select("*", *no_blob)
+        lines = log_rows(documents).groupBy("uuid").agg(
+            F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("item_uuid", "log_time", "blob_id")]
+        )
+        lines = materialize(lines, "log-lines")
+        placed = skew_join(lines, self.item_ids, ["item_uuid"], "left")
+        found = skew_join(placed, self.blobs, ["blob_id"], "left", hot=hot_keys(lines, "blob_id"))
+        reason = first_reason([
+            (F.col("log_time") < utc_midnight(self.m.cutoffs.log_cutoff), "before_cutoff"),
+            (F.col("item_id").isNull(), "unknown_item"),
+            (F.col("blob_found") & F.col("project_id").isNull(), "unknown_blob_project"),
+        ])
+        return materialize(found.drop("item_uuid").withColumn("reason", reason), "log-reasons")
 
     @cached_property
-    def kept_with_file(self) -> DataFrame:
-        """Kept lines that name a stored file, with the file's metadata when it is retained."""
-        named = self.distinct.filter(F.col("blob_id").isNotNull())
-        return resolve_logs(named, self.item_ids, self.blobs)
+    def recent(self) -> DataFrame:
+        """Source documents at or after the cutoff."""
+        return keep_since(self.source, "logTime", self.m.cutoffs.log_cutoff)
 
     @cached_property
     def kept(self) -> DataFrame:
-        with_file = self.kept_with_file
-        return self.kept_without_file.unionByName(with_file.select(*self.kept_without_file.columns))
+        """Narrow rows of the lines to load, as ``classify`` gives them."""
+        return self.classify(self.recent).filter(F.col("reason") == KEPT)
 
     @cached_property
     def attachments(self) -> DataFrame:
@@ -120,8 +123,7 @@ class LogTables:
         ``safe_name`` is false.  So is a file whose name is empty or ends like a
         folder's; the plan lists it by that name all the same (``planned_path``).
         """
-        with_file = self.kept_with_file.filter(F.col("project_id").isNotNull())
-        numbered = assign_ids(with_file, ["uuid"])
+        numbered = assign_ids(self.kept.filter(F.col("project_id").isNotNull()), ["uuid"])
         safe = safe_file_name(F.col("file_name"))
         name = F.when(safe & names_a_file(F.col("file_name")), F.col("file_name")).otherwise(F.col("blob_id"))
         path = lambda file_name: attachment_path(F.col("project_id"), F.col("upload_date"), F.col("uuid"), file_name)
@@ -131,13 +133,10 @@ class LogTables:
 
     @property
     def log_table(self) -> DataFrame:
-        """The ``log`` table; lines without attachment skip the attachment numbering entirely."""
-        no_attachment = F.lit(None).cast("bigint").alias("attachment_id")
-        plain = self.kept_without_file.select(*LOG_COLUMNS[:-1], no_attachment).unionByName(
-            self.kept_with_file.filter(F.col("project_id").isNull()).select(*LOG_COLUMNS[:-1], no_attachment)
-        )
-        attached = self.attachments.select(*LOG_COLUMNS[:-1], F.col("id").alias("attachment_id"))
-        return plain.unionByName(attached)
+        """The ``log`` table: texts joined to their line's narrow row, copies removed where they met for that."""
+        attached = self.attachments.select("uuid", F.col("id").alias("attachment_id"))
+        placed = self.kept.select("uuid", "item_id").join(attached, "uuid", "left")
+        return log_rows(self.recent).join(placed, "uuid").select(*LOG_COLUMNS).dropDuplicates(["uuid"])
 
     @property
     def manifest(self) -> DataFrame:

@@ -42,12 +42,18 @@ def test_item_and_log_cutoffs_reach_the_scan(spark, source):
     m = Migration(spark, source)
     items_plan = plan_text(m.items.candidates)
     assert any("GreaterThanOrEqual(start_time" in l for l in items_plan.splitlines() if "PushedFilters" in l)
-    logs_plan = plan_text(m.logs.kept)
+    logs_plan = plan_text(m.logs.log_table)
     assert any("GreaterThanOrEqual(logTime" in l for l in logs_plan.splitlines() if "PushedFilters" in l)
-    blob_scans = [l for l in logs_plan.splitlines() if "blob_files" in l and "FileScan" in l]
+    blob_scans = [l for l in plan_text(m.logs.blobs).splitlines() if "blob_files" in l and "FileScan" in l]
     assert blob_scans and all("content#" not in l and "content:binary" not in l for l in blob_scans)
 
 
+@pytest.mark.parametrize("job, reads", [(jobs.migrate_logs, 1), (jobs.plan_blob_paths, 0), (jobs.orphan_rows, 0), (jobs.migration_rejects, 0)])
+def test_log_texts_are_read_once_at_most(spark, source, job, reads):
+    scans = [l for l in plan_text(job(spark, source)).splitlines() if "FileScan" in l and "item_logs" in l]
+    assert len(scans) == reads and all("logMsg" in l for l in scans)
+
+
 @pytest.mark.parametrize(
     "job", [jobs.migrate_items, jobs.migrate_logs, jobs.migrate_statistics, jobs.expand_acl, jobs.tickets,
             jobs.migrate_widgets]
