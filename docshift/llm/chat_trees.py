@@ -84,7 +84,7 @@ def chosen_paths(messages: DataFrame, branches: int | None) -> DataFrame:
     nodes = messages.select("id", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
     there = nodes.select(F.col("id").alias("up"), F.lit(1).alias("found"))
     nodes = nodes.join(there, "up", "left").withColumn("up", F.when(F.col("found") == 1, F.col("up"))).drop("found")
-    level = materialize(nodes.select("id", "up", "total", F.lit(1).alias("steps"), F.col("id").alias("root")), "messages")
+    level = materialize(nodes.select("id", "up", "total", F.lit(1).cast("long").alias("steps"), F.col("id").alias("root")), "messages")
     levels = [level]
     most = level.count().bit_length() + 1  # a longer way would have to repeat a message
     while len(levels) <= most and not level.filter("up is not null").isEmpty():

@@ -299,6 +299,33 @@ def test_training_order_survives_encoding(spark, tmp_path):
     assert [r.doc_id for r in encoded.collect()] == in_files("mix")
 
 
+def test_documents_come_when_their_source_is_due(spark):
+    """Before each document, a source has given as many words as its schedule asks for until then."""
+    rng = random.Random(16)
+    rows = [(i, made_up_text(rng, rng.randint(1, 60)), rng.choice("aab")) for i in range(200)]
+    schedules = [[1.0, 3.0, 0.0, 2.0], [4.0, 1.0]]
+    placed = curriculum_mix.placements(spark.createDataFrame(rows, "doc_id long, text string, source string"), schedules).collect()
+    assert sorted(r.doc_id for r in placed) == list(range(200))
+    for source, schedule in zip("ab", schedules):
+        rest = [r for r in placed if r.source == source]
+        given, phases = 0, len(schedule)
+        for at, size in sorted((p, r.size) for r in rest for p in r.positions):
+            passed = int(min(at * phases, phases - 1e-9))
+            asked = (sum(schedule[:passed]) + (at * phases - passed) * schedule[passed]) / sum(schedule)
+            assert abs(given - asked * rest[0].target) < 1e-3
+            given += size
+        assert abs(given - rest[0].target) <= 60
+
+
+def test_mix_keeps_a_position_column_of_the_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"some words {i}", "a", f"p{i}") for i in range(9)], "doc_id long, text string, source string, Position string")
+    corpus_pipeline.mixed_documents(spark, docs, "").write.parquet(str(tmp_path / "mix"))
+    mixed = spark.read.parquet(str(tmp_path / "mix"))
+    assert mixed.columns[:4] == docs.columns and all(r.Position == f"p{r.doc_id}" for r in mixed.collect())
+    encoded = corpus_pipeline.encoded_documents(spark, mixed, "").collect()
+    assert sorted((r.doc_id, r.position) for r in encoded) == sorted((r[0], r[4]) for r in mixed.collect())
+
+
 def test_classifier_on_texts_it_has_not_seen():
     rng = random.Random(3)  # made-up words stand for insults
     def sample(n):
