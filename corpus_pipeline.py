@@ -26,12 +26,19 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source as often as its target asks and put documents in training order."""
-    return curriculum_mix.mixed_documents(docs, queries.SCHEDULES, position="position")
+    """Take each source as often as its target asks and put documents in training order.
+
+    The position comes last, under a name that no column of the documents has.
+    """
+    name, taken = "position", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return curriculum_mix.mixed_documents(docs, queries.SCHEDULES, position=name)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text as token ids, in training order."""
+    docs = docs.select("doc_id", "text", docs[docs.columns[-1]].alias("position"))
     # sorted before encoding: a sort samples its input first, and would encode everything twice
     return byte_bpe.encode_documents(docs.orderBy(*ORDER), queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"), keep=("doc_id", "position"))
 
