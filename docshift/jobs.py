@@ -141,6 +141,27 @@ def directory_configs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rows_of(spark, source_dir, tables, "auth_config")
 
 
+def service_integrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``integration`` rows of mail servers, LDAP and Active Directory, with their settings document.
+
+    The table is written together with the directory configurations, which have the ids of their
+    integrations.
+    """
+    from docshift.plans.context import work_dir
+    from docshift.sources.collections import scan_target
+    from docshift.sources.sinks import write_table
+
+    tables, target = _run(spark, source_dir).settings_tables, work_dir(spark, "integrations")
+    if "integration" not in tables:
+        raise ValueError(f"the export in {source_dir} has neither server_settings nor auth_config")
+    for table in ("integration", "ldap_config", "active_directory_config"):
+        if table in tables:
+            write_table(tables[table], target, table)
+    return scan_target(spark, target, "integration").select(
+        "id", "source_id", "name", F.col("type").cast("bigint").alias("type"), "enabled", "params", "creator"
+    )
+
+
 # ---- launches ---------------------------------------------------------------
 
 
@@ -374,6 +395,40 @@ def check_enums(spark: SparkSession, source_dir: str) -> DataFrame:
     return check(_run(spark, source_dir))
 
 
+# ---- after the migration ------------------------------------------------------
+
+
+def analyzer_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure logs with their defect type, written in one folder for each project."""
+    from docshift.plans.context import work_dir
+    from docshift.plans.reports import analyzer_index as index
+    from docshift.sources.sinks import write_split
+
+    return write_split(index(_run(spark, source_dir)), work_dir(spark, "analyzer-index"), ["project_id"])
+
+
+def flaky_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tests of each project that keep switching between passed and failed."""
+    from docshift.plans.reports import flaky_tests as flaky
+
+    return flaky(_run(spark, source_dir))
+
+
+def cleanup_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the target's clean-up job of 15 August 2019 would delete of each project."""
+    from docshift.plans.reports import cleanup_preview as preview
+
+    return preview(_run(spark, source_dir))
+
+
+def archive_old_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives the runs that the migration leaves behind, with their items, logs and files, and lists what it holds."""
+    from docshift.plans.archive import archive_runs
+    from docshift.plans.context import work_dir
+
+    return archive_runs(_run(spark, source_dir), work_dir(spark, "archive"))
+
+
 # ---- restartable loads, streams and files -----------------------------------
 
 

@@ -34,14 +34,15 @@ def _main_rows(items: DataFrame) -> DataFrame:
         F.col("has_childs").alias("has_children"),
         flag_non_empty("retries").alias("has_retries"),
         F.col("parent").alias("parent_uuid"), F.col("path").alias("path_uuids"),
-        "launch_id", F.lit(None).cast("string").alias("main_uuid"),
+        "launch_id", F.col("launch_id").alias("run_id"), F.lit(None).cast("string").alias("main_uuid"),
         "statistics", "issue", F.size("path").alias("depth"),
     )
 
 
 def _retry_rows(items: DataFrame) -> DataFrame:
     r = items.select(
-        F.col("_id").alias("main_uuid"), F.size("path").alias("depth"), F.explode("retries").alias("r")
+        F.col("_id").alias("main_uuid"), F.col("launch_id").alias("run_id"), F.size("path").alias("depth"),
+        F.explode("retries").alias("r"),
     )
     return r.select(
         F.col("r._id").alias("uuid"), *[F.col(f"r.{c}").alias(c) for c in _SHARED],
@@ -50,7 +51,7 @@ def _retry_rows(items: DataFrame) -> DataFrame:
         F.lit(None).cast("boolean").alias("has_retries"),
         F.lit(None).cast("string").alias("parent_uuid"),
         F.lit(None).cast("array<string>").alias("path_uuids"),
-        F.lit(None).cast("bigint").alias("launch_id"), "main_uuid",
+        F.lit(None).cast("bigint").alias("launch_id"), "run_id", "main_uuid",
         F.lit(None).cast(items.schema["statistics"].dataType).alias("statistics"),
         F.lit(None).cast(items.schema["issue"].dataType).alias("issue"), "depth",
     )
@@ -61,7 +62,9 @@ class ItemTables:
 
     ``numbered`` holds every migrated main item and retry with its
     ``item_id`` and is materialized once; the tables below are projections
-    and joins of it.  Items in ``known`` ``(uuid, item_id)`` keep their id.
+    and joins of it.  Its ``run_id`` is the launch that a row belongs to, which
+    ``launch_id`` gives for main items only.  Items in ``known`` ``(uuid, item_id)``
+    keep their id.
     """
 
     def __init__(self, test_items: DataFrame, launch_ids: DataFrame, cutoff: str, known: DataFrame | None = None) -> None:

@@ -138,6 +138,18 @@ class LogTables:
         placed = self.kept.select("uuid", "item_id").join(attached, "uuid", "left")
         return log_rows(self.recent).join(placed, "uuid").select(*LOG_COLUMNS).dropDuplicates(["uuid"])
 
+    def failures(self, level: int) -> DataFrame:
+        """``(uuid, item_id, log_level, log_message)`` of loaded lines from ``level`` on that have a text.
+
+        Other lines are left out in the scan, before texts move.
+        """
+        wanted = log_rows(self.recent).select("uuid", "log_level", "log_message").filter(
+            (F.col("log_level") >= level) & (F.col("log_message") != "")
+        )
+        return wanted.join(self.kept.select("uuid", "item_id"), "uuid").dropDuplicates(["uuid"]).select(
+            "uuid", "item_id", "log_level", "log_message"
+        )
+
     @property
     def manifest(self) -> DataFrame:
         """``plan_blob_paths``: attachments with a usable file name."""

@@ -53,7 +53,7 @@ def migration_tables(m, store_root: str, resize=None):
     if "integration" in settings:
         # trackers follow the settings in the shared table
         behind = F.col("id") + count_rows(settings["integration"])
-        integrations = settings["integration"].unionByName(integrations.withColumn("id", behind))
+        integrations = settings["integration"].select(*INTEGRATION_COLUMNS).unionByName(integrations.withColumn("id", behind))
     yield "integration", integrations
     yield "launch", m.launches
     yield "launch_number", launch_plans.launch_numbers(m.read("launch_counters"), m.launch_ids, m.project_ids)

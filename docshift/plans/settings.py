@@ -8,7 +8,8 @@ produces, keyed by table name.
 
 Integrations of every kind (e-mail server, LDAP, Active Directory, bug
 trackers) share one ``integration`` id space; the ``first_id`` arguments let
-the caller place each group after the previous one.  The ``type`` column is
+the caller place each group after the previous one; ``source_id`` names the
+settings document that an integration comes from.  The ``type`` column is
 text that the loader resolves against the target's integration types: the
 seeded type id for e-mail and directory integrations, and the type name for
 bug trackers.
@@ -122,7 +123,9 @@ def server_settings(settings: DataFrame, first_integration_id: int = 1) -> dict[
         document_field(mail, "serverEmailDetails", "username", "string").alias("creator"),
         F.lit(None).cast("bigint").alias("project_id"),
     )
-    integration = assign_ids(email, ["_id"], start=first_integration_id).select(*INTEGRATION_COLUMNS)
+    integration = assign_ids(email, ["_id"], start=first_integration_id).select(
+        *INTEGRATION_COLUMNS, F.col("_id").alias("source_id")
+    )
     return {"server_settings": kv, "integration": integration}
 
 
@@ -268,7 +271,7 @@ def directory_configs(
         F.col("activeDirectory.domain").alias("domain"),
     )
     return {
-        "integration": integrations.select(*INTEGRATION_COLUMNS),
+        "integration": integrations.select(*INTEGRATION_COLUMNS, F.col("_id").alias("source_id")),
         "ldap_synchronization_attributes": sync.select(*SYNC_ATTRIBUTE_COLUMNS),
         "ldap_config": ldap,
         "active_directory_config": ad,

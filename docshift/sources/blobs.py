@@ -1,4 +1,4 @@
-"""Copying stored files to the target store on the executors.
+"""Copying stored files to the target store on the executors, and checking what is stored there.
 
 Bytes never pass through the driver: a manifest of ``(path, content)`` rows
 is written by ``mapInArrow`` tasks straight to the target file system
@@ -10,10 +10,14 @@ file instead of leaving a second copy.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docshift.operators.joins import skew_join
+from docshift.session import materialize
+
 COPY_SCHEMA = "path string, stored string, bytes bigint, md5 string, error string"
 
 Resize = Callable[[bytes, tuple[int, int]], bytes]
@@ -39,25 +43,35 @@ def file_batches(spark) -> dict[str, str]:
     }
 
 
+def _store_opener():
+    """``root -> (file system, path of the root in it)``, for functions that are shipped by value."""
+
+    def open_store(root):
+        from pyarrow import fs as _fs
+
+        if root.startswith("file:"):
+            return _fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+        if "://" in root:
+            return _fs.FileSystem.from_uri(root)
+        return _fs.LocalFileSystem(), root
+
+    return open_store
+
+
 def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
     """The executor-side copy function.
 
     It is self-contained (only ``pyarrow`` and the standard library), so it
     is shipped by value and executors need no copy of this package.
     """
+    open_store = _store_opener()
 
     def write(batches):
         import hashlib as _hashlib
 
         import pyarrow as _pa
-        from pyarrow import fs as _fs
 
-        if root.startswith("file:"):
-            filesystem, base = _fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-        elif "://" in root:
-            filesystem, base = _fs.FileSystem.from_uri(root)
-        else:
-            filesystem, base = _fs.LocalFileSystem(), root
+        filesystem, base = open_store(root)
         schema = _pa.schema([("path", _pa.string()), ("stored", _pa.string()), ("bytes", _pa.int64()),
                              ("md5", _pa.string()), ("error", _pa.string())])
         for batch in batches:
@@ -129,6 +143,96 @@ def thumbnail_blobs(manifest: DataFrame, root: str, size: tuple[int, int], resiz
     )
 
 
+def _lister(root: str, recursive: bool):
+    """Lists the folders of its rows: files with their size, folders without one."""
+    open_store = _store_opener()
+
+    def entries(batches):
+        import pyarrow as _pa
+        from pyarrow import fs as _fs
+
+        filesystem, base = open_store(root)
+        base = base.rstrip("/")
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                selector = _fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+                found = [f for f in filesystem.get_file_info(selector) if f.is_file or not recursive]
+                yield _pa.RecordBatch.from_pydict(
+                    {"path": [f.path[len(base):].lstrip("/") for f in found], "bytes": [f.size if f.is_file else None for f in found]},
+                    schema=_pa.schema([("path", _pa.string()), ("bytes", _pa.int64())]),
+                )
+
+    return entries
+
+
+def stored_files(spark: SparkSession, root: str, levels: int = 3) -> DataFrame:
+    """``(path, bytes)`` of every file under ``root``, hidden ones too; a missing root has none.
+
+    Executors list the folders.  The first ``levels`` levels are dealt out folder by folder, which
+    splits the files of a large project too; each folder below is listed as a whole.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders, found = spark.createDataFrame([("",)], "path string"), []
+    for level in range(levels + 1):
+        # a given number of tasks, as so few bytes would be dealt to a single one otherwise
+        listing = folders.repartition(tasks).mapInArrow(_lister(root, level == levels), "path string, bytes bigint")
+        listed = materialize(listing, "listed-files")
+        found.append(listed.filter(F.col("bytes").isNotNull()))
+        folders = listed.filter(F.col("bytes").isNull()).select("path")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _hasher(root: str):
+    open_store = _store_opener()
+
+    def hashes(batches):
+        import hashlib as _hashlib
+
+        import pyarrow as _pa
+
+        filesystem, base = open_store(root)
+        for batch in batches:
+            paths, sums = batch.column("path").to_pylist(), []
+            for path in paths:
+                digest = _hashlib.md5()
+                with filesystem.open_input_stream(f"{base.rstrip('/')}/{path}") as stream:
+                    while block := stream.read(8 * 1024 * 1024):
+                        digest.update(block)
+                sums.append(digest.hexdigest())
+            yield _pa.RecordBatch.from_pydict(
+                {"path": paths, "md5": sums}, schema=_pa.schema([("path", _pa.string()), ("md5", _pa.string())])
+            )
+
+    return hashes
+
+
+def file_faults(expected: DataFrame, blobs: DataFrame, root: str) -> DataFrame:
+    """``(path, problem, blob_id, expected_bytes, stored_bytes)`` of each path of a store that is at fault.
+
+    ``expected`` names the blob ``(path, blob_id)`` that each path holds, ``blobs`` has the source files
+    ``(_id, content)``.  A file is ``missing``, ``changed`` or ``unknown`` (not expected).  Stored files
+    are read only where their length is right, in blocks; source files are hashed before they are joined.
+    """
+    spark = blobs.sparkSession
+    source = blobs.select(
+        F.col("_id").alias("blob_id"), F.octet_length("content").cast("bigint").alias("expected_bytes"), F.md5("content").alias("source_md5")
+    )
+    wanted = skew_join(expected.select("path", "blob_id"), source, ["blob_id"])
+    stored = stored_files(spark, root).withColumnRenamed("bytes", "stored_bytes")
+    compared = materialize(wanted.join(stored, "path", "full"), "compared-files")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    same_length = compared.filter(F.col("expected_bytes") == F.col("stored_bytes")).select("path")
+    read = same_length.repartition(tasks).mapInArrow(_hasher(root), "path string, md5 string")
+    problem = (
+        F.when(F.col("stored_bytes").isNull(), "missing")
+        .when(F.col("blob_id").isNull(), "unknown")
+        .when(F.col("md5").isNull() | (F.col("md5") != F.col("source_md5")), "changed")
+    )
+    return compared.join(read, "path", "left").select(
+        "path", problem.alias("problem"), "blob_id", "expected_bytes", "stored_bytes"
+    ).filter(F.col("problem").isNotNull())
+
+
 def default_resizer() -> Resize | None:
     """A Pillow-based resizer when Pillow is installed, else None."""
     try:

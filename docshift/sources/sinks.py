@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docshift.session import session_settings
+
 
 def write_table(df: DataFrame, target_dir: str, table: str, mode: str = "overwrite") -> str:
     """Write a table as Parquet under ``target_dir/table``; returns the path.
@@ -20,6 +22,19 @@ def write_table(df: DataFrame, target_dir: str, table: str, mode: str = "overwri
     return path
 
 
+def write_split(df: DataFrame, path: str, by: Sequence[str], rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write ``df`` in one folder for each value of the columns ``by``, and read it back.
+
+    Small groups share a task and get one file each.  A large one is split over several tasks by the
+    bytes that its rows take, so none writes it whole, and no file has more than ``rows_per_file`` rows.
+    An empty text in ``by`` comes back as NULL.
+    """
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        writer = df.hint("rebalance", *by).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 5000) -> None:
     """Append a table to a relational database through JDBC in batches."""
     df.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docshift import jobs
 from docshift.plans.context import Migration
-from docshift.sources.blobs import copy_blobs, thumbnail_blobs
+from docshift.sources.blobs import copy_blobs, file_faults, thumbnail_blobs
 
 MANIFEST = "path string, content binary"
 
@@ -115,3 +115,26 @@ def test_files_without_a_usable_name_stay_in_the_plan(spark, data_dir):
     for k, r in stored.items():
         if r.file_name in ("", "dir/"):
             assert planned[k].endswith("/" + r.file_name) and r.path.endswith("/" + r.blob_id)
+
+
+def test_faults_of_a_store_are_found_wherever_they_are(spark, tmp_path):
+    contents = {"sound": b"abc", "gone": b"x", "longer": b"12", "swapped": b"ab", "empty": b"", "shared": b"same"}
+    blobs = spark.createDataFrame([(k, bytearray(v)) for k, v in contents.items()], "_id string, content binary")
+    stored = {
+        "1/2/aa/bb/cc/dd/.hidden": b"abc", "longer": b"123", "1/_x y%20é": b"ba", "1/2/empty": b"",
+        "users/a": b"same", "users/b": b"samE", "1/2/3/4/5/stray": b"?",
+    }
+    for path, content in stored.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    expected = spark.createDataFrame([
+        ("1/2/aa/bb/cc/dd/.hidden", "sound"), ("1/gone", "gone"), ("longer", "longer"), ("1/_x y%20é", "swapped"),
+        ("1/2/empty", "empty"), ("users/a", "shared"), ("users/b", "shared"),
+    ], "path string, blob_id string")
+    assert {tuple(r) for r in file_faults(expected, blobs, str(tmp_path)).collect()} == {
+        ("1/gone", "missing", "gone", 1, None), ("longer", "changed", "longer", 2, 3),
+        ("1/_x y%20é", "changed", "swapped", 2, 2), ("users/b", "changed", "shared", 4, 4),
+        ("1/2/3/4/5/stray", "unknown", None, None, 1),
+    }
+    missing = file_faults(expected, blobs, str(tmp_path / "nowhere")).collect()
+    assert len(missing) == 7 and {r.problem for r in missing} == {"missing"}

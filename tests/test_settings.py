@@ -4,8 +4,13 @@ All values below (tokens, secrets, host names) are made up for the tests.
 """
 
 import json
+import os
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
+
+from docshift import jobs
 from docshift.plans import settings as plans
 from docshift.schemas import COLLECTIONS
 
@@ -130,8 +135,6 @@ def test_directory_configs(spark):
 
 
 def test_full_run_loads_settings_with_one_integration_id_space(spark, data_dir, tmp_path):
-    import os
-
     from docshift.plans.context import Migration
     from docshift.plans.migration import run_migration
 
@@ -165,12 +168,23 @@ def test_full_run_loads_settings_with_one_integration_id_space(spark, data_dir,
 
 
 def test_settings_jobs_name_the_missing_collection(spark, data_dir, tmp_path):
-    import os
-
-    import pytest
-
-    from docshift import jobs
-
     os.symlink(os.path.join(data_dir, "sf0.001", "members.parquet"), tmp_path / "members.parquet")
     with pytest.raises(ValueError, match="oauth_access_token"):
         jobs.migrate_tokens(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_service_integrations_hold_every_section_that_is_present(spark, data_dir, folder):
+    source = os.path.join(data_dir, folder)
+    expected = {}
+    for s in pq.read_table(os.path.join(source, "server_settings.parquet")).to_pylist():
+        if (mail := s["serverEmailDetails"]) is not None:
+            expected[s["_id"], "email server"] = (2, mail["enabled"], mail["username"], {k: v for k, v in mail.items() if v is not None})
+    for a in pq.read_table(os.path.join(source, "auth_config.parquet")).to_pylist():
+        for section, name in [("ldap", "ldap"), ("activeDirectory", "ad")]:
+            if a[section] is not None:
+                expected[a["_id"], name] = (1, a[section]["enabled"], "mongodb", None)
+    rows = jobs.service_integrations(spark, source).collect()
+    got = {(r.source_id, r.name): (r.type, r.enabled, r.creator, r.params and json.loads(r.params)["params"]) for r in rows}
+    assert got == expected and expected
+    assert len({r.id for r in rows}) == len(rows) == len(expected)
