@@ -102,35 +102,18 @@ def attachment_copies(logs, root: str, resize=None) -> tuple[DataFrame, DataFram
     the copies run exactly once per call.
     """
     from docshift.seeds import ATTACHMENT_THUMBNAIL
-    from docshift.session import materialize, session_settings
-    from docshift.sources.blobs import copy_blobs, file_batches, thumbnail_blobs
+    from docshift.sources.blobs import store_with_thumbnails
 
-    manifest = logs.copy_manifest()
-    images = manifest.filter(F.col("thumbnail_path").isNotNull()).select(
-        F.col("thumbnail_path").alias("path"), "content"
-    )
-    with session_settings(manifest.sparkSession, file_batches(manifest.sparkSession)):
-        copied = materialize(copy_blobs(manifest.select("path", "content"), root), "copied")
-        thumbs = materialize(thumbnail_blobs(images, root, ATTACHMENT_THUMBNAIL, resize), "thumbnails")
-    return copied, thumbs
+    return store_with_thumbnails(logs.copy_manifest(), root, ATTACHMENT_THUMBNAIL, resize)
 
 
 def avatar_copies(avatars: DataFrame, blobs_with_content: DataFrame, root: str, resize=None) -> tuple[DataFrame, DataFrame]:
     """Copy avatar photos to ``users/<login>`` and store their thumbnails; returns both status tables."""
     from docshift.seeds import AVATAR_THUMBNAIL
-    from docshift.session import materialize, session_settings
-    from docshift.sources.blobs import copy_blobs, file_batches, thumbnail_blobs
+    from docshift.sources.blobs import store_with_thumbnails
 
     content = blobs_with_content.select(F.col("_id").alias("blob_id"), "content")
-    manifest = avatars.join(content, "blob_id")
-    with session_settings(manifest.sparkSession, file_batches(manifest.sparkSession)):
-        copied = materialize(copy_blobs(manifest.select("path", "content"), root), "avatars")
-        thumbs = materialize(
-            thumbnail_blobs(manifest.select(F.col("thumbnail_path").alias("path"), "content"), root,
-                            AVATAR_THUMBNAIL, resize),
-            "avatar_thumbnails",
-        )
-    return copied, thumbs
+    return store_with_thumbnails(avatars.join(content, "blob_id"), root, AVATAR_THUMBNAIL, resize)
 
 
 def users_with_avatars(users: DataFrame, members: DataFrame, avatars: DataFrame, copied: DataFrame,

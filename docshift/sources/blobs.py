@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.operators.joins import skew_join
-from docshift.session import materialize
+from docshift.session import materialize, session_settings
 
 COPY_SCHEMA = "path string, stored string, bytes bigint, md5 string, error string"
 
@@ -58,11 +58,12 @@ def _store_opener():
     return open_store
 
 
-def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
+def _writer(root: str, outputs: dict[str, Callable[[bytes], bytes] | None]):
     """The executor-side copy function.
 
-    It is self-contained (only ``pyarrow`` and the standard library), so it
-    is shipped by value and executors need no copy of this package.
+    ``outputs`` maps each column that holds a target path to what is done to the content before it
+    is stored there; a NULL path stores nothing.  The function is self-contained (only ``pyarrow``
+    and the standard library), so it is shipped by value and executors need no copy of this package.
     """
     open_store = _store_opener()
 
@@ -72,57 +73,56 @@ def _writer(root: str, transform: Callable[[bytes], bytes | None] | None):
         import pyarrow as _pa
 
         filesystem, base = open_store(root)
-        schema = _pa.schema([("path", _pa.string()), ("stored", _pa.string()), ("bytes", _pa.int64()),
-                             ("md5", _pa.string()), ("error", _pa.string())])
+        schema = _pa.schema([("output", _pa.string()), ("path", _pa.string()), ("stored", _pa.string()),
+                             ("bytes", _pa.int64()), ("md5", _pa.string()), ("error", _pa.string())])
+
+        def store(path, data):
+            target = base.rstrip("/") + "/" + path
+            if ".." in path.split("/"):
+                raise ValueError("the path leaves the store")
+            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            with filesystem.open_output_stream(target) as stream:
+                stream.write(data)
+            return {"stored": target, "bytes": len(data), "md5": _hashlib.md5(data).hexdigest()}
+
         for batch in batches:
-            paths = batch.column("path")
-            contents = batch.column("content")
-            out = {"path": [], "stored": [], "bytes": [], "md5": [], "error": []}
+            contents, rows = batch.column("content"), []
             for i in range(batch.num_rows):
-                # one file at a time in Python, so a batch of large files is not copied twice
-                path, content = paths[i].as_py(), contents[i].as_py()
-                target = base.rstrip("/") + "/" + path
-                data, error = content, None
-                if transform is not None and content is not None:
+                content = contents[i].as_py()  # one file at a time in Python, so a batch of large files is not copied twice
+                for output, change in outputs.items():
+                    path = batch.column(output)[i].as_py()
+                    if path is None:
+                        continue
+                    row = {"output": output, "path": path}
+                    rows.append(row)
+                    if content is None:
+                        row["error"] = "no_content"
+                        continue
+                    try:
+                        data = content if change is None else change(content)
+                    except Exception as exc:  # whatever a resizer raises on bytes that are no image
+                        row["error"] = type(exc).__name__
+                        continue
                     try:
-                        data = transform(content)
-                    except Exception as exc:
-                        data, error = None, type(exc).__name__
-                out["path"].append(path)
-                if data is None:
-                    out["stored"].append(None)
-                    out["bytes"].append(None)
-                    out["md5"].append(None)
-                    out["error"].append(error or "no_content")
-                    continue
-                try:
-                    if ".." in path.split("/"):
-                        raise ValueError("the path leaves the store")
-                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    with filesystem.open_output_stream(target) as stream:
-                        stream.write(data)
-                except (OSError, ValueError) as exc:  # one file that cannot be stored stops no others
-                    out["stored"].append(None)
-                    out["bytes"].append(None)
-                    out["md5"].append(None)
-                    out["error"].append(type(exc).__name__)
-                    continue
-                out["stored"].append(target)
-                out["bytes"].append(len(data))
-                out["md5"].append(_hashlib.md5(data).hexdigest())
-                out["error"].append(None)
-            yield _pa.RecordBatch.from_pydict(out, schema=schema)
+                        row.update(store(path, data))
+                    except (OSError, ValueError) as exc:  # one file that cannot be stored stops no others
+                        row["error"] = type(exc).__name__
+            yield _pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return write
 
 
+def _store(manifest: DataFrame, root: str, outputs: dict[str, Callable[[bytes], bytes] | None]) -> DataFrame:
+    return manifest.select(*outputs, "content").mapInArrow(_writer(root, outputs), f"output string, {COPY_SCHEMA}")
+
+
 def copy_blobs(manifest: DataFrame, root: str) -> DataFrame:
     """Write each ``content`` to ``root/path``; one status row per file.
 
     ``manifest`` holds ``path`` and ``content`` (binary).  Returns
     ``(path, stored, bytes, md5, error)``; ``stored`` is the full target path.
     """
-    return manifest.select("path", "content").mapInArrow(_writer(root, None), COPY_SCHEMA)
+    return _store(manifest, root, {"path": None}).drop("output")
 
 
 def thumbnail_blobs(manifest: DataFrame, root: str, size: tuple[int, int], resize: Resize | None) -> DataFrame:
@@ -138,9 +138,26 @@ def thumbnail_blobs(manifest: DataFrame, root: str, size: tuple[int, int], resiz
             "path", F.lit(None).cast("string").alias("stored"), F.lit(None).cast("bigint").alias("bytes"),
             F.lit(None).cast("string").alias("md5"), F.lit("no_resizer").alias("error"),
         )
-    return manifest.select("path", "content").mapInArrow(
-        _writer(root, lambda data: resize(data, size)), COPY_SCHEMA
-    )
+    return _store(manifest, root, {"path": lambda data: resize(data, size)}).drop("output")
+
+
+def store_with_thumbnails(
+    manifest: DataFrame, root: str, size: tuple[int, int], resize: Resize | None
+) -> tuple[DataFrame, DataFrame]:
+    """Copy files and store the thumbnails of those with a ``thumbnail_path``, reading each content once.
+
+    ``manifest`` holds ``path``, ``thumbnail_path`` and ``content``.  Returns the status tables of
+    :func:`copy_blobs` and :func:`thumbnail_blobs`, written to the checkpoint folder so that the copies
+    run once.
+    """
+    with session_settings(manifest.sparkSession, file_batches(manifest.sparkSession)):
+        if resize is None:
+            copied = materialize(copy_blobs(manifest, root), "copied")
+            images = manifest.filter(F.col("thumbnail_path").isNotNull()).select(F.col("thumbnail_path").alias("path"))
+            return copied, materialize(thumbnail_blobs(images, root, size, None), "thumbnails")
+        outputs = {"path": None, "thumbnail_path": lambda data: resize(data, size)}
+        stored = materialize(_store(manifest, root, outputs), "copied")
+    return tuple(stored.filter(F.col("output") == output).drop("output") for output in outputs)
 
 
 def _lister(root: str, recursive: bool):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docshift import jobs
 from docshift.plans.context import Migration
-from docshift.sources.blobs import copy_blobs, file_faults, thumbnail_blobs
+from docshift.sources.blobs import copy_blobs, file_faults, store_with_thumbnails, thumbnail_blobs
 
 MANIFEST = "path string, content binary"
 
@@ -138,3 +138,19 @@ def test_faults_of_a_store_are_found_wherever_they_are(spark, tmp_path):
     }
     missing = file_faults(expected, blobs, str(tmp_path / "nowhere")).collect()
     assert len(missing) == 7 and {r.problem for r in missing} == {"missing"}
+
+
+def test_files_and_thumbnails_are_stored_in_one_pass(spark, tmp_path):
+    def first_bytes(content, size):
+        if content.startswith(b"!"):
+            raise TypeError("no image")
+        return content[: size[0]]
+
+    manifest = spark.createDataFrame(
+        [("a", "t-a", b"12345"), ("b", None, b"text"), ("c", "t-c", b"!bad"), ("d", "t-d", None)],
+        "path string, thumbnail_path string, content binary",
+    )
+    copied, thumbs = store_with_thumbnails(manifest, str(tmp_path), (2, 2), first_bytes)
+    assert {(r.path, r.bytes, r.error) for r in copied.collect()} == {("a", 5, None), ("b", 4, None), ("c", 4, None), ("d", None, "no_content")}
+    assert {(r.path, r.bytes, r.error) for r in thumbs.collect()} == {("t-a", 2, None), ("t-c", None, "TypeError"), ("t-d", None, "no_content")}
+    assert {f: _read(tmp_path / f) for f in os.listdir(tmp_path) if not f.startswith(".")} == {"a": b"12345", "b": b"text", "c": b"!bad", "t-a": b"12"}
