@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docshift.operators.joins import skew_join
 from docshift.plans.context import Cutoffs, Migration
 from docshift.schemas import COLLECTIONS
+from docshift.session import materialize
 from docshift.sources.collections import scan_target
 from docshift.sources.id_maps import load_id_maps, save_id_maps
 from docshift.sources.sinks import read_or_empty, write_table
@@ -23,6 +24,9 @@ from docshift.sources.sinks import read_or_empty, write_table
 #: Collections whose changes are followed.
 FOLLOWED = ("launches", "test_items")
 
+#: Fields that the tables of launches and items do not hold.  They are the widest ones.
+NOT_HELD = ("tags", "parameters", "statistics", "issue")
+
 
 def change_schema(name: str) -> str:
     """A document with the number of its change; of a deleted one only ``_id`` is needed."""
@@ -48,6 +52,7 @@ class ChangedSources(Migration):
     """A run over the recorded changes of launches and test items, and an export of everything else.
 
     The changes start with an insert of each document, so these collections of the export are not read.
+    Their documents are put together once, without the fields ``NOT_HELD``, which read as NULL.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, changes: str, cutoffs: Cutoffs | None = None, known_ids: DataFrame | None = None) -> None:
@@ -56,7 +61,12 @@ class ChangedSources(Migration):
 
     @cached_property
     def _current(self) -> dict[str, DataFrame]:
-        return {name: as_it_stands(read_or_empty(self.spark, f"{self.changes}/{name}", change_schema(name))) for name in FOLLOWED}
+        return {name: self._standing(name) for name in FOLLOWED}
+
+    def _standing(self, name: str) -> DataFrame:
+        changes = read_or_empty(self.spark, f"{self.changes}/{name}", change_schema(name))
+        absent = {f.name: F.lit(None).cast(f.dataType) for f in changes.schema if f.name in NOT_HELD}
+        return materialize(as_it_stands(changes.drop(*absent)), f"current-{name}").withColumns(absent)
 
     def read(self, name: str) -> DataFrame:
         return self._current[name] if name in FOLLOWED else super().read(name)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from docshift.sources.collections import scan_collection
-from docshift.streaming.changes import as_it_stands, change_schema, record_changes, rows_by_source_id, update_target
+from docshift.streaming.changes import NOT_HELD, ChangedSources, as_it_stands, change_schema, record_changes, rows_by_source_id, update_target
 
 
 def test_the_highest_change_counts_in_any_order(spark):
@@ -15,6 +15,17 @@ def test_the_highest_change_counts_in_any_order(spark):
     assert as_it_stands(changes.limit(0)).count() == 0
 
 
+def test_documents_are_put_together_once_and_without_fields_that_no_table_holds(spark, tmp_path):
+    rows = [("a", 1, "old", ["x"]), ("a", 2, "new", ["y"]), ("b", 1, "x", None)]
+    changes = spark.createDataFrame(rows, "_id string, change long, name string, tags array<string>")
+    changes.write.parquet(str(tmp_path / "launches"))
+    m = ChangedSources(spark, "", str(tmp_path))
+    launches = m.read("launches")
+    assert sorted(launches.select("_id", "name", "tags").collect()) == [("a", "new", None), ("b", "x", None)]
+    assert {"issue", "parameters", "statistics", "tags"} == set(NOT_HELD) <= set(m.read("test_items").columns)
+    assert "Exchange" not in launches._jdf.queryExecution().executedPlan().toString()
+
+
 def test_later_changes_update_rows_that_keep_their_ids(spark, data_dir, tmp_path):
     source, recorded, target = os.path.join(data_dir, "sf0.001"), str(tmp_path / "recorded"), str(tmp_path / "target")
 
