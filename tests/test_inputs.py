@@ -139,3 +139,12 @@ def test_import_types_nested_fields_and_keeps_every_text(spark, tmp_path):
 def test_unreadable_values_stop_the_import(spark, tmp_path, name, line, error):
     with pytest.raises(Exception, match=error):
         import_export(spark, json_export(tmp_path, (name, line)), str(tmp_path / "typed"))
+
+
+def test_each_value_is_taken_out_of_a_document_once(spark):
+    lines = spark.createDataFrame([('{"at": {"$date": {"$numberLong": "5"}}}',)], "value string")
+    documents = parse_documents(lines, T.StructType.fromDDL("at TIMESTAMP"))
+    assert documents.select(F.unix_millis("at")).first()[0] == 5
+    plan = documents._jdf.queryExecution().optimizedPlan().toString()
+    # one look into $date, repeated by the one into $numberLong if that is absent
+    assert plan.count("try_variant_get(") == 3, plan
