@@ -5,13 +5,14 @@ a coordinate with the probability of their sets' similarity.  Similar documents
 are found as in a set join with an overlap threshold:
 
 1. Texts with equal shingle sets form one class; a class is handled once.
-2. Classes are posted under their coordinate-value pairs.  Two signatures that
-   agree in at least ``matches`` of ``coordinates`` places must share one of
-   their rarest ``coordinates - matches + 1`` pairs, so only that prefix is
-   posted.  Values that very many texts share, such as a common passage's, are
-   skipped that way.
+2. Classes are posted under pairs of neighbouring coordinates with their values, as
+   texts with little in common seldom agree in two places at once.  Two signatures
+   that differ in few coordinates must share some of these pairs, and so one of the
+   rarest that each has; only that prefix is posted.  Values that very many texts
+   share, such as a common passage's, are skipped that way.
 3. In every posting list each class is first compared with two members of the
    list only, which joins large groups of copies without forming all their pairs.
+   That compares all members of lists of two or three, so these are done.
 4. What remains are links between different components in one list.  Its members are
    described by their difference from the list's largest component and joined on
    these differences, again by prefix, so no link is lost and a text that is nearly
@@ -105,16 +106,28 @@ def tokens(signature: str) -> Column:
     return F.transform(signature, lambda v, k: F.shiftleft(k.cast("long"), 32) + v.cast("long"))
 
 
+def bands(signature: str, width: int) -> Column:
+    """A number for the values of each ``width`` neighbouring coordinates of a signature."""
+    starts = F.array(*map(F.lit, range(0, COORDINATES, width)))
+    return F.transform(starts, lambda at: F.xxhash64(at, F.slice(signature, at + 1, F.lit(width))))
+
+
 def prefix_postings(classes: DataFrame, matches: int) -> DataFrame:
-    """``(token, id)``: each class under its rarest coordinate-value pairs that another class shares."""
+    """``(token, id)``: each class under its rarest bands of coordinates that another class shares.
+
+    A coordinate that differs spoils one band, so two signatures that agree in ``matches`` places
+    share ``least`` bands.  Bands have two coordinates, or one where none of two would be sure to be left.
+    """
+    width = 2 if 2 * matches > COORDINATES else 1
+    least = COORDINATES // width - (COORDINATES - matches)
     # the hash tells different texts of one id apart
-    posted = classes.select("id", F.xxhash64("set_key").alias("row"), F.explode(tokens("signature")).alias("token"))
+    posted = classes.select("id", F.xxhash64("set_key").alias("row"), F.explode(bands("signature", width)).alias("token"))
     shared = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     by_class = posted.join(shared, "token").groupBy("id", "row").agg(
-        F.array_sort(F.collect_list(F.struct("n", "token"))).alias("t")  # at most one for each coordinate
+        F.array_sort(F.collect_list(F.struct("n", "token"))).alias("t")  # at most one for each band
     )
-    # pairs that no other class has come first, and need no posting
-    room = F.lit(COORDINATES - matches + 1) - (F.lit(COORDINATES) - F.size("t"))
+    # bands that no other class has come first, and need no posting
+    room = F.size("t") - (least - 1)
     return by_class.filter(room > 0).select(F.explode(F.slice("t", F.lit(1), room)).alias("t"), "id").select("t.token", "id")
 
 
@@ -247,17 +260,23 @@ def near_duplicates(
     ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(False).alias("centre"))
     sets_of = lambda ids: temporary_table(shingle_sets(ids, docs, shingle_words, key, text), "shingles")
 
-    # the second member differs from list to list, so a copy far from one of them is near another
-    pivots = postings.groupBy("token").agg(F.min("id").alias("lo"), F.min_by("id", F.xxhash64("id", "token")).alias("any"))
+    # the second member differs from list to list, so a copy far from one of them is near another;
+    # in a list of three it is the last, so that all of them are compared
+    pivots = postings.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"), F.min_by("id", F.xxhash64("id", "token")).alias("any")
+    )
+    pivots = pivots.filter("n > 1").select("token", "n", "lo", F.when(F.col("n") > 3, F.col("any")).otherwise(F.col("hi")).alias("any"))
+    pivots = staged(pivots, "pivots")
     pairs = agreeing(postings.join(pivots, "token").select(F.col("id").alias("a"), F.explode(F.array("lo", "any")).alias("b")))
     with small_batches(docs), sets_of(ends(pairs)) as sets:
         first = staged(confirmed(pairs, sets, percent), "links")
     joined = components(first)
 
-    # members of each list by component; the list's largest component is the centre of the rest
-    members = postings.join(joined.withColumnRenamed("node", "id"), "id", "left")
+    # members of each list by component; the one that is largest over all lists is the centre of the rest,
+    # so texts that meet in many lists have few centres between them
+    members = postings.join(pivots.filter("n > 3"), "token", "left_semi").join(joined.withColumnRenamed("node", "id"), "id", "left")
     members = staged(members.select("token", "id", F.coalesce("component", "id").alias("c")), "members")
-    sizes = members.groupBy("token", "c").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.select("token", "c").distinct().join(members.groupBy("c").agg(F.count(F.lit(1)).alias("n")), "c")
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "c")).alias("top"), F.count(F.lit(1)).alias("parts"))
     largest = staged(largest.filter("parts > 1").select("token", F.col("top.c").alias("main")), "lists")
     met = members.join(largest, "token").select("main", "id", "c").distinct()

@@ -125,6 +125,21 @@ def test_signatures_find_pairs_at_any_threshold():
         minhash_join.least_matches(10)
 
 
+def test_unlike_signatures_are_not_posted_for_values_shared_by_chance(spark):
+    rng = np.random.default_rng(8)
+    matches = minhash_join.least_matches(80)
+    rows = rng.integers(0, 100, (300, minhash_join.COORDINATES))
+    for i in range(20):  # just similar enough to the row 20 places before
+        rows[20 + i] = rows[i]
+        rows[20 + i, rng.choice(minhash_join.COORDINATES, minhash_join.COORDINATES - matches, replace=False)] += 1000
+    classes = spark.createDataFrame([(i, bytes([i // 256, i % 256]), r.tolist()) for i, r in enumerate(rows)], "id long, set_key binary, signature array<int>")
+    lists = {}
+    for r in minhash_join.prefix_postings(classes, matches).collect():
+        lists.setdefault(r.token, set()).add(r.id)
+    assert all(any({i, 20 + i} <= ids for ids in lists.values()) for i in range(20))
+    assert sum(map(len, lists.values())) < 300
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(7)
     a, b, c, d = (made_up_text(rng, 60) for _ in range(4))
