@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,6 +32,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: The same for texts of ASCII characters only, for which Python's own module is quicker.
+ASCII_PATTERN = re.compile(
+    r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
 #: Above every rank of a vocabulary.
 NO_RANK = 1 << 31
 #: Up to this many bytes, all slices are looked up; longer strings go through an automaton in one pass.
@@ -183,7 +188,7 @@ class PieceEncoder:
         self._before: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
-        return self.pattern.findall(text)
+        return (ASCII_PATTERN if text.isascii() else self.pattern).findall(text)
 
     def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of each piece as little-endian unsigned 32-bit integers."""
@@ -210,7 +215,7 @@ class PieceEncoder:
             self._before, self._known = self._known, {}
         known = self._known
         wanted = set().union(*group).difference(known)
-        again = {p: self._before[p] for p in wanted.intersection(self._before)}
+        again = {p: self._before[p] for p in wanted if p in self._before}
         known |= again
         known |= self.encode_pieces(wanted.difference(again))
         for pieces in group:

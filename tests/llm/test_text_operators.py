@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 import corpus_pipeline
 from docshift.llm import byte_bpe, curriculum_mix, host_quality, minhash_join, packed_tokens, pii_spans, toxicity_cnn
@@ -65,6 +66,15 @@ def test_prefix_encoding_equals_tiktoken(spark, docs, texts):
     assert grown.tokens() == byte_bpe.PrefixEncoder(encoder.vocabulary, b"unbelievable").tokens()
 
 
+def test_ascii_texts_have_the_same_pieces_by_the_quicker_pattern():
+    rng = random.Random(3)
+    parts = [*map(chr, range(128)), *[" "] * 40, *["'s", "'re", "'ll", "'S", "a", "b", "1"] * 6]
+    full = regex.compile(byte_bpe.SPLIT_PATTERN)
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        assert byte_bpe.ASCII_PATTERN.findall(text) == full.findall(text), text
+
+
 def test_encoded_ids_decode_to_the_text(docs, texts):
     path = tokenizer("byte_bpe_multi_50k.tiktoken")
     back = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, path), path).collect()
